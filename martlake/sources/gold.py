@@ -7,6 +7,7 @@ not publish (the feedback log) untouched.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +36,10 @@ def build_marts(tables: dict[str, DataFrame], growth_year: int = 2016, growth_st
     """
     train, items, stores = tables["train"], tables["items"], tables["stores"]
     if share_grains:
-        item_grain = marts.store_item_year_grain(train).checkpoint(eager=True)
-        day_grain = marts.store_day_grain(train).drop("row_count").checkpoint(eager=True)
+        grains = [marts.store_item_year_grain(train), marts.store_day_grain(train).drop("row_count")]
+        # Two independent scans of the fact: run them as concurrent jobs.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            item_grain, day_grain = pool.map(lambda g: g.checkpoint(eager=True), grains)
     else:
         item_grain = day_grain = train
     return {

@@ -67,32 +67,33 @@ def with_partition_columns(df: DataFrame, date_col: str = "date") -> DataFrame:
 
 
 def _spread_for_write(df: DataFrame, partitions: int | None) -> DataFrame:
-    """Range-partition by (year, month, row order) before a partitioned write.
-
-    Each task then writes a contiguous slice of months, so files stay few and
-    large, and a month holding a large share of the rows is split over several
-    tasks instead of landing in one (a plain ``repartition('year','month')``
-    would send a whole month to a single task).
+    """Rebalance by (year, month) before a partitioned write.
+
+    Rows of a month meet in the same tasks, so each month gets a few large
+    files instead of one small file per input task.  Adaptive execution sizes
+    the tasks from the actual shuffle output: a month holding a large share of
+    the rows is split across several tasks, small months are packed together.
+    Unlike range partitioning this needs no extra sampling pass over the fact.
+    With ``partitions`` a fixed hash repartition is used instead.
     """
-    order = [F.col("year"), F.col("month")] + [F.col(c) for c in df.columns if c not in PARTITION_COLUMNS][:2]
     if partitions:
-        return df.repartitionByRange(partitions, *order)
-    return df.repartitionByRange(*order)
+        return df.repartition(partitions, "year", "month")
+    return df.hint("rebalance", "year", "month")
 
 
 def write_lake(spark: SparkSession, lake_dir: str, frames: dict[str, DataFrame],
                write_partitions: int | None = None, max_records_per_file: int = 5_000_000) -> str:
     """Write lake tables (dated ones partitioned by year and month) and commit them together."""
-    commit_id = store.new_commit_id()
-    versions = {}
+    prepared, partition_by = {}, {}
     for table, df in frames.items():
         if table in DATED_TABLES:
-            out = _spread_for_write(with_partition_columns(df), write_partitions if table == "train" else None)
-            path = store.write_segment(out, lake_dir, table, commit_id, PARTITION_COLUMNS, max_records_per_file)
-            versions[table] = ([path], PARTITION_COLUMNS)
+            prepared[table] = _spread_for_write(with_partition_columns(df),
+                                                write_partitions if table == "train" else None)
+            partition_by[table] = PARTITION_COLUMNS
         else:
-            path = store.write_segment(df.coalesce(1), lake_dir, table, commit_id)
-            versions[table] = ([path], ())
+            prepared[table] = df.coalesce(1)
+    commit_id = store.new_commit_id()
+    versions = store.write_segments(lake_dir, commit_id, prepared, partition_by, max_records_per_file)
     store.commit(spark, lake_dir, versions, commit_id)
     return commit_id
 
@@ -136,10 +137,7 @@ def dimension_load(spark: SparkSession, source_dir: str, lake_dir: str) -> DataF
     Both are written unpartitioned and replace earlier versions; returns
     ``items`` as read back from the lake.
     """
-    frames = lake_frames(spark, source_dir, ("items", "stores"))
-    commit_id = store.new_commit_id()
-    versions = {t: ([store.write_segment(df.coalesce(1), lake_dir, t, commit_id)], ()) for t, df in frames.items()}
-    store.commit(spark, lake_dir, versions, commit_id)
+    write_lake(spark, lake_dir, lake_frames(spark, source_dir, ("items", "stores")))
     return lake_table(spark, lake_dir, "items")
 
 
