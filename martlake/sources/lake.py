@@ -127,7 +127,8 @@ def bernoulli_sample(df: DataFrame, fraction: float = 0.01, seed: int = 42, key:
     """
     if key is None:
         return df.sample(withReplacement=False, fraction=fraction, seed=seed)
-    unit = (F.xxhash64(F.lit(seed), *[F.col(k) for k in key]).cast("decimal(20,0)") + F.lit(2**63)) / F.lit(2.0**64)
+    # The top 53 bits of the hash, as a fraction uniform in [0, 1).
+    unit = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *[F.col(k) for k in key]), 11) / F.lit(float(2**53))
     return df.where(unit < F.lit(fraction))
 
 

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, duck_rows, spark_rows
+from compare import assert_same_rows, duck_rows, spark_rows
 from martlake import operators, sources, streaming
 from martlake.plans import lake as lake_jobs
 from martlake.plans import marts as mart_jobs
