@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from martlake.operators.ordering import dense_sequence
 from martlake.schemas import FEEDBACK_SCHEMA
+from martlake.session import materialize
 from martlake.sources import store
 
 FEEDBACK_TABLE = "feedback"
@@ -42,12 +43,11 @@ def _ranged(df: DataFrame, order_cols: list[str]) -> DataFrame:
     """Range-partition by the order and tag each row with its range (a monotone bucket).
 
     Range boundaries come from a sample of the full key, so even a burst of
-    entries in one second is split across tasks.  The result is checkpointed
-    to the shared checkpoint folder so both uses below see the same ranges.
+    entries in one second is split across tasks.  The tagged rows are written
+    once to the shared checkpoint folder so both uses below see the same ranges.
     """
-    return (df.repartitionByRange(*[F.col(c) for c in order_cols])
-            .withColumn("_range", F.spark_partition_id())
-            .checkpoint(eager=True))
+    return materialize(df.repartitionByRange(*[F.col(c) for c in order_cols])
+                       .withColumn("_range", F.spark_partition_id()), "ranged")
 
 
 def feedback_resequence(log: DataFrame) -> DataFrame:

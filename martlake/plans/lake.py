@@ -153,6 +153,13 @@ def path_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.path_audit(read_raw(spark, source_dir, "lake_files"))
 
 
+def lake_path_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Path audit of the files a fresh lake build wrote: every stored path must be relative."""
+    lake_dir = scratch_dir(spark, "lake")
+    lake.lake_build(spark, source_dir, lake_dir)
+    return audit.path_audit(audit.lake_file_listing(spark, lake_dir))
+
+
 # ------------------------------------------------------------- gold
 
 def _built_gold(spark: SparkSession, source_dir: str, sample_fraction: float | None = None):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings the jobs are written for: adaptive execution re-plans joins
 # and coalesces small shuffle partitions at run time, and splits skewed join
@@ -64,3 +64,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path below the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/martlake/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet below the shared checkpoint folder and read it back.
+
+    This cuts the lineage like a checkpoint, in a single pass (an eager
+    reliable checkpoint of an unpersisted DataFrame computes it twice), and
+    the result carries file sizes that the optimizer uses for join planning.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.operators import marts
+from martlake.session import materialize
 from martlake.sources import store
 from martlake.sources.lake import fixed_sample, lake_tables
 
@@ -21,6 +22,19 @@ MART_NAMES = ("q1_pareto_analysis", "q2_perishable_growth", "q3_top_products_cit
               "q5_holiday_impact", "q6_geo_cube", "q7_sales_monthly_pivot", "q8_oil_sales")
 SAMPLED_TABLES = ("train", "items", "stores", "transactions", "oil", "holidays_events")
 INVENTORY = "gold_inventory"
+
+# The order in which a report shows each mart (stored files need not keep it): column, direction.
+SERVING_ORDER = {
+    "q1_pareto_analysis": [("total_sales", "desc"), ("item_nbr", "asc")],
+    "q2_perishable_growth": [("current_sales", "desc"), ("city", "asc")],
+    "q3_top_products_city": [("city", "asc"), ("rank_in_city", "asc"), ("family", "asc")],
+    "q4_basket_size_analysis": [("city_rank", "asc"), ("city", "asc")],
+    "q5_holiday_impact": [("local_holiday_rank", "asc"), ("city", "asc")],
+    "q6_geo_cube": [("total_sales", "desc"), ("state", "asc"), ("city", "asc")],
+    "q7_sales_monthly_pivot": [("year", "asc")],
+    "q8_oil_sales": [("month", "asc")],
+    INVENTORY: [("table_name", "asc")],
+}
 INVENTORY_PREFIXES = ("q", "sample_")
 
 
@@ -30,8 +44,8 @@ def build_marts(tables: dict[str, DataFrame], growth_year: int = 2016, growth_st
 
     With ``share_grains`` the fact is scanned twice, not eight times: once
     into per-store-item-year units (for the item marts) and once into
-    per-store-day units (for the day marts).  Both grains are checkpointed to
-    the shared checkpoint folder, which cuts their lineage and keeps them
+    per-store-day units (for the day marts).  Both grains are written once
+    to the shared checkpoint folder, which cuts their lineage and keeps them
     when an executor is lost.
     """
     train, items, stores = tables["train"], tables["items"], tables["stores"]
@@ -39,7 +53,7 @@ def build_marts(tables: dict[str, DataFrame], growth_year: int = 2016, growth_st
         grains = [marts.store_item_year_grain(train), marts.store_day_grain(train).drop("row_count")]
         # Two independent scans of the fact: run them as concurrent jobs.
         with ThreadPoolExecutor(max_workers=2) as pool:
-            item_grain, day_grain = pool.map(lambda g: g.checkpoint(eager=True), grains)
+            item_grain, day_grain = pool.map(lambda g: materialize(g, "grain"), grains)
     else:
         item_grain = day_grain = train
     return {
@@ -107,6 +121,19 @@ def gold_catalog(spark: SparkSession, gold_dir: str, preview_rows: int = 5) -> D
     return reduce(lambda a, b: a.unionByName(b), parts).orderBy("table_name")
 
 
+def load_mart(spark: SparkSession, gold_dir: str, name: str, cache: bool = False) -> DataFrame:
+    """A published table in its report order; ``cache`` keeps it in memory for repeated slicing.
+
+    After a new publish, load again: a cached frame keeps showing the version
+    it was loaded from.
+    """
+    df = store.read_table(spark, gold_dir, name)
+    if name in SERVING_ORDER:
+        df = df.orderBy(*[F.desc_nulls_last(c) if d == "desc" else F.asc_nulls_last(c)
+                          for c, d in SERVING_ORDER[name]])
+    return df.cache() if cache else df
+
+
 def gold_query(spark: SparkSession, gold_dir: str, sql: str, params: dict | None = None) -> DataFrame:
     """Run a parameterized SQL query over the current gold tables, registered as views.
 

@@ -181,3 +181,9 @@ def test_monthly_stream_counts_late_rows_in_their_month(spark):
     streams.stream_monthly_units(streams.sales_stream(spark, folder), out_dir, state)
     got = spark_rows(streams.read_monthly_units(spark, out_dir))
     assert got == [(dt.date(2014, 1, 1), 5.0, 2), (dt.date(2014, 2, 1), None, 1)]
+
+
+def test_load_mart_in_serving_order(spark, built_gold):
+    _, gold_dir, _ = built_gold
+    q4 = spark_rows(gold.load_mart(spark, gold_dir, "q4_basket_size_analysis"))
+    assert [r[4] for r in q4] == sorted(r[4] for r in q4)
