@@ -14,9 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.operators.ordering import dense_sequence
+from martlake.operators.ordering import dense_sequence, range_buckets
 from martlake.schemas import FEEDBACK_SCHEMA
-from martlake.session import materialize
 from martlake.sources import store
 
 FEEDBACK_TABLE = "feedback"
@@ -40,14 +39,8 @@ def feedback_delete(log: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _ranged(df: DataFrame, order_cols: list[str]) -> DataFrame:
-    """Range-partition by the order and tag each row with its range (a monotone bucket).
-
-    Range boundaries come from a sample of the full key, so even a burst of
-    entries in one second is split across tasks.  The tagged rows are written
-    once to the shared checkpoint folder so both uses below see the same ranges.
-    """
-    return materialize(df.repartitionByRange(*[F.col(c) for c in order_cols])
-                       .withColumn("_range", F.spark_partition_id()), "ranged")
+    """Rows tagged with their range of the order; a burst of entries in one second is still split."""
+    return range_buckets(df, [F.col(c) for c in order_cols])
 
 
 def feedback_resequence(log: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ hol AS (SELECT locale, locale_name, CASE WHEN regexp_full_match(date, '\d{4}-\d{
         WHERE type = 'Holiday' AND lower(transferred) = 'false'),
 nat AS (SELECT DISTINCT date FROM hol WHERE locale = 'National'),
 loc AS (SELECT DISTINCT locale_name AS city, date FROM hol WHERE locale = 'Local'),
-cd AS (SELECT st.city, t.date, sum(t.unit_sales) AS units
+cd AS (SELECT st.city, t.date, sum(t.unit_sales::DECIMAL(38,6)) AS units
        FROM train t JOIN store_list st ON t.store_nbr = st.store_nbr
        WHERE t.date IS NOT NULL GROUP BY 1, 2),
 per AS (
@@ -12,7 +12,7 @@ per AS (
          max(CASE WHEN loc.date IS NOT NULL THEN cd.units END) AS loc_v
   FROM cd LEFT JOIN nat ON cd.date = nat.date LEFT JOIN loc ON cd.city = loc.city AND cd.date = loc.date
   GROUP BY cd.city)
-SELECT city, round(nat_v, 2) AS national_holiday_avg, round(loc_v, 2) AS local_holiday_avg,
+SELECT city, round(nat_v::DOUBLE, 2) AS national_holiday_avg, round(loc_v::DOUBLE, 2) AS local_holiday_avg,
        CASE WHEN loc_v > nat_v THEN 'Local' ELSE 'National' END AS winner_type,
        rank() OVER (ORDER BY loc_v DESC)::BIGINT AS local_holiday_rank
 FROM per WHERE loc_v IS NOT NULL

@@ -34,6 +34,20 @@ CITY_LEVEL, STATE_LEVEL, NATIONAL_LEVEL = "City Level", "State Level", "National
 
 MONTHS = list(range(1, 13))
 
+# Units are summed as exact decimals: totals then do not depend on the order of
+# addition (partitioning, pre-aggregation), ties in rankings are real ties, and
+# an exact half rounds the same way every run.  Outputs are converted to double.
+UNIT_SUM_TYPE = "decimal(38,6)"
+
+
+def units(col: str = "unit_sales"):
+    """The units column as an exact decimal, ready to be summed."""
+    return F.col(col).cast(UNIT_SUM_TYPE)
+
+
+def _d(col: str):
+    return F.col(col).cast("double")
+
 
 def _sales_year(sales: DataFrame):
     return F.col("year").cast("bigint") if "year" in sales.columns else F.year("date").cast("bigint")
@@ -44,13 +58,13 @@ def _sales_year(sales: DataFrame):
 def store_day_grain(train: DataFrame) -> DataFrame:
     """Units and row counts per store and parsed date, the NULL date included as a group."""
     return train.groupBy("store_nbr", "date").agg(
-        F.sum("unit_sales").alias("unit_sales"), F.count(F.lit(1)).alias("row_count"))
+        F.sum(units()).alias("unit_sales"), F.count(F.lit(1)).alias("row_count"))
 
 
 def store_item_year_grain(train: DataFrame) -> DataFrame:
     """Units per store, item and calendar year (NULL year for unparseable dates)."""
     return train.groupBy("store_nbr", "item_nbr", _sales_year(train).alias("year")).agg(
-        F.sum("unit_sales").alias("unit_sales"))
+        F.sum(units()).alias("unit_sales"))
 
 
 def store_day_sales(train: DataFrame) -> DataFrame:
@@ -61,7 +75,7 @@ def store_day_sales(train: DataFrame) -> DataFrame:
     Rows with an unparseable date are left out; unknown stores and items stay.
     """
     return (store_day_grain(train.where(F.col("date").isNotNull()))
-            .select("store_nbr", "date", F.col("unit_sales").alias("total_units"), "row_count"))
+            .select("store_nbr", "date", _d("unit_sales").alias("total_units"), "row_count"))
 
 
 # ---------------------------------------------------------------- Q1
@@ -74,16 +88,17 @@ def pareto_analysis(sales: DataFrame, items: DataFrame, threshold: float = 0.80)
     much) / (all units), so tied items share one value, and ``pareto_group``.
     The item whose running share crosses the threshold belongs to the tail.
     An item whose units are all NULL sorts last with the full running total.
-    The running sum is computed per value bucket (no single-task window).
+    The running sum is computed per value range (no single-task window).
     """
-    totals = (sales.groupBy("item_nbr").agg(F.sum("unit_sales").alias("total_sales"))
+    totals = (sales.groupBy("item_nbr").agg(F.sum(units()).alias("total_sales"))
               .join(items.select("item_nbr", "family"), "item_nbr"))
     ranked = running_total_desc(totals, "total_sales")
-    running = F.coalesce(F.col("running"), F.col("grand"))
-    share = F.try_divide(running, F.col("grand"))
+    running = F.coalesce(F.col("running"), F.col("grand")).cast("double")
+    grand = F.col("grand").cast("double")
+    share = F.try_divide(running, grand)
     return (ranked.select(
-        "item_nbr", "family", "total_sales",
-        round_half_away(F.try_divide(running * F.lit(100.0), F.col("grand")), 2).alias("cumulative_pct"),
+        "item_nbr", "family", _d("total_sales").alias("total_sales"),
+        round_half_away(F.try_divide(running * F.lit(100.0), grand), 2).alias("cumulative_pct"),
         F.when(share <= F.lit(threshold), F.lit(PARETO_CORE)).otherwise(F.lit(PARETO_TAIL)).alias("pareto_group"))
         .orderBy(F.desc_nulls_last("total_sales"), "item_nbr"))
 
@@ -113,17 +128,19 @@ def perishable_growth_all_years(sales: DataFrame, items: DataFrame, stores: Data
     if max_year is not None:
         s = s.where(F.col("sales_year") <= F.lit(max_year))
     perishable = items.where(F.col("perishable") == 1).select("item_nbr")
-    per_year = (s.join(perishable, "item_nbr", "left_semi")
-                .groupBy("store_nbr", "sales_year").agg(F.sum("unit_sales").alias("s")))
+    # Reduce to one row per store, item and year before meeting the catalog.
+    per_item = s.groupBy("store_nbr", "item_nbr", "sales_year").agg(F.sum(units()).alias("u"))
+    per_year = (per_item.join(perishable, "item_nbr", "left_semi")
+                .groupBy("store_nbr", "sales_year").agg(F.sum("u").alias("s")))
     by_store = Window.partitionBy("store_nbr").orderBy("sales_year")
     grown = (per_year.join(stores.select("store_nbr", "city"), "store_nbr")
              .withColumn("prev", F.lag("s").over(by_store))
              .where(F.col("prev").isNotNull()))
-    change = F.try_divide(F.lit(100.0) * (F.col("s") - F.col("prev")), F.col("prev"))
+    change = F.try_divide(F.lit(100.0) * (F.col("s") - F.col("prev")).cast("double"), _d("prev"))
     return grown.select(
         "store_nbr", "city", "sales_year",
-        round_half_away("s", 0).alias("current_sales"),
-        round_half_away("prev", 0).alias("previous_sales"),
+        round_half_away(_d("s"), 0).alias("current_sales"),
+        round_half_away(_d("prev"), 0).alias("previous_sales"),
         round_half_away(change, 2).alias("growth_pct"),
         F.col("s").alias("_s"))
 
@@ -146,7 +163,7 @@ def perishable_growth(sales: DataFrame, items: DataFrame, stores: DataFrame,
 
 def top_products_city(sales: DataFrame, items: DataFrame, stores: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` best-selling families per city, keeping ties (competition rank)."""
-    per_store_item = sales.groupBy("store_nbr", "item_nbr").agg(F.sum("unit_sales").alias("u"))
+    per_store_item = sales.groupBy("store_nbr", "item_nbr").agg(F.sum(units()).alias("u"))
     totals = (per_store_item
               .join(items.select("item_nbr", "family"), "item_nbr")
               .join(stores.select("store_nbr", "city"), "store_nbr")
@@ -154,7 +171,7 @@ def top_products_city(sales: DataFrame, items: DataFrame, stores: DataFrame, k:
     in_city = Window.partitionBy("city").orderBy(F.desc("total"))
     return (totals.withColumn("rank_in_city", F.rank().over(in_city).cast("bigint"))
             .where(F.col("rank_in_city") <= F.lit(k))
-            .select("city", "family", round_half_away("total", 2).alias("total_sold"), "rank_in_city")
+            .select("city", "family", round_half_away(_d("total"), 2).alias("total_sold"), "rank_in_city")
             .orderBy("city", "rank_in_city", "family"))
 
 
@@ -169,18 +186,18 @@ def basket_size_analysis(sales: DataFrame, transactions: DataFrame, stores: Data
     twice.  The rank is a dense rank of the unrounded ratio.
     """
     days = (sales.where(F.col("date").isNotNull())
-            .groupBy("store_nbr", "date").agg(F.sum("unit_sales").alias("day_units")))
+            .groupBy("store_nbr", "date").agg(F.sum(units()).alias("day_units")))
     tx = transactions.where(F.col("date").isNotNull()).select("store_nbr", "date", "transactions")
     per_city = (days.join(tx, ["store_nbr", "date"])
                 .join(stores.select("store_nbr", "city"), "store_nbr")
                 .groupBy("city").agg(F.sum("day_units").alias("total_items_sold"),
                                      F.sum("transactions").cast("bigint").alias("total_transactions")))
-    ratio = F.try_divide(F.col("total_items_sold"), F.col("total_transactions").cast("double"))
+    ratio = F.try_divide(_d("total_items_sold"), F.col("total_transactions").cast("double"))
     # One row per city: the global window sees a bounded, already aggregated table.
     by_ratio = Window.orderBy(F.desc_nulls_last("_ratio"))
     return (per_city.withColumn("_ratio", ratio)
             .withColumn("city_rank", F.dense_rank().over(by_ratio).cast("bigint"))
-            .select("city", "total_items_sold", "total_transactions",
+            .select("city", _d("total_items_sold").alias("total_items_sold"), "total_transactions",
                     round_half_away("_ratio", 2).alias("avg_basket_size"), "city_rank")
             .orderBy("city_rank", "city"))
 
@@ -210,7 +227,7 @@ def holiday_impact(sales: DataFrame, stores: DataFrame, holidays: DataFrame) ->
              .select(F.col("locale_name").alias("city"), "date").distinct().withColumn("_loc", F.lit(True)))
     holiday_dates = national.select("date").unionByName(local.select("date")).distinct()
     city_days = (sales.join(holiday_dates, "date", "left_semi")
-                 .groupBy("store_nbr", "date").agg(F.sum("unit_sales").alias("u"))
+                 .groupBy("store_nbr", "date").agg(F.sum(units()).alias("u"))
                  .join(stores.select("store_nbr", "city"), "store_nbr")
                  .groupBy("city", "date").agg(F.sum("u").alias("units")))
     flagged = (city_days.join(national, "date", "left")
@@ -222,8 +239,8 @@ def holiday_impact(sales: DataFrame, stores: DataFrame, holidays: DataFrame) ->
     by_local = Window.orderBy(F.desc("loc"))
     return (per_city.select(
         "city",
-        round_half_away("nat", 2).alias("national_holiday_avg"),
-        round_half_away("loc", 2).alias("local_holiday_avg"),
+        round_half_away(_d("nat"), 2).alias("national_holiday_avg"),
+        round_half_away(_d("loc"), 2).alias("local_holiday_avg"),
         F.when(F.col("loc") > F.col("nat"), F.lit("Local")).otherwise(F.lit("National")).alias("winner_type"),
         F.rank().over(by_local).cast("bigint").alias("local_holiday_rank"))
         .orderBy("local_holiday_rank", "city"))
@@ -239,7 +256,7 @@ def geo_cube(sales: DataFrame, stores: DataFrame) -> DataFrame:
     over per-store totals, never over fact rows.  The national row exists even
     when nothing joins (with a NULL total).
     """
-    per_store = (sales.groupBy("store_nbr").agg(F.sum("unit_sales").alias("u"))
+    per_store = (sales.groupBy("store_nbr").agg(F.sum(units()).alias("u"))
                  .join(stores.select("store_nbr", "state", "city"), "store_nbr"))
     cube = (per_store.cube("state", "city")
             .agg(F.sum("u").alias("t"), F.grouping_id().alias("g"))
@@ -251,7 +268,7 @@ def geo_cube(sales: DataFrame, stores: DataFrame) -> DataFrame:
     return (cube.unionByName(national).select(
         F.when((g == 2) | (g == 3), F.lit(ALL_STATES)).otherwise(F.col("state")).alias("state"),
         F.when((g == 1) | (g == 3), F.lit(ALL_CITIES)).otherwise(F.col("city")).alias("city"),
-        round_half_away("t", 2).alias("total_sales"),
+        round_half_away(_d("t"), 2).alias("total_sales"),
         F.when(g == 3, F.lit(NATIONAL_LEVEL)).when(g == 1, F.lit(STATE_LEVEL))
          .otherwise(F.lit(CITY_LEVEL)).alias("aggregation_level"))
         .orderBy(F.desc_nulls_last("total_sales"), "state", "city"))
@@ -265,9 +282,11 @@ def sales_monthly_pivot(sales: DataFrame) -> DataFrame:
     Unparseable dates form a NULL-year row whose cells are all NULL.  The
     twelve pivot values are given, so no extra job discovers them.
     """
-    s = sales.select(F.year("date").cast("bigint").alias("year"), F.month("date").alias("month"), "unit_sales")
+    s = sales.select(F.year("date").cast("bigint").alias("year"), F.month("date").alias("month"),
+                     units().alias("unit_sales"))
     pivot = s.groupBy("year").pivot("month", MONTHS).agg(F.sum("unit_sales"))
-    return (pivot.select("year", *[round_half_away(F.col(f"`{m}`"), 2).alias(str(m)) for m in MONTHS])
+    return (pivot.select("year", *[round_half_away(F.col(f"`{m}`").cast("double"), 2).alias(str(m))
+                                   for m in MONTHS])
             .orderBy(F.asc_nulls_last("year")))
 
 
@@ -275,13 +294,13 @@ def sales_monthly_pivot(sales: DataFrame) -> DataFrame:
 
 def oil_sales(sales: DataFrame, oil: DataFrame) -> DataFrame:
     """Monthly units beside the month's mean oil price (NULL prices skipped, nothing filled)."""
-    units = (sales.where(F.col("date").isNotNull())
-             .groupBy(F.trunc("date", "month").alias("month"))
-             .agg(F.sum("unit_sales").alias("total_sales")))
+    monthly = (sales.where(F.col("date").isNotNull())
+               .groupBy(F.trunc("date", "month").alias("month"))
+               .agg(F.sum(units()).cast("double").alias("total_sales")))
     price = (oil.where(F.col("date").isNotNull())
              .groupBy(F.trunc("date", "month").alias("month"))
              .agg(F.avg("dcoilwtico").alias("avg_oil_price")))
-    return units.join(price, "month").select("month", "total_sales", "avg_oil_price").orderBy("month")
+    return monthly.join(price, "month").select("month", "total_sales", "avg_oil_price").orderBy("month")
 
 
 # ---------------------------------------------------------------- assortment

@@ -1,11 +1,12 @@
 """Global running sums and dense numbering without a single-partition window.
 
 A window with an ORDER BY but no PARTITION BY moves every row into one task.
-Both helpers instead cut the ordered key into buckets that are monotone in the
-key (all rows of a bucket sort before or after all rows of another), run the
-window inside each bucket in parallel, and add an offset per bucket computed
-from the bucket totals.  The bucket table is small by construction, so it is
-the only part that is ordered globally and broadcast.
+Both helpers instead cut the ordered key into ranges (all rows of a range sort
+before or after all rows of another), run the window inside each range in
+parallel, and add an offset per range computed from the range totals.  The
+ranges come from Spark's range partitioner, whose boundaries are sampled from
+the key, so they stay balanced even when values crowd together; their number
+is the shuffle partition count, so the offset table is small and broadcast.
 """
 
 from __future__ import annotations
@@ -13,22 +14,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Buckets per doubling of a magnitude; 64 keeps a bucket within ~1.1% of a value.
-BUCKETS_PER_OCTAVE = 64
-_SIGN_OFFSET = 200_000  # above 64 * 1075, so positive and negative buckets never meet
+from martlake.session import materialize
 
 
-def magnitude_bucket(value: Column) -> Column:
-    """A bucket number that never decreases as ``value`` grows; equal values share it.
+def range_buckets(df: DataFrame, order: list[Column], bucket_col: str = "_range") -> DataFrame:
+    """Tag rows with the number of their key range under ``order`` (equal keys share a range).
 
-    Positive values map to ``offset + floor(64 * log2(v))``, negative values
-    to the mirror image, zero to 0.  At most ~270,000 buckets exist for the
-    whole double range, so the bucket table has a hard size bound.
+    The tagged rows are written once to the shared checkpoint folder, so every
+    later use sees the same ranges.
     """
-    mag = F.floor(F.log2(F.abs(value)) * F.lit(BUCKETS_PER_OCTAVE))
-    return (F.when(value > 0, F.lit(_SIGN_OFFSET) + mag)
-            .when(value < 0, -(F.lit(_SIGN_OFFSET) + mag))
-            .when(value == 0, F.lit(0)))
+    return materialize(df.repartitionByRange(*order).withColumn(bucket_col, F.spark_partition_id()), "ranges")
 
 
 def running_total_desc(df: DataFrame, value_col: str, running_col: str = "running",
@@ -36,22 +31,21 @@ def running_total_desc(df: DataFrame, value_col: str, running_col: str = "runnin
     """Add the sum of ``value_col`` over all rows whose value is at least this row's.
 
     This is ``SUM(v) OVER (ORDER BY v DESC RANGE UNBOUNDED PRECEDING)``: tied
-    values share one running value.  Rows with a NULL value get NULL (callers
-    decide what NULL means); ``grand_col`` carries the sum of all values on
-    every row, from a scalar subquery.
+    values share one running value.  Rows are first collapsed to one row per
+    distinct value, so a value shared by many rows costs one row.  Rows with a
+    NULL value get NULL (callers decide what NULL means); ``grand_col``
+    carries the sum of all values on every row, from a scalar subquery.
     """
     v = F.col(value_col)
-    values = (df.where(v.isNotNull())
-              .groupBy(value_col)
-              .agg(F.sum(value_col).alias("_w"))
-              .withColumn("_b", magnitude_bucket(v)))
-    buckets = values.groupBy("_b").agg(F.sum("_w").alias("_bw"))
-    before = Window.orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = buckets.select("_b", F.coalesce(F.sum("_bw").over(before), F.lit(0.0)).alias("_off"))
-    inside = Window.partitionBy("_b").orderBy(F.desc(value_col)).rangeBetween(Window.unboundedPreceding, 0)
-    running = (values.join(F.broadcast(offsets), "_b")
+    values = df.where(v.isNotNull()).groupBy(value_col).agg(F.sum(value_col).alias("_w"))
+    ranged = range_buckets(values, [F.desc(value_col)])
+    totals = ranged.groupBy("_range").agg(F.sum("_w").alias("_rw"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_range", F.coalesce(F.sum("_rw").over(before), F.lit(0)).alias("_off"))
+    inside = Window.partitionBy("_range").orderBy(F.desc(value_col)).rangeBetween(Window.unboundedPreceding, 0)
+    running = (ranged.join(F.broadcast(offsets), "_range")
                .select(value_col, (F.col("_off") + F.sum("_w").over(inside)).alias(running_col)))
-    grand = buckets.agg(F.sum("_bw")).scalar()
+    grand = totals.agg(F.sum("_rw")).scalar()
     return df.join(running, value_col, "left").withColumn(grand_col, grand)
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martlake.functions.dates import parse_mixed_date
+from martlake.operators.marts import units
 from martlake.schemas import LAKE_SCHEMAS, RAW_SCHEMAS
 
 SALES_FILES = "store_item_sales*.parquet"
@@ -96,7 +97,7 @@ def stream_store_day_totals(stream: DataFrame, out_dir: str, checkpoint_dir: str
     """Running units and row counts per store and parsed day (NULL dates left out)."""
     totals = (_parsed(stream).where(F.col("date").isNotNull())
               .groupBy("store_nbr", "date")
-              .agg(F.sum("unit_sales").alias("total_units"), F.count(F.lit(1)).alias("row_count")))
+              .agg(F.sum(units()).cast("double").alias("total_units"), F.count(F.lit(1)).alias("row_count")))
     return _keep_totals(totals, out_dir, checkpoint_dir, available_now, start)
 
 
@@ -105,7 +106,7 @@ def stream_monthly_units(stream: DataFrame, out_dir: str, checkpoint_dir: str, a
     """Running units and row counts per month (first day of the month of the parsed date)."""
     totals = (_parsed(stream).where(F.col("date").isNotNull())
               .groupBy(F.trunc("date", "month").alias("month"))
-              .agg(F.sum("unit_sales").alias("total_sales"), F.count(F.lit(1)).alias("row_count")))
+              .agg(F.sum(units()).cast("double").alias("total_sales"), F.count(F.lit(1)).alias("row_count")))
     return _keep_totals(totals, out_dir, checkpoint_dir, available_now, start)
 
 

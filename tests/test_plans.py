@@ -46,5 +46,5 @@ def test_pareto_running_sum_is_windowed_per_bucket(spark, sf0001):
     t = lake.lake_frames(spark, sf0001, ("train", "items"))
     plan = _plan(marts.pareto_analysis(t["train"], t["items"]), "simple")
     item_windows = [line for line in plan.splitlines() if "Window [" in line and "total_sales" in line]
-    assert item_windows and all("_b" in line for line in item_windows)
+    assert item_windows and all("_range" in line for line in item_windows)
     assert "BroadcastHashJoin" in plan

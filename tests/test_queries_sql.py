@@ -61,4 +61,4 @@ def test_job_matches_sql(spark, name, scale):
     actual = spark_rows(df)
     if name == "schema_profile":
         expected = sorted(expected, key=lambda r: (r[0], r[2]))
-    assert_same_rows(actual, expected, ordered=ordered, rel=1e-9, abs_tol=0.011)
+    assert_same_rows(actual, expected, ordered=ordered, rel=1e-12, abs_tol=1e-9)
