@@ -116,6 +116,22 @@ def lake_tables(spark: SparkSession, lake_dir: str, keep_partition_columns: bool
     return {t: lake_table(spark, lake_dir, t, keep_partition_columns, versions) for t in LAKE_TABLES}
 
 
+def between_dates(df: DataFrame, start, end, date_col: str = "date") -> DataFrame:
+    """Rows whose date lies in ``[start, end]``, reading only the partitions that can hold them.
+
+    A filter on the date column alone prunes no folder, because the table is
+    partitioned by year and month, not by date.  When the partition columns
+    are present (``lake_table(..., keep_partition_columns=True)``) this adds
+    the matching year/month predicates so whole folders are skipped.
+    """
+    start, end = F.lit(start).cast("date"), F.lit(end).cast("date")
+    rows = df.where(F.col(date_col).between(start, end))
+    if "year" in df.columns and "month" in df.columns:
+        ym = F.col("year") * 100 + F.col("month")
+        rows = rows.where(ym.between(F.year(start) * 100 + F.month(start), F.year(end) * 100 + F.month(end)))
+    return rows
+
+
 def bernoulli_sample(df: DataFrame, fraction: float = 0.01, seed: int = 42, key: list[str] | None = None) -> DataFrame:
     """Keep each row independently with probability ``fraction``.
 

@@ -92,12 +92,27 @@ def _keep_totals(totals: DataFrame, out_dir: str, checkpoint_dir: str, available
     return query
 
 
+def _bounded(rows: DataFrame, max_lateness_days: int | None) -> DataFrame:
+    """Optionally let Spark drop the state of days older than the allowed lateness.
+
+    Without a bound every late row still updates its day, and the state keeps
+    one row per key for ever (the size of the result).  With a bound, state
+    stays limited to recent days and rows later than the bound are ignored.
+    """
+    if max_lateness_days is None:
+        return rows
+    return (rows.withColumn("event_time", F.col("date").cast("timestamp"))
+            .withWatermark("event_time", f"{int(max_lateness_days)} days"))
+
+
 def stream_store_day_totals(stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True,
-                            start: bool = True):
+                            start: bool = True, max_lateness_days: int | None = None):
     """Running units and row counts per store and parsed day (NULL dates left out)."""
-    totals = (_parsed(stream).where(F.col("date").isNotNull())
-              .groupBy("store_nbr", "date")
-              .agg(F.sum(units()).cast("double").alias("total_units"), F.count(F.lit(1)).alias("row_count")))
+    keys = ["store_nbr", "date"] + (["event_time"] if max_lateness_days is not None else [])
+    totals = (_bounded(_parsed(stream).where(F.col("date").isNotNull()), max_lateness_days)
+              .groupBy(*keys)
+              .agg(F.sum(units()).cast("double").alias("total_units"), F.count(F.lit(1)).alias("row_count"))
+              .select("store_nbr", "date", "total_units", "row_count"))
     return _keep_totals(totals, out_dir, checkpoint_dir, available_now, start)
 
 

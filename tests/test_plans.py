@@ -48,3 +48,13 @@ def test_pareto_running_sum_is_windowed_per_bucket(spark, sf0001):
     item_windows = [line for line in plan.splitlines() if "Window [" in line and "total_sales" in line]
     assert item_windows and all("_range" in line for line in item_windows)
     assert "BroadcastHashJoin" in plan
+
+
+def test_date_range_read_prunes_month_folders(spark, sf0001):
+    lake_dir = scratch_dir(spark, "lake")
+    lake.lake_build(spark, sf0001, lake_dir)
+    train = lake.lake_table(spark, lake_dir, "train", keep_partition_columns=True)
+    window = lake.between_dates(train, "2015-03-10", "2015-05-02")
+    assert "PartitionFilters: [isnotnull(year" in _plan(window)
+    expected = train.where(train.date.between("2015-03-10", "2015-05-02")).count()
+    assert window.count() == expected > 0
