@@ -213,9 +213,12 @@ def feedback_resequence_job(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------- streams
 
 def sales_stream_ingest_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    table_dir, state = scratch_dir(spark, "stream-train"), scratch_dir(spark, "stream-state")
+    """Stream the sales files into a partitioned fact, attach it as the lake's train, read it back."""
+    lake_dir = scratch_dir(spark, "lake")
+    table_dir, state = f"{lake_dir}/train/streamed", scratch_dir(spark, "stream-state")
     streams.ingest_sales(streams.sales_stream(spark, source_dir), table_dir, state)
-    return streams.read_ingested(spark, table_dir)
+    streams.attach_to_lake(spark, table_dir, lake_dir)
+    return lake.lake_table(spark, lake_dir, "train")
 
 
 def stream_store_day_totals_job(spark: SparkSession, source_dir: str) -> DataFrame:

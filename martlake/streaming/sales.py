@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martlake.functions.dates import parse_mixed_date
 from martlake.operators.marts import units
 from martlake.schemas import LAKE_SCHEMAS, RAW_SCHEMAS
+from martlake.sources import store
 
 SALES_FILES = "store_item_sales*.parquet"
 
@@ -69,6 +70,17 @@ def ingest_sales(stream: DataFrame, table_dir: str, checkpoint_dir: str, availab
     return query
 
 
+def attach_to_lake(spark: SparkSession, table_dir: str, lake_dir: str, table: str = "train") -> None:
+    """Make the ingested folder the lake's ``table``, in one commit.
+
+    The file sink's folder is itself a consistent table: readers of it see
+    exactly the committed micro-batches.  Once attached, every batch the
+    stream commits later is visible through ``lake_table`` without another
+    switch, with year/month pruning as for a built lake.
+    """
+    store.commit(spark, lake_dir, {table: ([table_dir], ("year", "month"))}, store.new_commit_id())
+
+
 def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
     """The ingested fact as committed by the file sink, without partition columns."""
     schema = LAKE_SCHEMAS["train"]

@@ -160,6 +160,11 @@ def test_ingest_stream_is_exactly_once_across_restarts(spark, sf0001):
     got = streams.read_ingested(spark, table)
     expected = lake.lake_frames(spark, sf0001, ("train",))["train"]
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    lake_dir = scratch_dir(spark, "lake")
+    streams.attach_to_lake(spark, table, lake_dir)
+    attached = lake.lake_table(spark, lake_dir, "train")
+    assert attached.columns == expected.columns and attached.exceptAll(expected).count() == 0
+    assert expected.exceptAll(attached).count() == 0
 
 
 def test_monthly_stream_counts_late_rows_in_their_month(spark):
