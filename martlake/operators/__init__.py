@@ -9,5 +9,5 @@ from pathlib import Path
 
 
 def sql_text(name: str) -> str:
-    """The reference SQL statement stored as ``<name>.sql`` next to the operators."""
+    """The expected-result SQL statement stored as ``<name>.sql`` next to the operators."""
     return (Path(__file__).parent / f"{name}.sql").read_text()

@@ -11,7 +11,7 @@ from martlake import operators, sources, streaming
 from martlake.plans import lake as lake_jobs
 from martlake.plans import marts as mart_jobs
 
-# (reference SQL, package holding it, job, rows compared in order)
+# (expected-result SQL, package holding it, job, rows compared in order)
 CASES = {
     "row_counts": (operators, lake_jobs.row_counts_job, False),
     "null_profile": (operators, lake_jobs.null_profile_job, False),
