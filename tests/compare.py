@@ -1,4 +1,4 @@
-"""Comparison helpers: run reference SQL in DuckDB over the raw tables and compare row lists."""
+"""Comparison helpers: run expected-result SQL in DuckDB over the raw tables and compare row lists."""
 
 from __future__ import annotations
 
