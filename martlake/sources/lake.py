@@ -66,29 +66,42 @@ def with_partition_columns(df: DataFrame, date_col: str = "date") -> DataFrame:
     return df.withColumns({"year": F.year(date_col).cast("bigint"), "month": F.month(date_col).cast("bigint")})
 
 
-def _spread_for_write(df: DataFrame, partitions: int | None) -> DataFrame:
-    """Rebalance by (year, month) before a partitioned write.
-
-    Rows of a month meet in the same tasks, so each month gets a few large
-    files instead of one small file per input task.  Adaptive execution sizes
-    the tasks from the actual shuffle output: a month holding a large share of
-    the rows is split across several tasks, small months are packed together.
-    Unlike range partitioning this needs no extra sampling pass over the fact.
-    With ``partitions`` a fixed hash repartition is used instead.
+def _spread_for_write(df: DataFrame, partitions: int | None, rebalance: bool = True) -> DataFrame:
+    """Lay out rows for a write partitioned by (year, month).
+
+    With ``rebalance`` (the default) rows of a month meet in the same tasks,
+    so each month gets a few large files whatever the input order.  Adaptive
+    execution sizes those tasks from the actual shuffle output: a month holding
+    a large share of the rows is split across several tasks, small months are
+    packed together, and no sampling pass is needed.  With ``partitions`` a
+    fixed hash repartition is used instead.
+
+    Without ``rebalance`` nothing is shuffled: each scan task sorts its rows by
+    month and writes them.  That is the cheaper plan when the input already
+    arrives in date order (each task then holds one or two months); on
+    shuffled input it would write one small file per task and month.
     """
+    if not rebalance:
+        return df.sortWithinPartitions("year", "month")
     if partitions:
         return df.repartition(partitions, "year", "month")
     return df.hint("rebalance", "year", "month")
 
 
 def write_lake(spark: SparkSession, lake_dir: str, frames: dict[str, DataFrame],
-               write_partitions: int | None = None, max_records_per_file: int = 5_000_000) -> str:
-    """Write lake tables (dated ones partitioned by year and month) and commit them together."""
+               write_partitions: int | None = None, max_records_per_file: int = 5_000_000,
+               rebalance: bool = True) -> str:
+    """Write lake tables (dated ones partitioned by year and month) and commit them together.
+
+    ``rebalance=False`` writes the fact straight from its scan tasks (see
+    ``_spread_for_write``); the small dated tables are always rebalanced.
+    """
     prepared, partition_by = {}, {}
     for table, df in frames.items():
         if table in DATED_TABLES:
             prepared[table] = _spread_for_write(with_partition_columns(df),
-                                                write_partitions if table == "train" else None)
+                                                write_partitions if table == "train" else None,
+                                                rebalance or table != "train")
             partition_by[table] = PARTITION_COLUMNS
         else:
             prepared[table] = df.coalesce(1)
@@ -171,7 +184,8 @@ def partitioned_load(spark: SparkSession, df: DataFrame, lake_dir: str, table: s
 
 
 def lake_build(spark: SparkSession, source_dir: str, lake_dir: str, sample_fraction: float | None = None,
-               seed: int = 42, max_rows: int | None = None, write_partitions: int | None = None) -> DataFrame:
+               seed: int = 42, max_rows: int | None = None, write_partitions: int | None = None,
+               rebalance: bool = True) -> DataFrame:
     """Load the six raw tables into the lake, replacing the previous lake as a whole.
 
     Every input is checked before anything is written; a missing one raises
@@ -188,7 +202,7 @@ def lake_build(spark: SparkSession, source_dir: str, lake_dir: str, sample_fract
     frames = lake_frames(spark, source_dir)
     if sample_fraction is not None:
         frames["train"] = bernoulli_sample(frames["train"], sample_fraction, seed)
-    write_lake(spark, lake_dir, frames, write_partitions)
+    write_lake(spark, lake_dir, frames, write_partitions, rebalance=rebalance)
     counts = lake_row_counts(spark, lake_dir)
     if sample_fraction is not None:
         limit = SAMPLE_ROW_LIMIT if max_rows is None else max_rows
