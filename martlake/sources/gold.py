@@ -87,7 +87,7 @@ def read_gold(spark: SparkSession, gold_dir: str, names=None) -> dict[str, DataF
     return {n: store.read_table(spark, gold_dir, n, versions=versions) for n in names}
 
 
-def gold_publish(spark: SparkSession, gold_dir: str, tables: dict[str, DataFrame]) -> str:
+def gold_publish(spark: SparkSession, gold_dir: str, tables: dict[str, DataFrame]) -> dict[str, store.TableVersion]:
     """Publish tables to gold, replacing their earlier versions in one switch."""
     return store.publish(spark, gold_dir, tables)
 
@@ -101,10 +101,10 @@ def gold_build(spark: SparkSession, lake_dir: str, gold_dir: str, sample_rows: i
     """
     tables = lake_tables(spark, lake_dir)
     published = {**build_marts(tables, growth_year), **build_samples(tables, sample_rows, seed)}
-    gold_publish(spark, gold_dir, published)
-    stored = read_gold(spark, gold_dir, list(published))
-    gold_publish(spark, gold_dir, {INVENTORY: gold_inventory(stored)})
-    return store.read_table(spark, gold_dir, INVENTORY)
+    versions = gold_publish(spark, gold_dir, published)
+    stored = {name: store.read_table(spark, gold_dir, name, versions=versions) for name in published}
+    inventory = gold_publish(spark, gold_dir, {INVENTORY: gold_inventory(stored)})
+    return store.read_table(spark, gold_dir, INVENTORY, versions=inventory)
 
 
 def gold_catalog(spark: SparkSession, gold_dir: str, preview_rows: int = 5) -> DataFrame:
