@@ -5,6 +5,8 @@ from __future__ import annotations
 import contextlib
 import io
 
+import pytest
+
 from martlake.operators import audit, marts
 from martlake.session import scratch_dir
 from martlake.sources import lake
@@ -58,3 +60,40 @@ def test_date_range_read_prunes_month_folders(spark, sf0001):
     assert "PartitionFilters: [isnotnull(year" in _plan(window)
     expected = train.where(train.date.between("2015-03-10", "2015-05-02")).count()
     assert window.count() == expected > 0
+
+
+def _ancestors(lines: list[str], index: int) -> list[str]:
+    """Operator lines on the path from plan line ``index`` up to the root."""
+    def depth(line: str) -> int:
+        stripped = line.lstrip(" :|")
+        return len(line) - len(stripped)
+    out, level = [], depth(lines[index])
+    for line in reversed(lines[:index]):
+        if line.strip() and depth(line) < level:
+            out.append(line.lstrip(" :|+-").strip())
+            level = depth(line)
+    return out
+
+
+@pytest.mark.parametrize("name", ["q1_pareto_analysis", "q2_perishable_growth", "q3_top_products_city",
+                                  "q4_basket_size_analysis", "q5_holiday_impact", "q6_geo_cube",
+                                  "q7_sales_monthly_pivot", "q8_oil_sales", "store_day_sales",
+                                  "approx_items_per_store_month"])
+def test_fact_is_aggregated_before_any_shuffle(spark, sf0001, name):
+    from martlake.plans import marts as jobs
+    job = {"q1_pareto_analysis": jobs.pareto_analysis_job, "q2_perishable_growth": jobs.perishable_growth_job,
+           "q3_top_products_city": jobs.top_products_city_job, "q4_basket_size_analysis": jobs.basket_size_analysis_job,
+           "q5_holiday_impact": jobs.holiday_impact_job, "q6_geo_cube": jobs.geo_cube_job,
+           "q7_sales_monthly_pivot": jobs.sales_monthly_pivot_job, "q8_oil_sales": jobs.oil_sales_job,
+           "store_day_sales": jobs.store_day_sales_job,
+           "approx_items_per_store_month": jobs.approx_items_per_store_month_job}[name]
+    lines = _plan(job(spark, sf0001), "simple").splitlines()
+    scans = [i for i, line in enumerate(lines) if "FileScan" in line and "store_item_sales" in line]
+    assert scans
+    for i in scans:
+        path = _ancestors(lines, i)
+        first_exchange = next(k for k, op in enumerate(path) if op.startswith("Exchange"))
+        below = path[:first_exchange]
+        assert any(op.startswith(("HashAggregate", "ObjectHashAggregate", "SortAggregate"))
+                   and "partial_" in op for op in below), "\n".join(reversed(path))
+        assert not any("SortMergeJoin" in op or "ShuffledHashJoin" in op for op in below)
