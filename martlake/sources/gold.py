@@ -18,8 +18,6 @@ from martlake.session import materialize
 from martlake.sources import store
 from martlake.sources.lake import fixed_sample, lake_tables
 
-MART_NAMES = ("q1_pareto_analysis", "q2_perishable_growth", "q3_top_products_city", "q4_basket_size_analysis",
-              "q5_holiday_impact", "q6_geo_cube", "q7_sales_monthly_pivot", "q8_oil_sales")
 SAMPLED_TABLES = ("train", "items", "stores", "transactions", "oil", "holidays_events")
 INVENTORY = "gold_inventory"
 

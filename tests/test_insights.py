@@ -117,3 +117,9 @@ def test_filter_options_orders_years_numerically(spark):
     out = spark_rows(insights.filter_options(q1, q2, q3, q6, q7))
     assert [r[1] for r in out if r[0] == "family"] == ["B", "b", "á"]
     assert [r[1] for r in out if r[0] == "year"] == ["999", "2014"]
+
+
+def test_filter_values_sorted_distinct_non_null(spark):
+    df = spark.createDataFrame([("b", 1), ("a", 2), (None, 3), ("b", 4), ("c", 5)], "family string, n long")
+    assert spark_rows(insights.filter_values(df, "family")) == [("a",), ("b",), ("c",)]
+    assert spark_rows(insights.filter_values(df, "family", df.n > 3)) == [("b",), ("c",)]
