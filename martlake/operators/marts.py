@@ -34,19 +34,26 @@ CITY_LEVEL, STATE_LEVEL, NATIONAL_LEVEL = "City Level", "State Level", "National
 
 MONTHS = list(range(1, 13))
 
-# Units are summed as exact decimals: totals then do not depend on the order of
-# addition (partitioning, pre-aggregation), ties in rankings are real ties, and
-# an exact half rounds the same way every run.  Outputs are converted to double.
-UNIT_SUM_TYPE = "decimal(38,6)"
+# Units carry at most three decimals (weighed goods to the gram).  They are summed
+# as whole milli-units in 64-bit integers: totals then do not depend on the order
+# of addition (partitioning, pre-aggregation), ties in rankings are real ties, and
+# an exact half rounds the same way every run, at the speed of a double sum.
+# Totals are turned back into units (a correctly rounded double) for output.
+UNIT_SCALE = 1000
 
 
 def units(col: str = "unit_sales"):
-    """The units column as an exact decimal, ready to be summed."""
-    return F.col(col).cast(UNIT_SUM_TYPE)
+    """The units column as whole milli-units (a long), ready to be summed exactly."""
+    return F.rint(F.col(col) * F.lit(float(UNIT_SCALE))).cast("long")
+
+
+def as_units(milli):
+    """A milli-unit total back in units, as a double."""
+    return (F.col(milli) if isinstance(milli, str) else milli) / F.lit(float(UNIT_SCALE))
 
 
 def _d(col: str):
-    return F.col(col).cast("double")
+    return as_units(col)
 
 
 def _sales_year(sales: DataFrame):
@@ -58,13 +65,13 @@ def _sales_year(sales: DataFrame):
 def store_day_grain(train: DataFrame) -> DataFrame:
     """Units and row counts per store and parsed date, the NULL date included as a group."""
     return train.groupBy("store_nbr", "date").agg(
-        F.sum(units()).alias("unit_sales"), F.count(F.lit(1)).alias("row_count"))
+        as_units(F.sum(units())).alias("unit_sales"), F.count(F.lit(1)).alias("row_count"))
 
 
 def store_item_year_grain(train: DataFrame) -> DataFrame:
     """Units per store, item and calendar year (NULL year for unparseable dates)."""
     return train.groupBy("store_nbr", "item_nbr", _sales_year(train).alias("year")).agg(
-        F.sum(units()).alias("unit_sales"))
+        as_units(F.sum(units())).alias("unit_sales"))
 
 
 def store_day_sales(train: DataFrame) -> DataFrame:
@@ -75,7 +82,7 @@ def store_day_sales(train: DataFrame) -> DataFrame:
     Rows with an unparseable date are left out; unknown stores and items stay.
     """
     return (store_day_grain(train.where(F.col("date").isNotNull()))
-            .select("store_nbr", "date", _d("unit_sales").alias("total_units"), "row_count"))
+            .select("store_nbr", "date", F.col("unit_sales").alias("total_units"), "row_count"))
 
 
 # ---------------------------------------------------------------- Q1
@@ -136,7 +143,9 @@ def perishable_growth_all_years(sales: DataFrame, items: DataFrame, stores: Data
     grown = (per_year.join(stores.select("store_nbr", "city"), "store_nbr")
              .withColumn("prev", F.lag("s").over(by_store))
              .where(F.col("prev").isNotNull()))
-    change = F.try_divide(F.lit(100.0) * (F.col("s") - F.col("prev")).cast("double"), _d("prev"))
+    # Both totals are in milli-units, so the scale cancels in the ratio.
+    change = F.try_divide(F.lit(100.0) * (F.col("s") - F.col("prev")).cast("double"),
+                          F.col("prev").cast("double"))
     return grown.select(
         "store_nbr", "city", "sales_year",
         round_half_away(_d("s"), 0).alias("current_sales"),
@@ -285,7 +294,7 @@ def sales_monthly_pivot(sales: DataFrame) -> DataFrame:
     s = sales.select(F.year("date").cast("bigint").alias("year"), F.month("date").alias("month"),
                      units().alias("unit_sales"))
     pivot = s.groupBy("year").pivot("month", MONTHS).agg(F.sum("unit_sales"))
-    return (pivot.select("year", *[round_half_away(F.col(f"`{m}`").cast("double"), 2).alias(str(m))
+    return (pivot.select("year", *[round_half_away(as_units(F.col(f"`{m}`")), 2).alias(str(m))
                                    for m in MONTHS])
             .orderBy(F.asc_nulls_last("year")))
 
@@ -296,7 +305,7 @@ def oil_sales(sales: DataFrame, oil: DataFrame) -> DataFrame:
     """Monthly units beside the month's mean oil price (NULL prices skipped, nothing filled)."""
     monthly = (sales.where(F.col("date").isNotNull())
                .groupBy(F.trunc("date", "month").alias("month"))
-               .agg(F.sum(units()).cast("double").alias("total_sales")))
+               .agg(as_units(F.sum(units())).alias("total_sales")))
     price = (oil.where(F.col("date").isNotNull())
              .groupBy(F.trunc("date", "month").alias("month"))
              .agg(F.avg("dcoilwtico").alias("avg_oil_price")))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martlake.functions.dates import parse_mixed_date
-from martlake.operators.marts import units
+from martlake.operators.marts import as_units, units
 from martlake.schemas import LAKE_SCHEMAS, RAW_SCHEMAS
 from martlake.sources import store
 
@@ -123,7 +123,7 @@ def stream_store_day_totals(stream: DataFrame, out_dir: str, checkpoint_dir: str
     keys = ["store_nbr", "date"] + (["event_time"] if max_lateness_days is not None else [])
     totals = (_bounded(_parsed(stream).where(F.col("date").isNotNull()), max_lateness_days)
               .groupBy(*keys)
-              .agg(F.sum(units()).cast("double").alias("total_units"), F.count(F.lit(1)).alias("row_count"))
+              .agg(as_units(F.sum(units())).alias("total_units"), F.count(F.lit(1)).alias("row_count"))
               .select("store_nbr", "date", "total_units", "row_count"))
     return _keep_totals(totals, out_dir, checkpoint_dir, available_now, start)
 
@@ -133,7 +133,7 @@ def stream_monthly_units(stream: DataFrame, out_dir: str, checkpoint_dir: str, a
     """Running units and row counts per month (first day of the month of the parsed date)."""
     totals = (_parsed(stream).where(F.col("date").isNotNull())
               .groupBy(F.trunc("date", "month").alias("month"))
-              .agg(F.sum(units()).cast("double").alias("total_sales"), F.count(F.lit(1)).alias("row_count")))
+              .agg(as_units(F.sum(units())).alias("total_sales"), F.count(F.lit(1)).alias("row_count")))
     return _keep_totals(totals, out_dir, checkpoint_dir, available_now, start)
 
 
