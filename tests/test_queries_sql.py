@@ -44,6 +44,8 @@ CASES = {
     "partition_row_counts": (sources, lake_jobs.partitioned_load_job, False),
     "lake_oil": (sources, lake_jobs.lake_table_read_job, False),
     "lake_items": (sources, lake_jobs.dimension_load_job, False),
+    "gold_inventory": (sources, lake_jobs.gold_build_job, False),
+    "inventory_summary": (operators, lake_jobs.inventory_summary_job, False),
     "ingested_sales": (streaming, lake_jobs.sales_stream_ingest_job, False),
     "monthly_units": (streaming, lake_jobs.stream_monthly_units_job, True),
     "store_day_totals": (streaming, lake_jobs.stream_store_day_totals_job, False),
