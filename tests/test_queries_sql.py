@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import assert_same_rows, duck_rows, spark_rows
-from martlake import operators, sources, streaming
+from martlake import operators, plans, sources, streaming
 from martlake.plans import lake as lake_jobs
 from martlake.plans import marts as mart_jobs
 
@@ -46,6 +46,7 @@ CASES = {
     "lake_items": (sources, lake_jobs.dimension_load_job, False),
     "gold_inventory": (sources, lake_jobs.gold_build_job, False),
     "inventory_summary": (operators, lake_jobs.inventory_summary_job, False),
+    "city_leaders": (plans, lake_jobs.gold_query_job, True),
     "ingested_sales": (streaming, lake_jobs.sales_stream_ingest_job, False),
     "monthly_units": (streaming, lake_jobs.stream_monthly_units_job, True),
     "store_day_totals": (streaming, lake_jobs.stream_store_day_totals_job, False),
