@@ -1,6 +1,6 @@
 """Command line: run the main jobs with ``spark-submit -m martlake`` or ``python -m martlake``.
 
-    python -m martlake lake-build  RAW_DIR LAKE_DIR [--sample 0.01] [--seed 42] [--no-rebalance]
+    python -m martlake lake-build  RAW_DIR LAKE_DIR [--sample 0.01] [--seed 42] [--no-rebalance] [--csv]
     python -m martlake gold-build  LAKE_DIR GOLD_DIR [--sample-rows 300] [--growth-year 2016]
     python -m martlake profile     LAKE_DIR [--out DIR]
     python -m martlake audit-raw   RAW_DIR  [--out DIR]
@@ -33,6 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--sample", type=float, default=None, help="keep this fraction of the sales fact")
     p.add_argument("--seed", type=int, default=42)
     p.add_argument("--no-rebalance", action="store_true", help="write the fact from its scan tasks")
+    p.add_argument("--csv", action="store_true", help="read <table>.csv inputs with a header row")
     p = sub.add_parser("gold-build", help="publish the marts, samples and inventory")
     p.add_argument("lake_dir")
     p.add_argument("gold_dir")
@@ -56,7 +57,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session("martlake-" + args.command)
     if args.command == "lake-build":
         _emit(lake.lake_build(spark, args.raw_dir, args.lake_dir, sample_fraction=args.sample, seed=args.seed,
-                              rebalance=not args.no_rebalance), None)
+                              rebalance=not args.no_rebalance,
+                              source_format="csv" if args.csv else "parquet"), None)
     elif args.command == "gold-build":
         _emit(gold.gold_build(spark, args.lake_dir, args.gold_dir, sample_rows=args.sample_rows,
                               growth_year=args.growth_year), None)

@@ -57,9 +57,9 @@ def shape_lake_table(table: str, raw: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def lake_frames(spark: SparkSession, source_dir: str, tables=LAKE_TABLES) -> dict[str, DataFrame]:
+def lake_frames(spark: SparkSession, source_dir: str, tables=LAKE_TABLES, fmt: str = "parquet") -> dict[str, DataFrame]:
     """Lake-shaped DataFrames computed straight from the raw inputs (nothing written)."""
-    return {t: shape_lake_table(t, read_raw(spark, source_dir, LAKE_SOURCES[t])) for t in tables}
+    return {t: shape_lake_table(t, read_raw(spark, source_dir, LAKE_SOURCES[t], fmt)) for t in tables}
 
 
 def with_partition_columns(df: DataFrame, date_col: str = "date") -> DataFrame:
@@ -185,21 +185,22 @@ def partitioned_load(spark: SparkSession, df: DataFrame, lake_dir: str, table: s
 
 def lake_build(spark: SparkSession, source_dir: str, lake_dir: str, sample_fraction: float | None = None,
                seed: int = 42, max_rows: int | None = None, write_partitions: int | None = None,
-               rebalance: bool = True) -> DataFrame:
+               rebalance: bool = True, source_format: str = "parquet") -> DataFrame:
     """Load the six raw tables into the lake, replacing the previous lake as a whole.
 
     Every input is checked before anything is written; a missing one raises
     ``FileNotFoundError`` and leaves the old lake untouched.  With
     ``sample_fraction`` only the sales fact is Bernoulli-sampled (the small
     lake) and the result gains ``over_limit``, true when the sampled fact has
-    more than ``max_rows`` (default 2,000,000) rows.  Returns
+    more than ``max_rows`` (default 2,000,000) rows.  ``source_format="csv"``
+    reads ``<table>.csv`` inputs with a header row instead of Parquet.  Returns
     ``(table_name, row_count[, over_limit])`` counted from the written lake.
     """
     needed = [LAKE_SOURCES[t] for t in LAKE_TABLES]
-    missing = missing_inputs(spark, source_dir, needed)
+    missing = missing_inputs(spark, source_dir, needed, source_format)
     if missing:
         raise FileNotFoundError(f"missing raw inputs in {source_dir}: {', '.join(missing)}")
-    frames = lake_frames(spark, source_dir)
+    frames = lake_frames(spark, source_dir, fmt=source_format)
     if sample_fraction is not None:
         frames["train"] = bernoulli_sample(frames["train"], sample_fraction, seed)
     write_lake(spark, lake_dir, frames, write_partitions, rebalance=rebalance)

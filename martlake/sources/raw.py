@@ -10,12 +10,23 @@ from pyspark.sql import types as T
 from martlake.schemas import RAW_SCHEMAS
 
 
-def raw_path(source_dir: str, name: str) -> str:
-    return f"{source_dir.rstrip('/')}/{name}.parquet"
+SOURCE_FORMATS = ("parquet", "csv")
 
 
-def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one raw table with its declared schema (no inference, columns by name)."""
+def raw_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
+    return f"{source_dir.rstrip('/')}/{name}.{fmt}"
+
+
+def read_raw(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read one raw table with its declared schema (no inference, columns by name).
+
+    ``fmt="csv"`` reads ``<name>.csv`` (a file or a folder of part files) with a
+    header row, casting each column by its header name.
+    """
+    if fmt == "csv":
+        return csv_ingest(spark, raw_path(source_dir, name, "csv"), RAW_SCHEMAS[name])
+    if fmt != "parquet":
+        raise ValueError(f"unknown source format {fmt!r}; use one of {SOURCE_FORMATS}")
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(raw_path(source_dir, name))
 
 
@@ -33,7 +44,8 @@ def csv_ingest(spark: SparkSession, path: str, schema: T.StructType | None = Non
     but the file lacks become NULL.  Without a schema the types are inferred,
     which needs an extra pass and is meant for unknown files only.
     """
-    reader = spark.read.option("header", "true").option("mode", "PERMISSIVE")
+    reader = (spark.read.option("header", "true").option("mode", "PERMISSIVE")
+              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
     text = reader.option("inferSchema", "false").csv(path)
@@ -48,16 +60,18 @@ def csv_ingest(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return text.select(*cols)
 
 
-def missing_inputs(spark: SparkSession, source_dir: str, names) -> list[str]:
+def missing_inputs(spark: SparkSession, source_dir: str, names, fmt: str = "parquet") -> list[str]:
     """Names of raw inputs that do not exist under ``source_dir``.
 
-    Resolving a Parquet read checks that its path exists without reading any
-    rows, on any file system Spark can reach.
+    Resolving a read with a declared schema checks that its path exists
+    without reading any rows, on any file system Spark can reach.
     """
     missing = []
     for name in names:
         try:
-            read_raw(spark, source_dir, name)
+            reader = spark.read.schema(RAW_SCHEMAS[name])
+            path = raw_path(source_dir, name, fmt)
+            reader.option("header", "true").csv(path) if fmt == "csv" else reader.parquet(path)
         except AnalysisException:
             missing.append(name)
     return missing

@@ -200,3 +200,20 @@ def test_commit_log_is_append_only(spark, sf0001):
     commits = spark.read.json(f"{root}/_commits").count()
     assert commits == 2
     assert json.loads(spark.read.json(f"{root}/_commits").toJSON().first())["table"] == "t"
+
+
+def test_lake_from_csv_inputs_equals_lake_from_parquet(spark, odd):
+    csv_dir = tempfile.mkdtemp(prefix="csv-inputs-")
+    for name in ["store_item_sales", "item_catalog", "store_list", "oil_prices", "holiday_events",
+                 "store_transactions"]:
+        (read_raw(spark, odd, name).write.option("header", "true")
+         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+         .csv(os.path.join(csv_dir, f"{name}.csv")))
+    from_csv, from_parquet = _fresh(spark, "lake"), _fresh(spark, "lake")
+    lake.lake_build(spark, csv_dir, from_csv, source_format="csv")
+    lake.lake_build(spark, odd, from_parquet)
+    for table in ["train", "items", "stores", "oil", "transactions", "holidays_events"]:
+        a, b = lake.lake_table(spark, from_csv, table), lake.lake_table(spark, from_parquet, table)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
+    with pytest.raises(FileNotFoundError):
+        lake.lake_build(spark, odd, _fresh(spark, "lake"), source_format="csv")
