@@ -71,7 +71,10 @@ def missing_inputs(spark: SparkSession, source_dir: str, names, fmt: str = "parq
         try:
             reader = spark.read.schema(RAW_SCHEMAS[name])
             path = raw_path(source_dir, name, fmt)
-            reader.option("header", "true").csv(path) if fmt == "csv" else reader.parquet(path)
+            if fmt == "csv":
+                reader.option("header", "true").csv(path)
+            else:
+                reader.parquet(path)
         except AnalysisException:
             missing.append(name)
     return missing
