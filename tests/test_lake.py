@@ -217,3 +217,19 @@ def test_lake_from_csv_inputs_equals_lake_from_parquet(spark, odd):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
     with pytest.raises(FileNotFoundError):
         lake.lake_build(spark, odd, _fresh(spark, "lake"), source_format="csv")
+
+
+def test_lake_verify_flags_only_in_sample_mode(spark, odd):
+    train = lake.lake_frames(spark, odd, ("train",))["train"]
+    full = spark_rows(lake.lake_verify(train))[0]
+    assert full[0] == train.count() and full[3] is False
+    assert full[1] <= full[2]
+    assert spark_rows(lake.lake_verify(train, max_rows=10))[0][3] is True
+    assert spark_rows(lake.lake_verify(train, max_rows=10 ** 9))[0][3] is False
+
+
+def test_unknown_lake_table_name_raises(spark, sf0001):
+    lake_dir = _fresh(spark, "lake")
+    lake.dimension_load(spark, sf0001, lake_dir)
+    with pytest.raises(store.TableNotFoundError):
+        lake.lake_table(spark, lake_dir, "sales")
