@@ -203,3 +203,15 @@ def test_store_day_stream_with_lateness_bound(spark, sf0001):
     got = streams.read_store_day_totals(spark, out_dir)
     expected = marts.store_day_sales(lake.lake_frames(spark, sf0001, ("train",))["train"])
     assert_same_rows(spark_rows(got), spark_rows(expected), abs_tol=1e-9)
+
+
+def test_gold_over_the_sample_lake(spark, sf001):
+    lake_dir, gold_dir = scratch_dir(spark, "sample-lake"), scratch_dir(spark, "sample-gold")
+    counts = {r[0]: r[1] for r in spark_rows(lake.lake_build(spark, sf001, lake_dir, sample_fraction=0.01, seed=3))}
+    inventory = {r[0]: (r[1], r[2]) for r in spark_rows(gold.gold_build(spark, lake_dir, gold_dir))}
+    assert set(inventory) == set(MART_COLUMNS) | set(SAMPLE_COLUMNS)
+    assert inventory["sample_train"][0] == min(300, counts["train"])
+    assert inventory["sample_stores"] == (54, 5)
+    q1_items = spark_rows(gold.read_gold(spark, gold_dir, ["q1_pareto_analysis"])["q1_pareto_analysis"]
+                          .agg(F.count(F.lit(1))))[0][0]
+    assert inventory["q1_pareto_analysis"][0] == q1_items <= 4100
