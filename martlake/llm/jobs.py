@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.llm import pieces
+from martlake.llm import pieces, secrets
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -32,3 +32,20 @@ def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: findings of each pattern, a digest of them, and all spans as ``kind:start:end``."""
+    found = secrets.find_secrets(table(spark, tables_dir, "documents"))
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*kinds):
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    return found.select(
+        "doc_id",
+        *(F.size(of(kind)).cast("bigint").alias(f"n_{kind}") for kind in secrets.PATTERN_KINDS),
+        F.sha2(joined(of(*secrets.PATTERN_KINDS)), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"))
