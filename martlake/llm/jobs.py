@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.llm import pieces, secrets
+from martlake.llm import hilbert, pieces, secrets
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -49,3 +49,14 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         *(F.size(of(kind)).cast("bigint").alias(f"n_{kind}") for kind in secrets.PATTERN_KINDS),
         F.sha2(joined(of(*secrets.PATTERN_KINDS)), 256).alias("base_sha256"),
         joined(F.col("spans")).alias("spans"))
+
+
+def curve_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight shards of documents with equal row counts, close in language, source and length."""
+    docs = table(spark, tables_dir, "documents").select(
+        "doc_id", "lang", "source", "n_chars",
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("bigint").alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
+    sharded = hilbert.hilbert_shards(docs, ["lang", "source", "n_chars"], 8, ["text_crc32", "doc_id", "size"])
+    return sharded.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                          F.lit(None).cast("int").alias("grown_shard"), "curve")
