@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.llm import hilbert, pieces, secrets
+from martlake.llm import hilbert, pieces, secrets, toxicity
+
+TOXIC_FROM = 0.7  # score from which a document counts as toxic
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -60,3 +62,17 @@ def curve_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     sharded = hilbert.hilbert_shards(docs, ["lang", "source", "n_chars"], 8, ["text_crc32", "doc_id", "size"])
     return sharded.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                           F.lit(None).cast("int").alias("grown_shard"), "curve")
+
+
+def learned_toxicity(spark: SparkSession, docs: DataFrame, tables_dir: str) -> toxicity.ToxicityModel:
+    """The toxicity model of the labelled documents that are not held out for testing."""
+    labels = table(spark, tables_dir, "labels")
+    return toxicity.learn_toxicity(docs, labels.where(toxicity.id_share(labels["doc_id"], 3) != 1))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document its toxicity score and verdict, and whether its label was kept from training."""
+    docs = table(spark, tables_dir, "documents")
+    scored = toxicity.score_toxicity(docs, learned_toxicity(spark, docs, tables_dir))
+    return scored.select("doc_id", (toxicity.id_share(F.col("doc_id"), 3) == 1).alias("held_out"), "score",
+                         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
