@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.llm import hilbert, pieces, secrets, toxicity
+from martlake.llm import hilbert, pieces, secrets, simhash, toxicity
 
 TOXIC_FROM = 0.7  # score from which a document counts as toxic
 
@@ -76,3 +76,10 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs, learned_toxicity(spark, docs, tables_dir))
     return scored.select("doc_id", (toxicity.id_share(F.col("doc_id"), 3) == 1).alias("held_out"), "score",
                          (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document its SimHash in hexadecimal digits and the smallest id among its near duplicates."""
+    found = simhash.near_duplicates(table(spark, tables_dir, "documents"), shingle_words=3, distance=3)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"),
+                        F.col("component").alias("component_id"))
