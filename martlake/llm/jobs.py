@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.llm import hilbert, pieces, secrets, simhash, toxicity
+from martlake.llm import hilbert, mixing, pieces, secrets, simhash, toxicity
+from martlake.llm.text import word_count
+from martlake.session import materialize
 
 TOXIC_FROM = 0.7  # score from which a document counts as toxic
 
@@ -83,3 +85,29 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = simhash.near_duplicates(table(spark, tables_dir, "documents"), shingle_words=3, distance=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"),
                         F.col("component").alias("component_id"))
+
+
+def mixed_sources(sizes: dict[str | None, int]) -> dict[str | None, float]:
+    """Target words: half as many again as there are, shared 3, 1, 2 in turn over the sources, none more than doubled."""
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weights = {s: (3, 1, 2)[i % 3] for i, s in enumerate(order)}
+    return mixing.shared_out(1.5 * sum(sizes.values()), weights, {s: 2.0 * n for s, n in sizes.items()})
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document its words, its source's words and target, and how many words the mix takes from it."""
+    docs = table(spark, tables_dir, "documents")
+    docs = materialize(docs.select("doc_id", "source", word_count(docs["text"]).alias("size")), "sizes")
+    targets = []
+
+    def quotas(sizes):
+        wanted = mixed_sources(sizes)
+        targets.extend((source, size, wanted[source]) for source, size in sizes.items())
+        return wanted
+
+    sources = F.array("source")
+    plan = mixing.plan_mix(docs, sources, docs["size"], docs["doc_id"], quotas)
+    mixed = mixing.with_copies(docs, plan, sources, docs["doc_id"], "copies")
+    known = spark.createDataFrame(targets, "_source string, source_size long, target double")
+    return mixed.join(F.broadcast(known), mixed["source"].eqNullSafe(known["_source"])).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
