@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from martlake.llm.flow import FlowGraph
 
 Source = str | None
+HASH_BITS = 63
 BUCKET_BITS = 12  # hash order is first summed up in 2**12 runs per pattern
 
 
@@ -56,7 +57,8 @@ def membership(sources: Column) -> Column:
 
 
 def draw(id_: Column, seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), id_)
+    """A seeded hash of ``HASH_BITS`` bits with sign, so that the number below the least one is still a long."""
+    return F.shiftright(F.xxhash64(F.lit(seed), id_), 64 - HASH_BITS)
 
 
 def plan_mix(docs: DataFrame, sources: Column, size: Column, id_: Column,
@@ -72,7 +74,7 @@ def plan_mix(docs: DataFrame, sources: Column, size: Column, id_: Column,
     """
     spark = docs.sparkSession
     rows = docs.select(membership(sources).alias("pattern"), F.coalesce(size, F.lit(0)).alias("size"), draw(id_, seed).alias("at"))
-    rows = rows.withColumn("bucket", F.shiftright("at", 64 - BUCKET_BITS))
+    rows = rows.withColumn("bucket", F.shiftright("at", HASH_BITS - BUCKET_BITS))
     sums = rows.groupBy("pattern").agg(F.sum("size")).limit(most_patterns + 1).collect()
     if len(sums) > most_patterns:
         raise ValueError(f"documents have more than {most_patterns} combinations of sources")
@@ -93,7 +95,7 @@ def plan_mix(docs: DataFrame, sources: Column, size: Column, id_: Column,
     last = (rows.join(F.broadcast(runs), ["pattern", "bucket"])
             .withColumn("ends", F.col("before") + F.sum("size").over(inside))
             .groupBy("pattern", "bucket").agg(F.max(F.when(F.expr("ends - size / 2 <= rest"), F.col("at"))).alias("cut")))
-    cut = F.coalesce("cut", F.shiftleft("bucket", 64 - BUCKET_BITS) - 1)
+    cut = F.coalesce("cut", F.shiftleft("bucket", HASH_BITS - BUCKET_BITS) - 1)
     return plan.join(last.select("pattern", cut.alias("cut")), "pattern", "left").select("pattern", "copies", "cut")
 
 

@@ -47,6 +47,12 @@ def test_taken_words_come_near_the_quotas(spark):
     assert abs(taken['["a"]'] + taken['["b", "a"]'] - 35_000) < 100 and taken['["b", "a"]'] >= 14_900
 
 
+def test_a_quota_below_the_first_document_takes_none(spark):
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.array(F.lit("a")).alias("sources"), F.lit(100).alias("size"))
+    plan = mixing.plan_mix(docs, docs["sources"], docs["size"], docs["doc_id"], lambda sizes: {"a": 10})
+    assert mixing.with_copies(docs, plan, docs["sources"], docs["doc_id"], "copies").where("copies > 0").count() == 0
+
+
 def test_nulls_repeats_clashing_columns_and_an_empty_table(spark):
     rows = [(1, None, 4, "x"), (1, None, 4, "x"), (None, "a", 3, "x"), (2, "a", None, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, source string, size long, copies string")
