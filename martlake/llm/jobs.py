@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.llm import hilbert, mixing, pieces, secrets, simhash, toxicity
+from martlake.llm import balltree, hilbert, mixing, pieces, secrets, simhash, toxicity
 from martlake.llm.text import word_count
 from martlake.session import materialize
 
@@ -111,3 +111,12 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     known = spark.createDataFrame(targets, "_source string, source_size long, target double")
     return mixed.join(F.broadcast(known), mixed["source"].eqNullSafe(known["_source"])).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every fiftieth vector the five others with the greatest inner product, in steps of 1/256 per component."""
+    vectors = table(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
+    sound = vectors.where("forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
+    steps = sound.withColumn("vector", F.transform("vector", lambda x: F.floor(x * 256)))
+    found = balltree.top_inner_products(steps, F.col("vec_id") % 50 == 0, 5, "vec_id")
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
