@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.llm import balltree, hilbert, mixing, pieces, secrets, simhash, toxicity
+from martlake.llm import balltree, hilbert, mixing, ngrams, pieces, secrets, simhash, toxicity
 from martlake.llm.text import word_count
 from martlake.session import materialize
 
@@ -120,3 +120,13 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     steps = sound.withColumn("vector", F.transform("vector", lambda x: F.floor(x * 256)))
     found = balltree.top_inner_products(steps, F.col("vec_id") % 50 == 0, 5, "vec_id")
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document its log10 probability under a word model of the documents that are not held out."""
+    docs = table(spark, tables_dir, "documents")
+    held_out = toxicity.id_share(F.col("doc_id"), 7) == 2
+    model, words = ngrams.learn_ngrams(docs.where(~F.coalesce(held_out, F.lit(False))))
+    scores = ngrams.score_texts(docs, model, words)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                         F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
