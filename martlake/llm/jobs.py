@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.llm import balltree, hilbert, mixing, ngrams, pieces, secrets, simhash, toxicity
+from martlake.llm import balltree, hilbert, mixing, ngrams, passages, pieces, secrets, simhash, toxicity
 from martlake.llm.text import word_count
 from martlake.session import materialize
 
@@ -130,3 +130,8 @@ def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = ngrams.score_texts(docs, model, words)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                          F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share, with small changes at most."""
+    return passages.shared_passages(table(spark, tables_dir, "documents"), least_words=50, least_alike=0.8)
