@@ -17,11 +17,12 @@ import sys
 from pyspark.sql import DataFrame
 
 
-def _emit(df: DataFrame, out: str | None, rows: int = 100) -> None:
+def _emit(df: DataFrame, out: str | None) -> None:
     if out:
         df.write.mode("errorifexists").parquet(out)
     else:
-        df.show(rows, truncate=False)
+        df = df.cache()
+        df.show(df.count(), truncate=False)
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -63,7 +64,7 @@ def main(argv: list[str] | None = None) -> int:
         _emit(gold.gold_build(spark, args.lake_dir, args.gold_dir, sample_rows=args.sample_rows,
                               growth_year=args.growth_year), None)
     elif args.command == "profile":
-        _emit(profiling.lake_profile(lake.lake_tables(spark, args.lake_dir)), args.out, rows=1000)
+        _emit(profiling.lake_profile(lake.lake_tables(spark, args.lake_dir)), args.out)
     elif args.command == "audit-raw":
         _emit(profiling.sales_quality_audit(read_raw(spark, args.raw_dir, "store_item_sales"),
                                             read_raw(spark, args.raw_dir, "item_catalog"),

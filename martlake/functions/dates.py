@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # Accepted spellings of a day: year-month-day with hyphens, or day/month/year
 # with slashes; day and month take one or two digits, the year four.
-ISO_DAY_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}$"
-DMY_DAY_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}$"
+ISO_DAY_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}\z"
+DMY_DAY_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}\z"
 
 
 def parse_mixed_date(col: str | Column) -> Column:

@@ -77,6 +77,14 @@ def path_audit(files: DataFrame) -> DataFrame:
         .orderBy("table_name"))
 
 
+def stored_paths(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The segments that the current versions of a lake's tables name, just as the commit log stores them."""
+    log = store.commit_log(spark, lake_dir)
+    newest = log.groupBy("table").agg(F.max_by("segments", "number").alias("segments"))
+    return newest.select(F.explode("segments").alias("data_file"), F.col("table").alias("table_name"),
+                         F.lit(None).cast("string").alias("delete_file"))
+
+
 def lake_file_listing(spark: SparkSession, lake_dir: str, pattern: str = "*") -> DataFrame:
     """The files of the lake's current tables: ``table_name``, ``data_file``, size, ``delete_file``.
 
@@ -109,6 +117,8 @@ def _footer_reader():
     the executors by value and does not need this package installed there.
     """
     def read_footers(batches):
+        import re
+
         import pandas
         import pyarrow.fs as pafs
         import pyarrow.parquet as pq
@@ -117,6 +127,7 @@ def _footer_reader():
             sizes = []
             for path in batch["path"]:
                 uri = "file://" + path[len("file:"):] if path.startswith("file:") and not path.startswith("file://") else path
+                uri = re.sub("^s3[an]:", "s3:", uri)  # the names that Hadoop gives to the same store
                 fs, inner = pafs.FileSystem.from_uri(uri)
                 with fs.open_input_file(inner) as handle:
                     meta = pq.ParquetFile(handle).metadata

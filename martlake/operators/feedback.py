@@ -10,6 +10,7 @@ written.  Pure DataFrame versions of each step are exposed as well.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,36 +67,52 @@ def feedback_new_entries(log: DataFrame, batch: DataFrame, order_by: list[str],
 
 # ------------------------------------------------------------- the stored log
 
-def read_log(spark: SparkSession, root: str, create: bool = True) -> DataFrame:
-    """The current feedback log under ``root``; an empty log when none exists yet."""
+def read_log(spark: SparkSession, root: str, create: bool = True, until: int | None = None) -> DataFrame:
+    """The current feedback log under ``root`` (or as of commit ``until``); an empty log when none exists yet."""
     try:
-        return store.read_table(spark, root, FEEDBACK_TABLE, FEEDBACK_SCHEMA)
+        return store.read_table(spark, root, FEEDBACK_TABLE, FEEDBACK_SCHEMA, versions=store.current_versions(spark, root, until))
     except store.TableNotFoundError:
         if not create:
             raise
         return spark.createDataFrame([], FEEDBACK_SCHEMA)
 
 
-def replace_log(spark: SparkSession, root: str, entries: DataFrame) -> DataFrame:
-    """Write ``entries`` as a complete new version of the log, then switch to it."""
-    store.publish(spark, root, {FEEDBACK_TABLE: entries.select(*FEEDBACK_COLUMNS)})
-    return read_log(spark, root)
+def change_log(spark: SparkSession, root: str, change: Callable[[int], dict[str, tuple[list[str], tuple]]]) -> DataFrame:
+    """Commit what ``change`` makes of the log as of a commit; if another writer was faster, make it again.
+
+    So no entry is lost when submissions, deletions and renumberings overlap.
+    """
+    while True:
+        seen = store.last_commit(spark, root)
+        try:
+            store.commit(spark, root, change(seen), store.new_commit_id(), after=seen)
+            return read_log(spark, root)
+        except store.CommitConflictError:
+            continue
+
+
+def written(root: str, entries: DataFrame) -> str:
+    return store.write_segment(entries.select(*FEEDBACK_COLUMNS), root, FEEDBACK_TABLE, store.new_commit_id())
+
+
+def replace_log(spark: SparkSession, root: str, change: Callable[[DataFrame], DataFrame], create: bool = True) -> DataFrame:
+    """Write what ``change`` makes of the log as a complete new version, then switch to it."""
+    return change_log(spark, root, lambda seen: {
+        FEEDBACK_TABLE: ([written(root, change(read_log(spark, root, create, seen)))], ())})
 
 
 def submit_entries(spark: SparkSession, root: str, batch: DataFrame, order_by: list[str],
                    now: str | None = None) -> DataFrame:
     """Append a batch to the log (creating it if absent) without rewriting existing entries."""
-    try:
-        current = store.current_versions(spark, root).get(FEEDBACK_TABLE)
-    except store.TableNotFoundError:
-        current = None
-    log = read_log(spark, root)
-    new_rows = feedback_new_entries(log, batch, order_by, now)
-    commit_id = store.new_commit_id()
-    path = store.write_segment(new_rows, root, FEEDBACK_TABLE, commit_id)
-    segments = (list(current.segments) if current else []) + [path]
-    store.commit(spark, root, {FEEDBACK_TABLE: (segments, ())}, commit_id)
-    return read_log(spark, root)
+    def add(seen: int) -> dict[str, tuple[list[str], tuple]]:
+        try:
+            current = store.current_versions(spark, root, seen).get(FEEDBACK_TABLE)
+        except store.TableNotFoundError:
+            current = None
+        new = written(root, feedback_new_entries(read_log(spark, root, until=seen), batch, order_by, now))
+        return {FEEDBACK_TABLE: ([*(current.segments if current else ()), new], ())}
+
+    return change_log(spark, root, add)
 
 
 def delete_and_resequence(spark: SparkSession, root: str, ids: DataFrame) -> DataFrame:
@@ -104,10 +121,9 @@ def delete_and_resequence(spark: SparkSession, root: str, ids: DataFrame) -> Dat
     Both steps are computed first and written as one new version, so the log
     is switched once; the next appended entry then gets N + 1.
     """
-    kept = feedback_delete(read_log(spark, root, create=False), ids)
-    return replace_log(spark, root, feedback_resequence(kept))
+    return replace_log(spark, root, lambda log: feedback_resequence(feedback_delete(log, ids)), create=False)
 
 
 def import_log(spark: SparkSession, root: str, entries: DataFrame) -> DataFrame:
     """Load an existing feedback log (for example an export) as the stored log."""
-    return replace_log(spark, root, entries)
+    return replace_log(spark, root, lambda log: entries)

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from martlake.functions.numbers import round_half_away
 from martlake.operators.ordering import running_total_desc
+from martlake.session import materialize
 from martlake.sources.lake import parse_transferred
 
 # Labels of the two Pareto groups.
@@ -34,17 +35,23 @@ CITY_LEVEL, STATE_LEVEL, NATIONAL_LEVEL = "City Level", "State Level", "National
 
 MONTHS = list(range(1, 13))
 
-# Units carry at most three decimals (weighed goods to the gram).  They are summed
-# as whole milli-units in 64-bit integers: totals then do not depend on the order
-# of addition (partitioning, pre-aggregation), ties in rankings are real ties, and
-# an exact half rounds the same way every run, at the speed of a double sum.
-# Totals are turned back into units (a correctly rounded double) for output.
+# Units mostly carry three decimals (weighed goods to the gram).  Their whole milli-units
+# are summed in 64-bit integers, and what is left of each value beside them as a double.
+# Without further decimals nothing is left: totals then do not depend on the order of
+# addition (partitioning, pre-aggregation), ties in rankings are real ties, and an exact
+# half rounds the same way every run.  Totals are doubles in milli-units, which hold whole
+# numbers exactly and so can be summed on, and are turned back into units for output.
 UNIT_SCALE = 1000
+WHOLE_UP_TO = 1e9  # units; larger values and NaN are summed as doubles alone
 
 
-def units(col: str = "unit_sales"):
-    """The units column as whole milli-units (a long), ready to be summed exactly."""
-    return F.rint(F.col(col) * F.lit(float(UNIT_SCALE))).cast("long")
+def unit_total(col: str = "unit_sales"):
+    """The sum of a units column in milli-units, as a double; NULL if every value is."""
+    value = F.col(col)
+    fits = F.abs(value) < F.lit(WHOLE_UP_TO)
+    whole = F.when(fits, F.rint(value * F.lit(float(UNIT_SCALE))).cast("long")).when(value.isNotNull(), F.lit(0).cast("long"))
+    rest = F.when(fits, value - whole / F.lit(float(UNIT_SCALE))).otherwise(value)
+    return F.sum(whole).cast("double") + F.sum(rest) * F.lit(float(UNIT_SCALE))
 
 
 def as_units(milli):
@@ -65,13 +72,13 @@ def _sales_year(sales: DataFrame):
 def store_day_grain(train: DataFrame) -> DataFrame:
     """Units and row counts per store and parsed date, the NULL date included as a group."""
     return train.groupBy("store_nbr", "date").agg(
-        as_units(F.sum(units())).alias("unit_sales"), F.count(F.lit(1)).alias("row_count"))
+        as_units(unit_total()).alias("unit_sales"), F.count(F.lit(1)).alias("row_count"))
 
 
 def store_item_year_grain(train: DataFrame) -> DataFrame:
     """Units per store, item and calendar year (NULL year for unparseable dates)."""
     return train.groupBy("store_nbr", "item_nbr", _sales_year(train).alias("year")).agg(
-        as_units(F.sum(units())).alias("unit_sales"))
+        as_units(unit_total()).alias("unit_sales"))
 
 
 def store_day_sales(train: DataFrame) -> DataFrame:
@@ -95,10 +102,11 @@ def pareto_analysis(sales: DataFrame, items: DataFrame, threshold: float = 0.80)
     much) / (all units), so tied items share one value, and ``pareto_group``.
     The item whose running share crosses the threshold belongs to the tail.
     An item whose units are all NULL sorts last with the full running total.
-    The running sum is computed per value range (no single-task window).
+    The running sum is computed per value range (no single-task window).  The
+    totals, one row per catalog item, are written once, so the sales are read once.
     """
-    totals = (sales.groupBy("item_nbr").agg(F.sum(units()).alias("total_sales"))
-              .join(items.select("item_nbr", "family"), "item_nbr"))
+    totals = materialize(sales.groupBy("item_nbr").agg(unit_total().alias("total_sales"))
+                         .join(items.select("item_nbr", "family"), "item_nbr"), "item-totals")
     ranked = running_total_desc(totals, "total_sales")
     running = F.coalesce(F.col("running"), F.col("grand")).cast("double")
     grand = F.col("grand").cast("double")
@@ -136,7 +144,7 @@ def perishable_growth_all_years(sales: DataFrame, items: DataFrame, stores: Data
         s = s.where(F.col("sales_year") <= F.lit(max_year))
     perishable = items.where(F.col("perishable") == 1).select("item_nbr")
     # Reduce to one row per store, item and year before meeting the catalog.
-    per_item = s.groupBy("store_nbr", "item_nbr", "sales_year").agg(F.sum(units()).alias("u"))
+    per_item = s.groupBy("store_nbr", "item_nbr", "sales_year").agg(unit_total().alias("u"))
     per_year = (per_item.join(perishable, "item_nbr", "left_semi")
                 .groupBy("store_nbr", "sales_year").agg(F.sum("u").alias("s")))
     by_store = Window.partitionBy("store_nbr").orderBy("sales_year")
@@ -172,7 +180,7 @@ def perishable_growth(sales: DataFrame, items: DataFrame, stores: DataFrame,
 
 def top_products_city(sales: DataFrame, items: DataFrame, stores: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` best-selling families per city, keeping ties (competition rank)."""
-    per_store_item = sales.groupBy("store_nbr", "item_nbr").agg(F.sum(units()).alias("u"))
+    per_store_item = sales.groupBy("store_nbr", "item_nbr").agg(unit_total().alias("u"))
     totals = (per_store_item
               .join(items.select("item_nbr", "family"), "item_nbr")
               .join(stores.select("store_nbr", "city"), "store_nbr")
@@ -195,7 +203,7 @@ def basket_size_analysis(sales: DataFrame, transactions: DataFrame, stores: Data
     twice.  The rank is a dense rank of the unrounded ratio.
     """
     days = (sales.where(F.col("date").isNotNull())
-            .groupBy("store_nbr", "date").agg(F.sum(units()).alias("day_units")))
+            .groupBy("store_nbr", "date").agg(unit_total().alias("day_units")))
     tx = transactions.where(F.col("date").isNotNull()).select("store_nbr", "date", "transactions")
     per_city = (days.join(tx, ["store_nbr", "date"])
                 .join(stores.select("store_nbr", "city"), "store_nbr")
@@ -236,7 +244,7 @@ def holiday_impact(sales: DataFrame, stores: DataFrame, holidays: DataFrame) ->
              .select(F.col("locale_name").alias("city"), "date").distinct().withColumn("_loc", F.lit(True)))
     holiday_dates = national.select("date").unionByName(local.select("date")).distinct()
     city_days = (sales.join(holiday_dates, "date", "left_semi")
-                 .groupBy("store_nbr", "date").agg(F.sum(units()).alias("u"))
+                 .groupBy("store_nbr", "date").agg(unit_total().alias("u"))
                  .join(stores.select("store_nbr", "city"), "store_nbr")
                  .groupBy("city", "date").agg(F.sum("u").alias("units")))
     flagged = (city_days.join(national, "date", "left")
@@ -265,7 +273,7 @@ def geo_cube(sales: DataFrame, stores: DataFrame) -> DataFrame:
     over per-store totals, never over fact rows.  The national row exists even
     when nothing joins (with a NULL total).
     """
-    per_store = (sales.groupBy("store_nbr").agg(F.sum(units()).alias("u"))
+    per_store = (sales.groupBy("store_nbr").agg(unit_total().alias("u"))
                  .join(stores.select("store_nbr", "state", "city"), "store_nbr"))
     cube = (per_store.cube("state", "city")
             .agg(F.sum("u").alias("t"), F.grouping_id().alias("g"))
@@ -291,9 +299,9 @@ def sales_monthly_pivot(sales: DataFrame) -> DataFrame:
     Unparseable dates form a NULL-year row whose cells are all NULL.  The
     twelve pivot values are given, so no extra job discovers them.
     """
-    s = sales.select(F.year("date").cast("bigint").alias("year"), F.month("date").alias("month"),
-                     units().alias("unit_sales"))
-    pivot = s.groupBy("year").pivot("month", MONTHS).agg(F.sum("unit_sales"))
+    monthly = (sales.groupBy(F.year("date").cast("bigint").alias("year"), F.month("date").alias("month"))
+               .agg(unit_total().alias("unit_sales")))
+    pivot = monthly.groupBy("year").pivot("month", MONTHS).agg(F.sum("unit_sales"))
     return (pivot.select("year", *[round_half_away(as_units(F.col(f"`{m}`")), 2).alias(str(m))
                                    for m in MONTHS])
             .orderBy(F.asc_nulls_last("year")))
@@ -305,7 +313,7 @@ def oil_sales(sales: DataFrame, oil: DataFrame) -> DataFrame:
     """Monthly units beside the month's mean oil price (NULL prices skipped, nothing filled)."""
     monthly = (sales.where(F.col("date").isNotNull())
                .groupBy(F.trunc("date", "month").alias("month"))
-               .agg(as_units(F.sum(units())).alias("total_sales")))
+               .agg(as_units(unit_total()).alias("total_sales")))
     price = (oil.where(F.col("date").isNotNull())
              .groupBy(F.trunc("date", "month").alias("month"))
              .agg(F.avg("dcoilwtico").alias("avg_oil_price")))

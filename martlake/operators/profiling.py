@@ -10,21 +10,19 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martlake.functions.dates import parse_mixed_date
 from martlake.functions.numbers import percent_decimal, round_half_away
+from martlake.session import materialize
 
 
 def _stack(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def _user_columns(df: DataFrame) -> list[str]:
-    return [c for c in df.columns if c not in ("year", "month")]
-
-
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows per table, with the total over all tables and the number of tables."""
     counts = _stack([df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("table_name"), "row_count")
@@ -36,7 +34,7 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def _null_counts(name: str, df: DataFrame) -> DataFrame:
-    cols = _user_columns(df)
+    cols = df.columns
     wide = df.agg(F.count(F.lit(1)).alias("_rows"),
                   *[(F.count(F.lit(1)) - F.count(F.col(f"`{c}`"))).alias(f"n{i}") for i, c in enumerate(cols)])
     stacked = F.stack(F.lit(len(cols)), *[x for i, c in enumerate(cols) for x in (F.lit(c), F.col(f"n{i}"))])
@@ -47,7 +45,7 @@ def _null_counts(name: str, df: DataFrame) -> DataFrame:
 def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """NULL count and share (percent, 2 places; 0 for an empty table) of every column.
 
-    Partition columns are left out; empty text is not NULL.
+    Empty text is not NULL.
     """
     parts = _stack([_null_counts(t, df) for t, df in tables.items()])
     pct = F.coalesce(round_half_away(F.try_divide(F.col("null_count") * F.lit(100.0), F.col("_rows")), 2),
@@ -60,7 +58,7 @@ def schema_profile(tables: dict[str, DataFrame]) -> DataFrame:
     spark = next(iter(tables.values())).sparkSession
     rows = []
     for t, df in tables.items():
-        cols = _user_columns(df)
+        cols = df.columns
         for pos, c in enumerate(cols, start=1):
             rows.append((t, c, pos, df.schema[c].dataType.simpleString(), len(cols)))
     dictionary = spark.createDataFrame(
@@ -113,7 +111,7 @@ def table_preview(tables: dict[str, DataFrame], n: int = 10) -> DataFrame:
     """Up to ``n`` rows of each table, values as text in column order (dates as yyyy-MM-dd)."""
     return _stack([df.limit(n).select(
         F.lit(t).alias("table_name"),
-        F.array(*[F.col(f"`{c}`").cast("string") for c in _user_columns(df)]).alias("row_values"))
+        F.array(*[F.col(f"`{c}`").cast("string") for c in df.columns]).alias("row_values"))
         for t, df in tables.items()])
 
 
@@ -126,47 +124,84 @@ def sales_quality_audit(raw_sales: DataFrame, items: DataFrame, stores: DataFram
     keys are found on per-key row counts, so a very popular item or store is
     one aggregated row in the anti-join, not a skewed join partition.
     """
-    main = raw_sales.agg(
+    pairs = raw_sales.groupBy("item_nbr", "store_nbr").agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(parse_mixed_date("date").isNull()).alias("bad_dates"),
         F.count_if(F.col("unit_sales").isNull()).alias("null_units"),
         F.count_if(F.col("unit_sales") < 0).alias("negative_units"),
         F.count_if(F.col("onpromotion").isNull()).alias("unrecorded_promotion"))
+    known = (pairs.join(items.select("item_nbr", F.lit(True).alias("item")).distinct(), "item_nbr", "left")
+             .join(stores.select("store_nbr", F.lit(True).alias("store")).distinct(), "store_nbr", "left"))
 
-    def unknown(key: str, dim: DataFrame):
-        per_key = raw_sales.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-        return per_key.join(dim.select(key), key, "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0))).scalar()
+    def total(count) -> Column:
+        return F.coalesce(F.sum(count), F.lit(0)).cast("bigint")
 
     distinct_ids = raw_sales.select("id").distinct().agg(F.count(F.lit(1))).scalar()
-    return main.select(
-        F.col("total_rows").cast("bigint"), F.col("bad_dates").cast("bigint"),
-        F.col("null_units").cast("bigint"), F.col("negative_units").cast("bigint"),
-        unknown("item_nbr", items).cast("bigint").alias("unknown_items"),
-        unknown("store_nbr", stores).cast("bigint").alias("unknown_stores"),
-        (F.col("total_rows") - distinct_ids).cast("bigint").alias("repeated_rows"),
-        F.col("unrecorded_promotion").cast("bigint"))
-
-
-def lake_profile(tables: dict[str, DataFrame], dated: tuple[str, ...] = ("train", "oil", "transactions",
-                                                                       "holidays_events")) -> DataFrame:
-    """All table-level profile figures in one long table: section, table, column, metric, value (text)."""
-    def long(df: DataFrame, section: str, table_col: str | None, column_col: str | None,
-             metrics: list[str]) -> DataFrame:
-        t = F.col(table_col) if table_col else F.lit(None).cast("string")
-        c = F.col(column_col) if column_col else F.lit(None).cast("string")
+    return known.agg(
+        *(total(c).alias(c) for c in ("total_rows", "bad_dates", "null_units", "negative_units")),
+        total(F.when(F.col("item").isNull(), F.col("total_rows"))).alias("unknown_items"),
+        total(F.when(F.col("store").isNull(), F.col("total_rows"))).alias("unknown_stores"),
+        total("unrecorded_promotion").alias("unrecorded_promotion")).select(
+        "total_rows", "bad_dates", "null_units", "negative_units", "unknown_items", "unknown_stores",
+        (F.col("total_rows") - distinct_ids).cast("bigint").alias("repeated_rows"), "unrecorded_promotion")
+
+
+def column_figures(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per table, year of ``date`` and column, from one aggregation per table.
+
+    ``rows`` and ``filled`` count all and non-NULL values, ``total`` sums numbers,
+    ``low`` and ``high`` are the least and greatest value as text.
+    """
+    parts = []
+    for name, df in tables.items():
+        year = F.year("date") if "date" in df.columns else F.lit(None).cast("int")
+        columns = []
+        for position, field in enumerate(df.schema.fields, start=1):
+            c = F.col(f"`{field.name}`")
+            number = isinstance(field.dataType, T.NumericType)
+            columns.append(F.struct(
+                F.lit(position).cast("bigint").alias("position"), F.lit(field.name).alias("column_name"),
+                F.lit(field.dataType.simpleString()).alias("data_type"), F.count(c).alias("filled"),
+                (F.sum(c.cast("double")) if number else F.lit(None).cast("double")).alias("total"),
+                F.min(c).cast("string").alias("low"), F.max(c).cast("string").alias("high")))
+        grouped = df.groupBy(year.alias("year")).agg(F.count(F.lit(1)).alias("rows"), F.array(*columns).alias("c"))
+        parts.append(grouped.select(F.lit(name).alias("table_name"), "year", "rows", F.inline("c")))
+    return materialize(_stack(parts), "figures")
+
+
+def lake_profile(tables: dict[str, DataFrame], preview_rows: int = 10) -> DataFrame:
+    """All table-level profile figures in one long table: section, table, column, metric, value (text).
+
+    Every table is read once for its figures, and a few rows more for its preview.
+    """
+    figures = column_figures(tables)
+
+    def long(df: DataFrame, section: str, metrics: list[str], column: str = "column_name") -> DataFrame:
         stacked = F.stack(F.lit(len(metrics)), *[x for m in metrics for x in (F.lit(m), F.col(m).cast("string"))])
-        return df.select(F.lit(section).alias("section"), t.alias("table_name"), c.alias("column_name"),
+        named = F.col(column) if column in df.columns else F.lit(None)
+        return df.select(F.lit(section).alias("section"), "table_name", named.cast("string").alias("column_name"),
                          stacked.alias("metric", "value"))
 
-    train, tx, oil = tables["train"], tables["transactions"], tables["oil"]
-    parts = [
-        long(row_counts(tables), "row_counts", "table_name", None, ["row_count", "total_rows", "table_count"]),
-        long(null_profile(tables), "nulls", "table_name", "column_name", ["null_count", "null_pct"]),
-        long(schema_profile(tables), "schema", "table_name", "column_name", ["position", "data_type"]),
-        long(column_averages(train, tx, oil), "averages", None, None,
-             ["avg_unit_sales", "avg_transactions", "avg_oil_price"]),
-        long(date_ranges({t: tables[t] for t in dated}), "date_ranges", "table_name", None, ["min_date", "max_date"]),
-        long(yearly_distribution(train).withColumn("y", F.col("year").cast("string")), "yearly", None, "y",
-             ["row_count", "pct"]),
-    ]
-    return _stack(parts)
+    everything = Window.partitionBy()  # a handful of rows: one per table or year
+    per_table = figures.where("position = 1").groupBy("table_name").agg(F.sum("rows").alias("row_count")).select(
+        "table_name", "row_count", F.sum("row_count").over(everything).alias("total_rows"),
+        F.count(F.lit(1)).over(everything).alias("table_count"))
+    per_column = figures.groupBy("table_name", "column_name", "position", "data_type").agg(
+        F.sum("rows").alias("rows"), F.sum("filled").alias("filled"), F.sum("total").alias("total"),
+        F.min("low").alias("min_date"), F.max("high").alias("max_date"))
+    nulls = F.col("rows") - F.col("filled")
+    pct = F.coalesce(round_half_away(F.try_divide(nulls * F.lit(100.0), F.col("rows")), 2), F.lit(0.0))
+    averaged = F.col("column_name").isin("unit_sales", "transactions", "dcoilwtico")
+    yearly = figures.where("position = 1 and table_name = 'train'").select(
+        "table_name", "year", F.col("rows").alias("row_count"),
+        percent_decimal(F.col("rows"), F.sum("rows").over(everything)).alias("pct"))
+    previews = table_preview(tables, preview_rows).select("table_name", F.to_json("row_values").alias("row"))
+    return _stack([
+        long(per_table, "row_counts", ["row_count", "total_rows", "table_count"]),
+        long(per_column.withColumns({"null_count": nulls, "null_pct": pct}), "nulls", ["null_count", "null_pct"]),
+        long(per_column, "schema", ["position", "data_type"]),
+        long(per_column.where(averaged).withColumn("average", F.try_divide("total", "filled")), "averages", ["average"]),
+        long(per_column.where("data_type = 'date'"), "date_ranges", ["min_date", "max_date"]),
+        long(yearly, "yearly", ["row_count", "pct"], "year"),
+        long(previews, "previews", ["row"]),
+    ])

@@ -51,8 +51,9 @@ def lake_build_sample_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def lake_table_read_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One table of an existing lake; only that table is loaded into it first."""
     lake_dir = scratch_dir(spark, "lake")
-    lake.lake_build(spark, source_dir, lake_dir)
+    lake.write_lake(spark, lake_dir, lake.lake_frames(spark, source_dir, ("oil",)))
     return lake.lake_table(spark, lake_dir, "oil")
 
 
@@ -154,10 +155,10 @@ def path_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def lake_path_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Path audit of the files a fresh lake build wrote: every stored path must be relative."""
+    """Path audit of what a fresh lake's commit log stores: a path there must be relative, or a copied lake breaks."""
     lake_dir = scratch_dir(spark, "lake")
     lake.lake_build(spark, source_dir, lake_dir)
-    return audit.path_audit(audit.lake_file_listing(spark, lake_dir))
+    return audit.path_audit(audit.stored_paths(spark, lake_dir))
 
 
 # ------------------------------------------------------------- gold
@@ -207,7 +208,7 @@ def feedback_recent_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def feedback_resequence_job(spark: SparkSession, source_dir: str) -> DataFrame:
     root = scratch_dir(spark, "feedback")
     feedback.import_log(spark, root, read_raw(spark, source_dir, "feedback_log"))
-    return feedback.replace_log(spark, root, feedback.feedback_resequence(feedback.read_log(spark, root)))
+    return feedback.replace_log(spark, root, feedback.feedback_resequence)
 
 
 # ------------------------------------------------------------- streams

@@ -3,14 +3,16 @@
 Each job takes a SparkSession and the folder holding the raw input tables,
 shapes the inputs as the lake does (dates parsed, flags typed) and returns the
 result DataFrame without collecting it.  The same operators run over a built
-lake in the publishing job (see ``martlake.plans.gold``).
+lake in the publishing job (see ``martlake.sources.gold``).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martlake.operators import insights, marts
+from martlake.session import materialize
 from martlake.sources.lake import lake_frames
 
 # The year whose perishable growth the report shows, and its store count.
@@ -122,18 +124,18 @@ def oil_correlation_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def filter_options_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The filter choices, all from one pass over the sales: units per store, item and year."""
     t = _lake(spark, source_dir, "train", "items", "stores")
-    train, items, stores = t["train"], t["items"], t["stores"]
+    sales, items, stores = materialize(marts.store_item_year_grain(t["train"]), "grain"), t["items"], t["stores"]
     return insights.filter_options(
-        marts.pareto_analysis(train, items),
-        marts.perishable_growth(train, items, stores, GROWTH_YEAR, GROWTH_STORES),
-        marts.top_products_city(train, items, stores),
-        marts.geo_cube(train, stores),
-        marts.sales_monthly_pivot(train))
+        sales.select("item_nbr").distinct().join(items, "item_nbr"),
+        marts.perishable_growth(sales, items, stores, GROWTH_YEAR, GROWTH_STORES),
+        marts.top_products_city(sales, items, stores),
+        marts.geo_cube(sales, stores),
+        sales.select("year").distinct())
 
 
 def report_view_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The top-families mart as a report: labeled columns, totals with thousands separators."""
-    name = "q3_top_products_city"
-    return insights.report_view(top_products_city_job(spark, source_dir), insights.REPORT_LABELS[name],
-                                formats=insights.REPORT_FORMATS[name])
+    """The oil-price mart from 2015 on as a report: months, units in thousands groups, prices as currency."""
+    return insights.report_view(oil_sales_job(spark, source_dir), F.year("month") >= 2015,
+                                {"month": "month", "total_sales": "thousands", "avg_oil_price": "currency"})

@@ -94,15 +94,17 @@ def gold_build(spark: SparkSession, lake_dir: str, gold_dir: str, sample_rows: i
                growth_year: int = 2016) -> DataFrame:
     """Build the marts and samples from the lake, publish them with their inventory.
 
-    The inventory is counted from the published tables as read back, so it
-    describes what gold holds.  Returns the inventory.
+    The inventory is counted from the written tables before the switch, so it
+    describes what gold holds, and both become visible in one commit.  Returns the inventory.
     """
     tables = lake_tables(spark, lake_dir)
     published = {**build_marts(tables, growth_year), **build_samples(tables, sample_rows, seed)}
-    versions = gold_publish(spark, gold_dir, published)
-    stored = {name: store.read_table(spark, gold_dir, name, versions=versions) for name in published}
-    inventory = gold_publish(spark, gold_dir, {INVENTORY: gold_inventory(stored)})
-    return store.read_table(spark, gold_dir, INVENTORY, versions=inventory)
+    commit_id = store.new_commit_id()
+    written = store.write_segments(gold_dir, commit_id, published)
+    stored = {name: spark.read.schema(published[name].schema).parquet(*segments) for name, (segments, _) in written.items()}
+    written |= store.write_segments(gold_dir, commit_id, {INVENTORY: gold_inventory(stored)})
+    store.commit(spark, gold_dir, written, commit_id)
+    return spark.read.parquet(*written[INVENTORY][0])
 
 
 def gold_catalog(spark: SparkSession, gold_dir: str, preview_rows: int = 5) -> DataFrame:

@@ -10,6 +10,7 @@ in one commit, after every input has been found.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,31 +67,25 @@ def with_partition_columns(df: DataFrame, date_col: str = "date") -> DataFrame:
     return df.withColumns({"year": F.year(date_col).cast("bigint"), "month": F.month(date_col).cast("bigint")})
 
 
-def _spread_for_write(df: DataFrame, partitions: int | None, rebalance: bool = True) -> DataFrame:
+def _spread_for_write(df: DataFrame, rebalance: bool = True) -> DataFrame:
     """Lay out rows for a write partitioned by (year, month).
 
     With ``rebalance`` (the default) rows of a month meet in the same tasks,
     so each month gets a few large files whatever the input order.  Adaptive
     execution sizes those tasks from the actual shuffle output: a month holding
     a large share of the rows is split across several tasks, small months are
-    packed together, and no sampling pass is needed.  With ``partitions`` a
-    fixed hash repartition is used instead.
+    packed together, and no sampling pass is needed.
 
     Without ``rebalance`` nothing is shuffled: each scan task sorts its rows by
     month and writes them.  That is the cheaper plan when the input already
     arrives in date order (each task then holds one or two months); on
     shuffled input it would write one small file per task and month.
     """
-    if not rebalance:
-        return df.sortWithinPartitions("year", "month")
-    if partitions:
-        return df.repartition(partitions, "year", "month")
-    return df.hint("rebalance", "year", "month")
+    return df.hint("rebalance", "year", "month") if rebalance else df.sortWithinPartitions("year", "month")
 
 
 def write_lake(spark: SparkSession, lake_dir: str, frames: dict[str, DataFrame],
-               write_partitions: int | None = None, max_records_per_file: int = 5_000_000,
-               rebalance: bool = True) -> str:
+               max_records_per_file: int = 5_000_000, rebalance: bool = True) -> str:
     """Write lake tables (dated ones partitioned by year and month) and commit them together.
 
     ``rebalance=False`` writes the fact straight from its scan tasks (see
@@ -99,12 +94,10 @@ def write_lake(spark: SparkSession, lake_dir: str, frames: dict[str, DataFrame],
     prepared, partition_by = {}, {}
     for table, df in frames.items():
         if table in DATED_TABLES:
-            prepared[table] = _spread_for_write(with_partition_columns(df),
-                                                write_partitions if table == "train" else None,
-                                                rebalance or table != "train")
+            prepared[table] = _spread_for_write(with_partition_columns(df), rebalance or table != "train")
             partition_by[table] = PARTITION_COLUMNS
         else:
-            prepared[table] = df.coalesce(1)
+            prepared[table] = df
     commit_id = store.new_commit_id()
     versions = store.write_segments(lake_dir, commit_id, prepared, partition_by, max_records_per_file)
     store.commit(spark, lake_dir, versions, commit_id)
@@ -145,20 +138,32 @@ def between_dates(df: DataFrame, start, end, date_col: str = "date") -> DataFram
     return rows
 
 
-def bernoulli_sample(df: DataFrame, fraction: float = 0.01, seed: int = 42, key: list[str] | None = None) -> DataFrame:
+def seeded_draw(df: DataFrame, seed: int) -> Column | None:
+    """A number from 0 to 1 per row that depends on the seed and on the row's place in its file only.
+
+    Splitting the files otherwise or running on more cores changes nothing, and
+    copies of a row get numbers of their own.  Only Parquet files number their
+    rows; for other frames there is no such draw (None).
+    """
+    # Partition folders count as part of the name: files of one write repeat their names in them.
+    name = F.regexp_extract("_metadata.file_path", "((?:[^/]+=[^/]*/)*[^/]+)$", 1)
+    place = F.xxhash64(F.lit(seed), name, F.col("_metadata.row_index"))
+    try:
+        df.select(place)
+    except AnalysisException:
+        return None
+    return F.shiftrightunsigned(place, 11) / F.lit(float(2**53))
+
+
+def bernoulli_sample(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Keep each row independently with probability ``fraction``.
 
-    Without ``key`` this is Spark's per-partition Bernoulli sampler: the same
-    seed over the same input files keeps the same rows.  With ``key`` a row is
-    kept when a 64-bit hash of the seed and its key falls below the fraction,
-    which repeats regardless of how the input is split (rows with equal keys
-    are then kept or dropped together).
+    Over Parquet files the same seed keeps the same rows, however the files are
+    split.  Frames that don't come from such files use Spark's own sampler, which
+    repeats for equal partitions.
     """
-    if key is None:
-        return df.sample(withReplacement=False, fraction=fraction, seed=seed)
-    # The top 53 bits of the hash, as a fraction uniform in [0, 1).
-    unit = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *[F.col(k) for k in key]), 11) / F.lit(float(2**53))
-    return df.where(unit < F.lit(fraction))
+    draw = seeded_draw(df, seed)
+    return df.sample(withReplacement=False, fraction=fraction, seed=seed) if draw is None else df.where(draw < F.lit(fraction))
 
 
 def dimension_load(spark: SparkSession, source_dir: str, lake_dir: str) -> DataFrame:
@@ -171,20 +176,19 @@ def dimension_load(spark: SparkSession, source_dir: str, lake_dir: str) -> DataF
     return lake_table(spark, lake_dir, "items")
 
 
-def partitioned_load(spark: SparkSession, df: DataFrame, lake_dir: str, table: str = "train",
-                     write_partitions: int | None = None) -> DataFrame:
+def partitioned_load(spark: SparkSession, df: DataFrame, lake_dir: str, table: str = "train") -> DataFrame:
     """Write a lake table partitioned by year and month of ``date``, replacing the previous one.
 
     Returns one row per partition written, ``(year, month, row_count)``, read
     back from the new version; NULL-date rows form the (NULL, NULL) partition.
     """
-    write_lake(spark, lake_dir, {table: df}, write_partitions)
+    write_lake(spark, lake_dir, {table: df})
     stored = lake_table(spark, lake_dir, table, keep_partition_columns=True)
     return stored.groupBy("year", "month").agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def lake_build(spark: SparkSession, source_dir: str, lake_dir: str, sample_fraction: float | None = None,
-               seed: int = 42, max_rows: int | None = None, write_partitions: int | None = None,
+               seed: int = 42, max_rows: int | None = None,
                rebalance: bool = True, source_format: str = "parquet") -> DataFrame:
     """Load the six raw tables into the lake, replacing the previous lake as a whole.
 
@@ -203,7 +207,7 @@ def lake_build(spark: SparkSession, source_dir: str, lake_dir: str, sample_fract
     frames = lake_frames(spark, source_dir, fmt=source_format)
     if sample_fraction is not None:
         frames["train"] = bernoulli_sample(frames["train"], sample_fraction, seed)
-    write_lake(spark, lake_dir, frames, write_partitions, rebalance=rebalance)
+    write_lake(spark, lake_dir, frames, rebalance=rebalance)
     counts = lake_row_counts(spark, lake_dir)
     if sample_fraction is not None:
         limit = SAMPLE_ROW_LIMIT if max_rows is None else max_rows
@@ -234,9 +238,10 @@ def lake_verify(train: DataFrame, max_rows: int | None = None) -> DataFrame:
 
 
 def fixed_sample(df: DataFrame, n: int = 300, seed: int = 42) -> DataFrame:
-    """``min(n, rows)`` rows drawn uniformly without replacement, repeatable from the seed.
+    """``min(n, rows)`` rows drawn uniformly without replacement, repeatable from the seed as in ``bernoulli_sample``.
 
-    Ordering by a seeded random value and keeping ``n`` runs as a top-k: each
-    task keeps its best ``n`` rows and only those reach the final merge.
+    Ordering by the draw and keeping ``n`` runs as a top-k: each task keeps its
+    best ``n`` rows and only those reach the final merge.
     """
-    return df.orderBy(F.rand(seed)).limit(n)
+    draw = seeded_draw(df, seed)
+    return df.orderBy(F.rand(seed) if draw is None else draw).limit(n)

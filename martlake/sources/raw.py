@@ -40,19 +40,26 @@ def csv_ingest(spark: SparkSession, path: str, schema: T.StructType | None = Non
 
     With a schema, every column is read as text and cast by *header name*, so
     a file whose columns come in another order still loads correctly (Spark
-    would otherwise apply a CSV schema by position).  Columns the schema names
-    but the file lacks become NULL.  Without a schema the types are inferred,
-    which needs an extra pass and is meant for unknown files only.
+    would otherwise apply a CSV schema by position).  A column that the schema
+    names but the file lacks raises ``ValueError``.  Without a schema the types
+    are inferred, which needs an extra pass and is meant for unknown files only.
+
+    Quoted text may hold commas, doubled quotes and line breaks.  A line break
+    can only be told from a row's end by reading a file from its start, so each
+    file is read by one task: deliver large tables as a folder of many files.
     """
     reader = (spark.read.option("header", "true").option("mode", "PERMISSIVE")
+              .option("quote", '"').option("escape", '"').option("multiLine", "true")
               .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
     text = reader.option("inferSchema", "false").csv(path)
-    present = set(text.columns)
+    absent = [field.name for field in schema.fields if field.name not in text.columns]
+    if absent:
+        raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
     cols = []
     for field in schema.fields:
-        source = F.col(f"`{field.name}`") if field.name in present else F.lit(None)
+        source = F.col(f"`{field.name}`")
         if isinstance(field.dataType, T.StringType):
             cols.append(source.cast("string").alias(field.name))
         else:

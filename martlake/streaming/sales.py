@@ -22,20 +22,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martlake.functions.dates import parse_mixed_date
-from martlake.operators.marts import as_units, units
+from martlake.operators.marts import as_units, unit_total
 from martlake.schemas import LAKE_SCHEMAS, RAW_SCHEMAS
 from martlake.sources import store
 
-SALES_FILES = "store_item_sales*.parquet"
+# Matches files and folders of part files alike; the brackets make a single file's path a
+# pattern too, which a stream needs to accept it.
+SALES_PATHS = "store_item_sales*.parque[t]"
 
 
-def sales_stream(spark: SparkSession, folder: str, pattern: str = SALES_FILES,
+def sales_stream(spark: SparkSession, folder: str, pattern: str = SALES_PATHS,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw sales rows as a stream over the Parquet files of ``folder`` matching ``pattern``."""
-    reader = spark.readStream.schema(RAW_SCHEMAS["store_item_sales"]).option("pathGlobFilter", pattern)
+    """Raw sales rows as a stream over the Parquet files and folders in ``folder`` that match ``pattern``."""
+    reader = spark.readStream.schema(RAW_SCHEMAS["store_item_sales"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def _parsed(raw: DataFrame) -> DataFrame:
@@ -104,27 +106,11 @@ def _keep_totals(totals: DataFrame, out_dir: str, checkpoint_dir: str, available
     return query
 
 
-def _bounded(rows: DataFrame, max_lateness_days: int | None) -> DataFrame:
-    """Optionally let Spark drop the state of days older than the allowed lateness.
-
-    Without a bound every late row still updates its day, and the state keeps
-    one row per key for ever (the size of the result).  With a bound, state
-    stays limited to recent days and rows later than the bound are ignored.
-    """
-    if max_lateness_days is None:
-        return rows
-    return (rows.withColumn("event_time", F.col("date").cast("timestamp"))
-            .withWatermark("event_time", f"{int(max_lateness_days)} days"))
-
-
 def stream_store_day_totals(stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True,
-                            start: bool = True, max_lateness_days: int | None = None):
+                            start: bool = True):
     """Running units and row counts per store and parsed day (NULL dates left out)."""
-    keys = ["store_nbr", "date"] + (["event_time"] if max_lateness_days is not None else [])
-    totals = (_bounded(_parsed(stream).where(F.col("date").isNotNull()), max_lateness_days)
-              .groupBy(*keys)
-              .agg(as_units(F.sum(units())).alias("total_units"), F.count(F.lit(1)).alias("row_count"))
-              .select("store_nbr", "date", "total_units", "row_count"))
+    totals = (_parsed(stream).where(F.col("date").isNotNull()).groupBy("store_nbr", "date")
+              .agg(as_units(unit_total()).alias("total_units"), F.count(F.lit(1)).alias("row_count")))
     return _keep_totals(totals, out_dir, checkpoint_dir, available_now, start)
 
 
@@ -133,7 +119,7 @@ def stream_monthly_units(stream: DataFrame, out_dir: str, checkpoint_dir: str, a
     """Running units and row counts per month (first day of the month of the parsed date)."""
     totals = (_parsed(stream).where(F.col("date").isNotNull())
               .groupBy(F.trunc("date", "month").alias("month"))
-              .agg(as_units(F.sum(units())).alias("total_sales"), F.count(F.lit(1)).alias("row_count")))
+              .agg(as_units(unit_total()).alias("total_sales"), F.count(F.lit(1)).alias("row_count")))
     return _keep_totals(totals, out_dir, checkpoint_dir, available_now, start)
 
 

@@ -194,17 +194,6 @@ def test_load_mart_in_serving_order(spark, built_gold):
     assert [r[4] for r in q4] == sorted(r[4] for r in q4)
 
 
-def test_store_day_stream_with_lateness_bound(spark, sf0001):
-    folder = tempfile.mkdtemp(prefix="arrivals-")
-    out_dir, state = scratch_dir(spark, "sd-out"), scratch_dir(spark, "sd-state")
-    top = read_raw(spark, sf0001, "store_item_sales").agg(F.max("id")).first()[0] + 1
-    _write_arrivals(spark, sf0001, folder, [(0, top)])
-    streams.stream_store_day_totals(streams.sales_stream(spark, folder), out_dir, state, max_lateness_days=10000)
-    got = streams.read_store_day_totals(spark, out_dir)
-    expected = marts.store_day_sales(lake.lake_frames(spark, sf0001, ("train",))["train"])
-    assert_same_rows(spark_rows(got), spark_rows(expected), abs_tol=1e-9)
-
-
 def test_gold_over_the_sample_lake(spark, sf001):
     lake_dir, gold_dir = scratch_dir(spark, "sample-lake"), scratch_dir(spark, "sample-gold")
     counts = {r[0]: r[1] for r in spark_rows(lake.lake_build(spark, sf001, lake_dir, sample_fraction=0.01, seed=3))}

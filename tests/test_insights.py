@@ -98,10 +98,10 @@ def test_geo_drilldown_levels(spark):
 
 def test_report_view_formats_and_ignores_absent_columns(spark):
     q8 = _q8(spark, [(1234567.0, 95.5), (None, None)])
-    labels = {**insights.REPORT_LABELS["q8_oil_sales"], "not_there": "Ignored"}
-    out = insights.report_view(q8, labels, formats={"month": "month", "total_sales": "thousands",
-                                                     "avg_oil_price": "currency", "not_there": "month"})
-    assert out.columns == ["Month", "Total Sales", "Avg Oil Price ($)"]
+    out = insights.report_view(q8, labels={"avg_oil_price": "Oil price", "not_there": "Ignored"},
+                               formats={"month": "month", "total_sales": "thousands",
+                                        "avg_oil_price": "currency", "not_there": "month"})
+    assert out.columns == ["Month", "Total sales", "Oil price"]
     assert spark_rows(out)[0] == ("2014-01", "1,234,567", "$95.50")
     assert spark_rows(out)[1][1:] == (None, None)
 

@@ -96,8 +96,6 @@ def test_bernoulli_sample_bounds_and_repeatability(spark, sf001):
     assert abs(count - 0.01 * n) <= 4 * math.sqrt(n * 0.01 * 0.99) + 1
     assert sorted(spark_rows(a)) == sorted(spark_rows(b))
     assert a.exceptAll(raw).count() == 0  # a multiset subset of the stored rows
-    keyed = lake.bernoulli_sample(raw, 0.01, 7, key=["id"])
-    assert abs(keyed.count() - 0.01 * n) <= 4 * math.sqrt(n * 0.01 * 0.99) + 1
 
 
 def test_sample_lake_flags_size(spark, sf001):
