@@ -207,6 +207,13 @@ def report_view(df: DataFrame, where: Column | None = None, formats: dict[str, s
     return df.withColumnsRenamed({c: (labels or {}).get(c, heading(c)) for c in df.columns})
 
 
+def sample_table_choices(inventory: DataFrame) -> DataFrame:
+    """The published sample tables in name order, with their shape: what a page of raw data offers."""
+    samples = inventory.where(F.col("table_name").startswith("sample_"))
+    return samples.select(F.row_number().over(Window.orderBy("table_name")).cast("bigint").alias("position"),  # a few rows
+                          "table_name", "row_count", "col_count")
+
+
 def filter_values(df: DataFrame, column: str, where: Column | None = None) -> DataFrame:
     """Sorted distinct non-NULL values of one column (one filter's choices)."""
     if where is not None:

@@ -320,6 +320,43 @@ def oil_sales(sales: DataFrame, oil: DataFrame) -> DataFrame:
     return monthly.join(price, "month").select("month", "total_sales", "avg_oil_price").orderBy("month")
 
 
+# ---------------------------------------------------------------- city days and promotions
+
+def city_day_sales(sales: DataFrame, transactions: DataFrame, stores: DataFrame) -> DataFrame:
+    """Units and transactions per city and day, from which basket sizes and holiday sales follow.
+
+    ``total_units`` are all units sold.  ``basket_units`` and ``transactions``
+    cover only store-days with transactions; a repeated transactions row counts
+    again in both, as in the basket mart.
+    """
+    days = (sales.where(F.col("date").isNotNull()).groupBy("store_nbr", "date").agg(unit_total().alias("u"))
+            .join(stores.select("store_nbr", "city"), "store_nbr"))
+    tickets = (transactions.where(F.col("date").isNotNull()).groupBy("store_nbr", "date")
+               .agg(F.count(F.lit(1)).alias("times"), F.sum("transactions").alias("tickets")))
+    return (days.join(tickets, ["store_nbr", "date"], "left").groupBy("city", "date").agg(
+        as_units(F.sum("u")).alias("total_units"), as_units(F.sum(F.col("u") * F.col("times"))).alias("basket_units"),
+        F.sum("tickets").cast("bigint").alias("transactions")))
+
+
+def promotion_lift(sales: DataFrame, items: DataFrame) -> DataFrame:
+    """Per item sold both ways, how much more a sales row holds on promotion than without, in percent.
+
+    Rows without a recorded promotion flag or without units are left out; NULL
+    when regular rows sell 0 on average.
+    """
+    flag = F.lower("onpromotion")
+    kinds = sales.where(F.col("unit_sales").isNotNull()).select(
+        "item_nbr", F.when(flag == "true", F.col("unit_sales")).alias("promo"), F.when(flag == "false", F.col("unit_sales")).alias("regular"))
+    per_item = kinds.groupBy("item_nbr").agg(
+        F.count("promo").alias("promo_rows"), F.count("regular").alias("regular_rows"),
+        as_units(unit_total("promo")).alias("_promo"), as_units(unit_total("regular")).alias("_regular"))
+    means = (per_item.where("promo_rows > 0 and regular_rows > 0").join(items.select("item_nbr", "family"), "item_nbr")
+             .select("item_nbr", "family", "promo_rows", "regular_rows", (F.col("_promo") / F.col("promo_rows")).alias("promo_mean_units"),
+                     (F.col("_regular") / F.col("regular_rows")).alias("regular_mean_units")))
+    more = F.col("promo_mean_units") - F.col("regular_mean_units")
+    return means.withColumn("lift_pct", F.try_divide(F.lit(100.0) * more, F.col("regular_mean_units")))
+
+
 # ---------------------------------------------------------------- assortment
 
 def approx_items_per_store_month(train: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.operators import audit, feedback, insights, profiling
+from martlake.operators import audit, feedback, insights, marts, profiling
 from martlake.schemas import DATED_TABLES, LAKE_TABLES
 from martlake.session import scratch_dir
-from martlake.sources import gold, lake
+from martlake.sources import cleaning, gold, lake, store
 from martlake.sources.raw import read_raw
 from martlake.streaming import sales as streams
 
@@ -66,6 +66,12 @@ def lake_verify_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return lake.lake_verify(lake.lake_frames(spark, source_dir, ("train",))["train"])
 
 
+def sales_clean_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each usable sale once; unusable ones go to a quarantine table with their reasons."""
+    raw, items, stores = (read_raw(spark, source_dir, t) for t in ("store_item_sales", "item_catalog", "store_list"))
+    return cleaning.clean_load(spark, scratch_dir(spark, "clean"), raw, items, stores)
+
+
 # ------------------------------------------------------------- profiling
 
 def _tables(spark: SparkSession, source_dir: str, names=LAKE_TABLES) -> dict[str, DataFrame]:
@@ -178,6 +184,26 @@ def gold_build_sample_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return _built_gold(spark, source_dir, SAMPLE_FRACTION)[1]
 
 
+def gold_build_incremental_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold over the first sales, then brought up to date with the later deliveries."""
+    lake_dir, gold_dir = scratch_dir(spark, "lake"), scratch_dir(spark, "gold")
+    lake.lake_build(spark, source_dir, lake_dir)
+    gold.gold_build(spark, lake_dir, gold_dir, seed=SEED)
+    lake.append_sales(spark, lake_dir, read_raw(spark, source_dir, "sales_deliveries"))
+    return gold.gold_refresh(spark, lake_dir, gold_dir)
+
+
+def store_day_sales_by_city_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """City-day units and transactions, published as a table and read back."""
+    t, root = _tables(spark, source_dir, ("train", "transactions", "stores")), scratch_dir(spark, "gold")
+    store.publish(spark, root, {"city_day_sales": marts.city_day_sales(t["train"], t["transactions"], t["stores"])})
+    return store.read_table(spark, root, "city_day_sales")
+
+
+def sample_table_choices_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.sample_table_choices(gold_build_job(spark, source_dir))
+
+
 def inventory_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.inventory_summary(gold_build_job(spark, source_dir))
 

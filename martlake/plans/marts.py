@@ -123,6 +123,11 @@ def oil_correlation_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.oil_correlation(oil_sales_job(spark, source_dir))
 
 
+def promotion_lift_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _lake(spark, source_dir, "train", "items")
+    return marts.promotion_lift(t["train"], t["items"])
+
+
 def filter_options_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The filter choices, all from one pass over the sales: units per store, item and year."""
     t = _lake(spark, source_dir, "train", "items", "stores")

@@ -15,6 +15,8 @@ L, D, S, DT, B = T.LongType(), T.DoubleType(), T.StringType(), T.DateType(), T.B
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "store_item_sales": _struct(("id", L), ("date", S), ("store_nbr", L), ("item_nbr", L),
                                 ("unit_sales", D), ("onpromotion", S)),
+    "sales_deliveries": _struct(("batch_nbr", L), ("arrived_at", S), ("id", L), ("date", S), ("store_nbr", L),
+                                ("item_nbr", L), ("unit_sales", D), ("onpromotion", S)),
     "item_catalog": _struct(("item_nbr", L), ("family", S), ("class", L), ("perishable", L)),
     "store_list": _struct(("store_nbr", L), ("city", S), ("state", S), ("type", S), ("cluster", L)),
     "oil_prices": _struct(("dcoilwtico", D), ("date", S)),

@@ -7,16 +7,15 @@ not publish (the feedback log) untouched.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.operators import marts
-from martlake.session import materialize
 from martlake.sources import store
-from martlake.sources.lake import fixed_sample, lake_tables
+from martlake.sources.lake import fixed_sample, lake_table, lake_tables
 
 SAMPLED_TABLES = ("train", "items", "stores", "transactions", "oil", "holidays_events")
 INVENTORY = "gold_inventory"
@@ -36,24 +35,19 @@ SERVING_ORDER = {
 INVENTORY_PREFIXES = ("q", "sample_")
 
 
-def build_marts(tables: dict[str, DataFrame], growth_year: int = 2016, growth_stores: int = 20,
-                share_grains: bool = True) -> dict[str, DataFrame]:
-    """The eight marts from lake tables.
+def sales_grains(train: DataFrame) -> dict[str, DataFrame]:
+    """Units per store, item and year (for the item marts) and per store and day (for the day marts).
 
-    With ``share_grains`` the fact is scanned twice, not eight times: once
-    into per-store-item-year units (for the item marts) and once into
-    per-store-day units (for the day marts).  Both grains are written once
-    to the shared checkpoint folder, which cuts their lineage and keeps them
-    when an executor is lost.
+    Both only hold sums, so the grains of several sets of sales rows add up to
+    the grains of all of them.
     """
-    train, items, stores = tables["train"], tables["items"], tables["stores"]
-    if share_grains:
-        grains = [marts.store_item_year_grain(train), marts.store_day_grain(train).drop("row_count")]
-        # Two independent scans of the fact: run them as concurrent jobs.
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            item_grain, day_grain = pool.map(lambda g: materialize(g, "grain"), grains)
-    else:
-        item_grain = day_grain = train
+    return {"item_grain": marts.store_item_year_grain(train), "day_grain": marts.store_day_grain(train).drop("row_count")}
+
+
+def build_marts(grains: dict[str, DataFrame], tables: dict[str, DataFrame], growth_year: int = 2016,
+                growth_stores: int = 20) -> dict[str, DataFrame]:
+    """The eight marts from written sales grains and the lake's small tables."""
+    item_grain, day_grain, items, stores = grains["item_grain"], grains["day_grain"], tables["items"], tables["stores"]
     return {
         "q1_pareto_analysis": marts.pareto_analysis(item_grain, items),
         "q2_perishable_growth": marts.perishable_growth(item_grain, items, stores, growth_year, growth_stores),
@@ -90,21 +84,103 @@ def gold_publish(spark: SparkSession, gold_dir: str, tables: dict[str, DataFrame
     return store.publish(spark, gold_dir, tables)
 
 
+# Beside the published tables, gold keeps the grains that its marts were made from and the
+# lake segments that these cover, as a store of its own that no report lists.
+GRAINS = "_grains"
+COVERED = "covered_segments"
+
+# The units that each mart reports, to compare builds by.
+MART_UNITS = {
+    "q1_pareto_analysis": ["total_sales"], "q2_perishable_growth": ["current_sales"], "q3_top_products_city": ["total_sold"],
+    "q4_basket_size_analysis": ["total_items_sold"], "q5_holiday_impact": ["local_holiday_avg"], "q6_geo_cube": ["total_sales"],
+    "q7_sales_monthly_pivot": [str(m) for m in marts.MONTHS], "q8_oil_sales": ["total_sales"],
+}
+
+
+def publish_with_inventory(spark: SparkSession, gold_dir: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """Publish tables and an inventory that counts them, in one commit; returns the inventory.
+
+    Inventory rows of other tables stay as they were.
+    """
+    commit_id = store.new_commit_id()
+    written = store.write_segments(gold_dir, commit_id, tables)
+    stored = {name: spark.read.schema(tables[name].schema).parquet(*segments) for name, (segments, _) in written.items()}
+    inventory = gold_inventory(stored)
+    try:
+        before = store.read_table(spark, gold_dir, INVENTORY)
+        inventory = inventory.unionByName(before.where(~F.col("table_name").isin(*tables)))
+    except store.TableNotFoundError:
+        pass
+    written |= store.write_segments(gold_dir, commit_id, {INVENTORY: inventory})
+    store.commit(spark, gold_dir, written, commit_id)
+    return spark.read.parquet(*written[INVENTORY][0])
+
+
 def gold_build(spark: SparkSession, lake_dir: str, gold_dir: str, sample_rows: int = 300, seed: int = 42,
                growth_year: int = 2016) -> DataFrame:
     """Build the marts and samples from the lake, publish them with their inventory.
 
     The inventory is counted from the written tables before the switch, so it
-    describes what gold holds, and both become visible in one commit.  Returns the inventory.
+    describes what gold holds, and both become visible in one commit.  The sales
+    are read twice for the marts, once for each grain.  Returns the inventory.
     """
-    tables = lake_tables(spark, lake_dir)
-    published = {**build_marts(tables, growth_year), **build_samples(tables, sample_rows, seed)}
-    commit_id = store.new_commit_id()
-    written = store.write_segments(gold_dir, commit_id, published)
-    stored = {name: spark.read.schema(published[name].schema).parquet(*segments) for name, (segments, _) in written.items()}
-    written |= store.write_segments(gold_dir, commit_id, {INVENTORY: gold_inventory(stored)})
-    store.commit(spark, gold_dir, written, commit_id)
-    return spark.read.parquet(*written[INVENTORY][0])
+    versions = store.current_versions(spark, lake_dir)
+    tables = lake_tables(spark, lake_dir, versions=versions)
+    state, commit_id = f"{gold_dir.rstrip('/')}/{GRAINS}", store.new_commit_id()
+    covered = spark.createDataFrame([(s,) for s in versions["train"].segments], "segment string")
+    written = store.write_segments(state, commit_id, {**sales_grains(tables["train"]), COVERED: covered})
+    grains = {name: spark.read.parquet(*written[name][0]) for name in ("item_grain", "day_grain")}
+    inventory = publish_with_inventory(
+        spark, gold_dir, {**build_marts(grains, tables, growth_year), **build_samples(tables, sample_rows, seed)})
+    store.commit(spark, state, written, commit_id)
+    return inventory
+
+
+def gold_refresh(spark: SparkSession, lake_dir: str, gold_dir: str, growth_year: int = 2016) -> DataFrame:
+    """Bring the marts up to date with sales appended to the lake since gold was built or refreshed.
+
+    Only the new segments of the sales fact are read.  Their grains are added
+    to the stored ones, and the marts whose input months they touch are made
+    anew from these: the growth mart depends on months up to its year, the others
+    on every month.  What the grains cover is recorded last, so a refresh that
+    stops midway is simply run again.  Without new sales nothing is published; after
+    a rebuild of the lake, build gold anew (``ValueError``).
+
+    One row per mart: ``table_name``, ``republished``, ``row_count`` and ``units_total``.
+    """
+    state = f"{gold_dir.rstrip('/')}/{GRAINS}"
+    seen = store.last_commit(spark, state)
+    known = store.current_versions(spark, state, seen)
+    covered = {r[0] for r in store.read_table(spark, state, COVERED, versions=known).collect()}  # one row per load of the lake
+    versions = store.current_versions(spark, lake_dir)
+    if not covered <= set(versions["train"].segments):
+        raise ValueError("the lake was rebuilt since gold was: build gold anew")
+    fresh = [s for s in versions["train"].segments if s not in covered]
+    changed: list[str] = []
+    if fresh:
+        tables = lake_tables(spark, lake_dir, versions=versions)
+        delivered = lake_table(spark, lake_dir, "train", versions={
+            "train": replace(versions["train"], segments=tuple(fresh))})
+        commit_id = store.new_commit_id()
+        added = store.write_segments(state, commit_id, sales_grains(delivered))
+        written = {name: ([*known[name].segments, *segments], parts) for name, (segments, parts) in added.items()}
+        grains = {name: spark.read.parquet(*segments) for name, (segments, _) in written.items()}
+        first = spark.read.parquet(*added["day_grain"][0]).agg(F.min(F.year("date"))).first()[0]
+        rebuilt = build_marts(grains, tables, growth_year)
+        if first is None or first > growth_year:
+            del rebuilt["q2_perishable_growth"]
+        changed = list(rebuilt)
+        publish_with_inventory(spark, gold_dir, rebuilt)
+        now = spark.createDataFrame([(s,) for s in versions["train"].segments], "segment string")
+        written |= store.write_segments(state, commit_id, {COVERED: now})
+        store.commit(spark, state, written, commit_id, after=seen)
+    gold = read_gold(spark, gold_dir, list(MART_UNITS))
+    parts = []
+    for name, columns in MART_UNITS.items():
+        units = sum((F.coalesce(F.col(f"`{c}`"), F.lit(0.0)) for c in columns), F.lit(0.0))
+        parts.append(gold[name].agg(F.count(F.lit(1)).alias("row_count"), F.coalesce(F.sum(units), F.lit(0.0)).alias("units_total"))
+                     .select(F.lit(name).alias("table_name"), F.lit(name in changed).alias("republished"), "row_count", "units_total"))
+    return reduce(lambda a, b: a.unionByName(b), parts)
 
 
 def gold_catalog(spark: SparkSession, gold_dir: str, preview_rows: int = 5) -> DataFrame:

@@ -117,8 +117,23 @@ def lake_table(spark: SparkSession, lake_dir: str, table: str, keep_partition_co
                             keep_partition_columns=keep_partition_columns, versions=versions)
 
 
-def lake_tables(spark: SparkSession, lake_dir: str, keep_partition_columns: bool = False) -> dict[str, DataFrame]:
-    versions = store.current_versions(spark, lake_dir)
+def append_sales(spark: SparkSession, lake_dir: str, raw: DataFrame) -> None:
+    """Add raw sales rows to the lake's sales fact; the rows already there are not rewritten."""
+    rows = _spread_for_write(with_partition_columns(shape_lake_table("train", raw)))
+    path = store.write_segment(rows, lake_dir, "train", store.new_commit_id(), PARTITION_COLUMNS)
+    while True:
+        seen = store.last_commit(spark, lake_dir)
+        before = store.current_versions(spark, lake_dir, seen)["train"].segments
+        try:
+            store.commit(spark, lake_dir, {"train": ([*before, path], PARTITION_COLUMNS)}, store.new_commit_id(), after=seen)
+            return
+        except store.CommitConflictError:
+            continue
+
+
+def lake_tables(spark: SparkSession, lake_dir: str, keep_partition_columns: bool = False,
+                versions=None) -> dict[str, DataFrame]:
+    versions = versions or store.current_versions(spark, lake_dir)
     return {t: lake_table(spark, lake_dir, t, keep_partition_columns, versions) for t in LAKE_TABLES}
 
 
