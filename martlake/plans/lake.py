@@ -8,12 +8,14 @@ they read back from it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.operators import audit, feedback, insights, marts, profiling
+from martlake.operators import audit, feedback, forecast, insights, marts, profiling
 from martlake.schemas import DATED_TABLES, LAKE_TABLES
-from martlake.session import scratch_dir
+from martlake.session import materialize, scratch_dir
 from martlake.sources import cleaning, gold, lake, store
 from martlake.sources.raw import read_raw
 from martlake.streaming import sales as streams
@@ -200,6 +202,17 @@ def store_day_sales_by_city_job(spark: SparkSession, source_dir: str) -> DataFra
     return store.read_table(spark, root, "city_day_sales")
 
 
+def demand_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the forecast for the days after the last sale; returns the one for the last known days, to prove it by."""
+    t, root = _tables(spark, source_dir, ("train", "items")), scratch_dir(spark, "gold")
+    daily = materialize(forecast.daily_units(t["train"], t["items"]), "daily-units")
+    last = daily.agg(F.max("date")).first()[0]
+    if last is None:  # no sales to learn from
+        last = dt.date.min + dt.timedelta(days=100)
+    store.publish(spark, root, {"demand_forecast": forecast.forecast_units(daily, last + dt.timedelta(days=1))})
+    return forecast.proven_forecast(daily, last)
+
+
 def sample_table_choices_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.sample_table_choices(gold_build_job(spark, source_dir))
 
@@ -258,3 +271,10 @@ def stream_monthly_units_job(spark: SparkSession, source_dir: str) -> DataFrame:
     out_dir, state = scratch_dir(spark, "stream-month"), scratch_dir(spark, "stream-state")
     streams.stream_monthly_units(streams.sales_stream(spark, source_dir), out_dir, state)
     return streams.read_monthly_units(spark, out_dir)
+
+
+def stream_month_revisions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the deliveries and report how each one changed the months' totals."""
+    out_dir, state = scratch_dir(spark, "stream-revisions"), scratch_dir(spark, "stream-state")
+    streams.stream_delivered_units(streams.sales_stream(spark, source_dir, "sales_deliveries"), out_dir, state)
+    return streams.read_month_revisions(spark, out_dir, _tables(spark, source_dir, ("train",))["train"])

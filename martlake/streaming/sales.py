@@ -17,7 +17,7 @@ the same folders to continue where they stopped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,18 +26,16 @@ from martlake.operators.marts import as_units, unit_total
 from martlake.schemas import LAKE_SCHEMAS, RAW_SCHEMAS
 from martlake.sources import store
 
-# Matches files and folders of part files alike; the brackets make a single file's path a
-# pattern too, which a stream needs to accept it.
-SALES_PATHS = "store_item_sales*.parque[t]"
 
 
-def sales_stream(spark: SparkSession, folder: str, pattern: str = SALES_PATHS,
+def sales_stream(spark: SparkSession, folder: str, table: str = "store_item_sales",
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw sales rows as a stream over the Parquet files and folders in ``folder`` that match ``pattern``."""
-    reader = spark.readStream.schema(RAW_SCHEMAS["store_item_sales"])
+    """Raw rows as a stream over the Parquet files, and folders of part files, in ``folder`` whose names start with ``table``."""
+    reader = spark.readStream.schema(RAW_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
+    # The brackets make a single file's path a pattern too, which a stream needs to accept it.
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parque[t]")
 
 
 def _parsed(raw: DataFrame) -> DataFrame:
@@ -141,3 +139,27 @@ def read_monthly_units(spark: SparkSession, out_dir: str) -> DataFrame:
                           "month date, total_sales double, row_count bigint")
             .orderBy("month"))
 
+
+def stream_delivered_units(stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True,
+                           start: bool = True):
+    """Running units and row counts per delivery and month, from a stream of ``sales_deliveries``."""
+    rows = stream.select("batch_nbr", parse_mixed_date("date").alias("date"), "unit_sales").where(F.col("date").isNotNull())
+    totals = (rows.groupBy("batch_nbr", F.trunc("date", "month").alias("month"))
+              .agg(as_units(unit_total()).alias("added_units"), F.count(F.lit(1)).alias("added_rows")))
+    return _keep_totals(totals, out_dir, checkpoint_dir, available_now, start)
+
+
+def read_month_revisions(spark: SparkSession, out_dir: str, first_sales: DataFrame) -> DataFrame:
+    """How each delivery changed each month's units, on top of ``first_sales`` (with parsed dates).
+
+    The order of deliveries is their number, whatever order or pieces they were
+    streamed in, so the earlier total follows from the kept totals alone.
+    """
+    added = latest_totals(spark, out_dir, ["batch_nbr", "month"], ["added_rows", "added_units"],
+                          "batch_nbr bigint, month date, added_units double, added_rows bigint")
+    known = first_sales.groupBy(F.trunc("date", "month").alias("month")).agg(as_units(unit_total()).alias("known"))
+    earlier = Window.partitionBy("month").orderBy("batch_nbr").rowsBetween(Window.unboundedPreceding, -1)  # a row per delivery
+    units = F.coalesce("added_units", F.lit(0.0))
+    before = F.coalesce("known", F.lit(0.0)) + F.coalesce(F.sum(units).over(earlier), F.lit(0.0))
+    return (added.join(known, "month", "left").select("batch_nbr", "month", "added_rows", units.alias("added_units"), before.alias("units_before"))
+            .withColumn("units_after", F.col("units_before") + F.col("added_units")))

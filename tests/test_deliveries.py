@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import numpy as np
 import pytest
 from compare import assert_same_rows, spark_rows
 from pyspark.sql import functions as F
 
-from martlake.operators import marts
+from martlake.operators import forecast, marts
 from martlake.plans import lake as lake_jobs
 from martlake.session import scratch_dir
 from martlake.sources import cleaning, gold, lake, store
@@ -93,3 +96,33 @@ def test_sample_choices_come_from_the_inventory(spark, sf0001):
     rows = lake_jobs.sample_table_choices_job(spark, sf0001).collect()
     assert [r.position for r in rows] == [1, 2, 3, 4, 5, 6]
     assert [r.table_name for r in rows] == sorted(r.table_name for r in rows)
+
+
+def test_month_revisions_follow_the_deliveries(spark, sf001):
+    got = {(r.batch_nbr, r.month): r for r in lake_jobs.stream_month_revisions_job(spark, sf001).collect()}
+    first = lake.lake_frames(spark, sf001, ("train",))["train"]
+    later = lake.date_normalize(read_raw(spark, sf001, "sales_deliveries"))
+    months = {r[0]: r[1] or 0 for r in first.groupBy(F.trunc("date", "month")).agg(F.sum("unit_sales")).collect()}
+    rows = later.where("date is not null").groupBy("batch_nbr", F.trunc("date", "month").alias("month")).agg(
+        F.count("id").alias("n"), F.sum("unit_sales").alias("u")).orderBy("batch_nbr").collect()
+    assert len(got) == len(rows)
+    for r in rows:
+        found, before = got[r.batch_nbr, r.month], months.get(r.month, 0)
+        months[r.month] = before + (r.u or 0)
+        assert found.added_rows == r.n
+        assert (found.units_before, found.units_after) == pytest.approx((before, months[r.month]))
+
+
+def test_forecast_is_no_worse_than_the_mean_and_ignores_test_days(spark, sf001):
+    rows = lake_jobs.demand_forecast_job(spark, sf001).toPandas()
+
+    def error(column):
+        return ((np.log1p(rows[column]) - np.log1p(rows["actual_units"].clip(lower=0))) ** 2).mean() ** 0.5
+
+    assert len(rows) == len(rows.drop_duplicates(["store_nbr", "family", "date"])) and rows["date"].nunique() == 16
+    assert (rows["forecast_units"] >= 0).all() and error("forecast_units") <= 1.02 * error("baseline_units")
+    day = dt.date(2017, 1, 31)
+    daily = spark.createDataFrame([(1, "A", day - dt.timedelta(days=i), float(i % 7)) for i in range(80)], "store_nbr long, family string, date date, units double")
+    changed = daily.withColumn("units", F.when(F.col("date") > F.lit(day - dt.timedelta(days=16)), 1e6).otherwise(F.col("units")))
+    made = [sorted(spark_rows(forecast.proven_forecast(d, day).drop("actual_units"))) for d in (daily, changed)]
+    assert made[0] == made[1] and len(made[0]) == 16
