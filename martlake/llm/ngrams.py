@@ -277,11 +277,14 @@ def score_texts(docs: DataFrame, model: NgramModel, words: DataFrame, id_column:
     often = words.where(F.col("n") > model.tokens / most_frequent).toArrow()
     known, counts = often.column("word").to_numpy().view(np.uint64), often.column("n").to_numpy()
     by_word = np.argsort(known)
-    sent = context.broadcast((model, known[by_word], counts[by_word]))
+    # Broadcast values name their classes, which executors may lack, so only plain values are sent.
+    filter_parts = vars(model.counts)
+    sent = context.broadcast((vars(model) | {"counts": None}, filter_parts, known[by_word], counts[by_word]))
     names = ["id", "n_tokens", "n_known", "logs", "score", "rare"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, known, counts = sent.value
+        fields, filter_parts, known, counts = sent.value
+        model = NgramModel(**fields | {"counts": CountFilter(**filter_parts)})
         for part in text_slices(batches, "_text", 2 << 20):
             tokens, sizes = token_hashes(texts(part, "_text"))
             starts = np.cumsum(sizes) - sizes
