@@ -94,6 +94,12 @@ def store_day_sales(train: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- Q1
 
+def item_totals(sales: DataFrame, items: DataFrame) -> DataFrame:
+    """Milli-units and family per catalog item with sales."""
+    return (sales.groupBy("item_nbr").agg(unit_total().alias("total_sales"))
+            .join(items.select("item_nbr", "family"), "item_nbr"))
+
+
 def pareto_analysis(sales: DataFrame, items: DataFrame, threshold: float = 0.80) -> DataFrame:
     """Split items into the core that makes ``threshold`` of all units and the long tail.
 
@@ -105,8 +111,7 @@ def pareto_analysis(sales: DataFrame, items: DataFrame, threshold: float = 0.80)
     The running sum is computed per value range (no single-task window).  The
     totals, one row per catalog item, are written once, so the sales are read once.
     """
-    totals = materialize(sales.groupBy("item_nbr").agg(unit_total().alias("total_sales"))
-                         .join(items.select("item_nbr", "family"), "item_nbr"), "item-totals")
+    totals = materialize(item_totals(sales, items), "item-totals")
     ranked = running_total_desc(totals, "total_sales")
     running = F.coalesce(F.col("running"), F.col("grand")).cast("double")
     grand = F.col("grand").cast("double")
