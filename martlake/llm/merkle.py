@@ -16,8 +16,9 @@ from __future__ import annotations
 import re
 from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
+from operator import itemgetter
 from zlib import crc32
 
 import pandas as pd
@@ -55,33 +56,33 @@ def fingerprint(text: str) -> str:
     return root.hexdigest() + "".join(out)
 
 
-def branches(print_: str) -> list[list[str]]:
-    """Per section its digest followed by its paragraphs."""
-    return [section.split(",") for section in print_.split("/")[1:]]
+def branches(print_: str) -> list[tuple[str, list[tuple[int, str]]]]:
+    """Per section its digest and its paragraphs, numbered through the text."""
+    sections, at = [], 0
+    for section in print_.split("/")[1:]:
+        digest, *paragraphs = section.split(",")
+        sections.append((digest, list(enumerate(paragraphs, at))))
+        at += len(paragraphs)
+    return sections
+
+
+def without_match(items: list, others: list, key: Callable) -> list:
+    """The items that no other has the same key as; each of the others matches one item."""
+    spare, rest = Counter(map(key, others)), []
+    for item in items:
+        if spare[key(item)]:
+            spare[key(item)] -= 1
+        else:
+            rest.append(item)
+    return rest
 
 
 def unmatched(left: str, right: str) -> tuple[list[tuple[int, str]], list[tuple[int, str]]]:
     """Numbered paragraphs of each side that the other lacks, looked for only below sections that differ."""
-    sides = [branches(left), branches(right)]
-    for part in (lambda section: section[0], None):
-        if part:  # whole sections first
-            keys = [Counter(map(part, side)) for side in sides]
-        else:
-            keys = [Counter(p for _, p in side) for side in sides]
-        common = keys[0] & keys[1]
-        for i, side in enumerate(sides):
-            left_over, rest, at = common.copy(), [], 0
-            for item in side:
-                key = part(item) if part else item[1]
-                matched = left_over[key] > 0
-                left_over[key] -= matched
-                if part:
-                    rest += [] if matched else list(enumerate(item[1:], at))
-                    at += len(item) - 1
-                elif not matched:
-                    rest.append(item)
-            sides[i] = rest
-    return sides[0], sides[1]
+    a, b = branches(left), branches(right)
+    by_digest, by_content = itemgetter(0), itemgetter(1)
+    a, b = ([p for _, paragraphs in without_match(x, y, by_digest) for p in paragraphs] for x, y in ((a, b), (b, a)))
+    return without_match(a, b, by_content), without_match(b, a, by_content)
 
 
 def changed_paragraphs(old: str, new: str) -> list[int]:
@@ -96,7 +97,7 @@ def likeness(left: str, right: str) -> float:
     counts = []
     for side in unmatched(left, right):
         counts.append(Counter(p[i:i + MARK] for _, p in side for i in range(DIGEST, len(p), MARK)))
-    total = sum((len(p) - DIGEST) // MARK for f in (left, right) for s in branches(f) for p in s[1:])
+    total = sum((len(p) - DIGEST) // MARK for f in (left, right) for _, paragraphs in branches(f) for _, p in paragraphs)
     apart = counts[0].total() + counts[1].total() - 2 * (counts[0] & counts[1]).total()
     return 1.0 - apart / total if total else 0.0
 
