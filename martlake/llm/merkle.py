@@ -31,7 +31,7 @@ from martlake.llm.text import text_slices, texts
 
 LINE = re.compile(rb"[^\n]*\n|[^\n]+")
 MARK_WORDS = 4
-DIGEST, MARK = 8, 4  # hexadecimal digits of a branch's digest and of a mark
+DIGEST, MARK = 8, 8  # hexadecimal digits of a branch's digest and of a mark; shorter marks match by chance in long texts
 
 
 def fingerprint(text: str) -> str:
@@ -46,7 +46,7 @@ def fingerprint(text: str) -> str:
 
     for line in LINE.findall(text.encode()):
         digest, words = blake2b(line, digest_size=16).digest(), line.split()
-        marks = array("H", [crc32(b" ".join(words[i:i + MARK_WORDS])) & 0xFFFF for i in range(0, len(words), MARK_WORDS)])
+        marks = array("I", [crc32(b" ".join(words[i:i + MARK_WORDS])) for i in range(0, len(words), MARK_WORDS)])
         section.update(digest)
         lines.append(f",{digest.hex()[:DIGEST]}{marks.tobytes().hex()}")
         if not words:

@@ -37,6 +37,11 @@ def test_likeness_is_the_share_that_is_left():
     assert merkle.likeness(merkle.fingerprint(""), merkle.fingerprint("")) == 1
 
 
+def test_long_unrelated_texts_are_not_alike():
+    one, other = (merkle.fingerprint(" ".join(f"{c}{i}" for i in range(200_000))) for c in "vw")
+    assert merkle.likeness(one, other) < 0.001
+
+
 def test_tables_with_nulls_repeats_and_clashing_columns(spark):
     rows = [(1, None, "x"), (2, "a b", None), (2, "a b", None), (None, "y " * 60_000, "z")]
     frame = spark.createDataFrame(rows, "doc_id long, text string, print string")
