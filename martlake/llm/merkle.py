@@ -30,10 +30,30 @@ from pyspark.sql import types as T
 from martlake.llm.text import text_slices, texts
 
 LINE = re.compile(rb"[^\n]*\n|[^\n]+")
-MARK_WORDS = 4
+MOST_WORDS = 16  # in a group of words with one mark
 DIGEST, MARK = 8, 8  # hexadecimal digits of a branch's digest and of a mark; shorter marks match by chance in long texts
 
 
+def marks_of(words: list[bytes]) -> array:
+    """A mark for each group of about five words.
+
+    A group ends with a word whose hash is the smallest among the two words before
+    and after it.  So where words are put in or left out, only the groups there
+    change, and all later ones line up again.
+    """
+    edge = [1 << 32] * 2
+    hashes = [*edge, *map(crc32, words), *edge]
+    # A word repeated over and over gives no end but its first, and is cut by length; any other repetition has ends.
+    ends = [i for i, (a, b, c, d, e) in enumerate(zip(hashes, hashes[1:], hashes[2:], hashes[3:], hashes[4:]), 1)
+            if b > c <= d and a >= c <= e]
+    marks, start = array("I"), 0
+    for end in (*ends, len(words)):
+        for at in range(start, end, MOST_WORDS):
+            marks.append(crc32(b" ".join(words[at:min(end, at + MOST_WORDS)])))
+        start = end
+    return marks
+
+
 def fingerprint(text: str) -> str:
     root, section, out, lines = blake2b(digest_size=16), blake2b(digest_size=16), [], []
 
@@ -46,9 +66,8 @@ def fingerprint(text: str) -> str:
 
     for line in LINE.findall(text.encode()):
         digest, words = blake2b(line, digest_size=16).digest(), line.split()
-        marks = array("I", [crc32(b" ".join(words[i:i + MARK_WORDS])) for i in range(0, len(words), MARK_WORDS)])
         section.update(digest)
-        lines.append(f",{digest.hex()[:DIGEST]}{marks.tobytes().hex()}")
+        lines.append(f",{digest.hex()[:DIGEST]}{marks_of(words).tobytes().hex()}")
         if not words:
             close()
     if lines:

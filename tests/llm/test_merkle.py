@@ -37,6 +37,13 @@ def test_likeness_is_the_share_that_is_left():
     assert merkle.likeness(merkle.fingerprint(""), merkle.fingerprint("")) == 1
 
 
+@pytest.mark.parametrize("words", [[f"w{i * i}" for i in range(400)], ["y"] * 400, ["a", "b"] * 200, ["a", "a", "b"] * 150])
+def test_one_word_more_or_less_leaves_a_single_line_alike(words):
+    whole = merkle.fingerprint(" ".join(words))
+    assert merkle.likeness(whole, merkle.fingerprint(" ".join([*words[:5], "new", *words[5:]]))) > 0.9
+    assert merkle.likeness(whole, merkle.fingerprint(" ".join([*words[:5], *words[6:]]))) > 0.9
+
+
 def test_long_unrelated_texts_are_not_alike():
     one, other = (merkle.fingerprint(" ".join(f"{c}{i}" for i in range(200_000))) for c in "vw")
     assert merkle.likeness(one, other) < 0.001
