@@ -37,7 +37,10 @@ SENSITIVE = {"password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "pas
              "apikey": 1.0, "credential": 0.9, "credentials": 0.9, "auth": 0.6, "private": 0.5, "key": 0.6, "access": 0.3}
 # Words that say the value only describes a secret or is meant to be seen.
 HARMLESS = {"public", "name", "path", "file", "url", "length", "count", "hint", "label", "type", "field", "id"}
-PLACEHOLDER = re.compile(r"(?i)(example|changeme|placeholder|dummy|your|xxx|\*\*\*|\$\{|<|%s|\{)")
+# Forms that something else is put in for, and words that only texts in place of a secret are made of.
+PLACEHOLDER = re.compile(r"""<[\w .-]*>|\$?\{\{?[\w .'"\[\]()]*\}\}?|%s|\*{3,}""", re.A)
+STAND_IN = re.compile(r"(?i)example|changeme|placeholder|dummy|your|x{3,}")
+AROUND = {"a", "the", "my", "here", "insert", "enter", "put", "replace", "with", "this", "value", "api", "db", "user"}
 
 
 class Span(NamedTuple):
@@ -56,21 +59,44 @@ def name_score(name: str) -> float:
     return 1.0 - math.prod(1.0 - SENSITIVE.get(w, 0.0) for w in words)
 
 
-def literal_score(value: str) -> float:
-    """0 to 1: how hard the literal is to guess, full from 40 bits of character entropy on."""
-    if len(value) < 6 or PLACEHOLDER.search(value):
-        return 0.0
-    bits = sum(n * math.log2(len(value) / n) for n in Counter(value).values())
-    return min(1.0, bits / 40.0)
+def stands_in(literal: str) -> bool:
+    """Whether the literal as a whole only says that a secret belongs there, as in ``your-token-here-1``."""
+    words = re.split(r"[\W\d_]+", literal.lower())
+    return (any(map(STAND_IN.fullmatch, words)) and sum(map(str.isdigit, literal)) <= 4
+            and all(not w or w in AROUND or w in SENSITIVE or w in HARMLESS or STAND_IN.fullmatch(w) for w in words))
+
 
+class Value:
+    """What a name is set to: literals, and the values of earlier names, which are referred to and not copied.
 
-def assignments(text: str) -> Iterator[tuple[str, list[tuple[int, int]]]]:
-    """Target names with the spans of the literals that reach them, constants carried along.
+    ``score`` is 0 to 1 for how hard all of it together is to guess, full from 40 bits
+    of character entropy on.  Placeholders in a literal do not count.
+    """
+    __slots__ = ("literals", "values", "counts", "score")
+
+    def __init__(self, text: str, literals: list[tuple[int, int]], values: list[Value]):
+        self.literals, self.values, self.counts, self.score = literals, values, Counter(), 1.0
+        if any(v.score == 1.0 for v in values):
+            return  # more characters never lower the entropy of the whole
+        for start, end in literals:
+            if not stands_in(text[start:end]):
+                self.counts.update(PLACEHOLDER.sub("", text[start:end]))
+        for value in values:
+            self.counts.update(value.counts)
+        for c, n in self.counts.items():
+            self.counts[c] = min(n, 1 << 50)  # beside so many of one character, any other one gives full bits
+        size = self.counts.total()
+        bits = sum(n * math.log2(size / n) for n in self.counts.values())
+        self.score = min(1.0, bits / 40.0) if size >= 6 else 0.0
+
+
+def assignments(text: str) -> Iterator[tuple[str, Value]]:
+    """Target names with the values that reach them, constants carried along.
 
     Covers ``name = "a" + other``, ``name: str = "a"``, ``"name": "a"``, ``name => "a"``,
     ``name := "a"`` and ``name=bare`` or ``name: bare``.  An assignment ends with its line.
     """
-    constants: dict[str, list[tuple[int, int]]] = {}
+    constants: dict[str, Value] = {}
     start = 0
     for line in text.splitlines(keepends=True):
         tokens = list(TOKEN.finditer(line)) if "=" in line or ":" in line else []
@@ -80,13 +106,13 @@ def assignments(text: str) -> Iterator[tuple[str, list[tuple[int, int]]]]:
             target = tokens[i - 1]
             if i >= 3 and token[0] == "=" and tokens[i - 2][0] == ":" and tokens[i - 3].lastgroup == "name":
                 target = tokens[i - 3]  # the name before a type annotation
-            parts, at = [], i + 1
+            parts, values, at = [], [], i + 1
             while at < len(tokens):
                 term = tokens[at]
                 if term.lastgroup == "text":
                     parts.append((start + term.start() + 1, start + term.end() - 1))
                 elif term[0] in constants:
-                    parts += constants[term[0]]
+                    values.append(constants[term[0]])
                 elif term.lastgroup in ("name", "bare") and at == i + 1:
                     end = at  # an unquoted value runs to the next blank, quote or separator
                     while end + 1 < len(tokens) and tokens[end + 1].start() == tokens[end].end() and (
@@ -100,10 +126,10 @@ def assignments(text: str) -> Iterator[tuple[str, list[tuple[int, int]]]]:
                 if at + 1 >= len(tokens) or tokens[at + 1].lastgroup != "plus":
                     break
                 at += 2
-            if parts:
+            if parts or values:
                 name = target[0].strip("\"'")
-                constants[name] = parts[:64]  # keeps a name that is added to itself again and again small
-                yield name, parts
+                constants[name] = Value(text, parts, values)
+                yield name, constants[name]
         start += len(line)
 
 
@@ -118,12 +144,15 @@ def find_spans(text: str, threshold: float = 0.5) -> list[Span]:
     found += [Span("hex", *m.span(), m.start()) for m in HEX.finditer(text)]
     if operators:
         known = {(s.value, s.end) for s in found}
-        named = {}
-        for name, parts in assignments(text):
-            if (sensitive := name_score(name)) >= threshold:
-                whole = literal_score("".join(text[a:b] for a, b in parts))
-                named |= {part: None for part in parts if part[0] < part[1] and sensitive * whole >= threshold}
-        found += [Span("named", a, b, a) for a, b in named if (a, b) not in known]
+        secret: set[Value] = set()
+        for name, value in assignments(text):
+            if (sensitive := name_score(name)) >= threshold and sensitive * value.score >= threshold:
+                reached = [value]
+                while reached:
+                    if (value := reached.pop()) not in secret:
+                        secret.add(value)
+                        reached += value.values
+        found += [Span("named", a, b, a) for value in secret for a, b in value.literals if a < b and (a, b) not in known]
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind), s.end))
 
 

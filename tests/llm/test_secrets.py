@@ -33,9 +33,23 @@ def test_constants_are_joined_and_carried():
     assert kinds(text) == [("named", "zQ8v"), ("named", "Lk2pW7xR4tN")]
 
 
+@pytest.mark.parametrize("literal", ["Tr7{kq9Zp2Lm", "Tr7<kq9Zp2Lm", "Tr7xxxkq9Zp2Lm", "q9Your7Zp2LmTr", "a<b>Tr7kq9Zp2Lm", "${DB:-Tr7kq9Zp2Lm}"])  # made up
+def test_signs_of_a_placeholder_within_a_secret_do_not_hide_it(literal):
+    assert kinds(f'db_pass = "{literal}"') == [("named", literal)]
+
+
+def test_all_parts_of_a_long_constant_are_found():
+    parts = [f"{i:03}{STRONG[i % 9:i % 9 + 5]}" for i in range(300)]  # made up
+    text = 'k = ""\n' + "".join(f'k = k + "{p}"\n' for p in parts) + "db_pass = k\n"
+    assert kinds(text) == [("named", p) for p in parts]
+    doubled = 'k = "ab"\n' + "k = k + k\n" * 3000 + "db_pass = k\n"
+    assert kinds(doubled) == [("named", "ab")]
+
+
 @pytest.mark.parametrize("text", [
     "He said: that is the key to it all.", 'title = "The whole story of it"', 'password_hint = "a pet 4 names long"',
-    'db_pass = "${FROM_VAULT_1}"', 'db_pass = "your-pass-here-1"', "key: value", "a == b", "", "x = ", "= x", "::",
+    'db_pass = "${FROM_VAULT_1}"', 'db_pass = "your-pass-here-1"', 'db_pass = "<name of it>"', 'auth = f"Bearer {token}"',
+    'db_pass = "xxxxxxxxxx"', "key: value", "a == b", "", "x = ", "= x", "::",
 ])
 def test_clean_text_has_no_findings(text):
     assert kinds(text) == []
