@@ -126,8 +126,8 @@ def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document its log10 probability under a word model of the documents that are not held out."""
     docs = table(spark, tables_dir, "documents")
     held_out = toxicity.id_share(F.col("doc_id"), 7) == 2
-    model, words = ngrams.learn_ngrams(docs.where(~F.coalesce(held_out, F.lit(False))))
-    scores = ngrams.score_texts(docs, model, words)
+    model, counts = ngrams.learn_ngrams(docs.where(~F.coalesce(held_out, F.lit(False))))
+    scores = ngrams.score_texts(docs, model, counts)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                          F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
 

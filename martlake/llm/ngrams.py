@@ -5,11 +5,11 @@ logarithmic scale, and the n-gram is inserted once for each level up to its own.
 Asking for level after level until one is missing gives the count back, never
 too low and seldom too high, in about ten bits per level.
 
-Counting and building are distributed: n-grams are hashed to 64 bits and dealt
-into buckets by their upper bits, each bucket sums its counts and makes its own
-slice of the filter.  Slices have an even share of ``most_bytes`` at most, so the
-filter that is sent to the workers is bounded whatever the corpus: where counts
-do not fit, the rarest go first, and their probability mass is kept for them.
+Counting, building and asking are distributed: n-grams are hashed to 64 bits and
+dealt into buckets by their upper bits.  Each bucket sums its counts and makes its
+own slice of the filter, as large as its n-grams need; words keep exact counts.
+The slices stay a table.  To score texts, the distinct n-grams of each chunk of
+texts go to their buckets and the counts come back, so no task holds the whole filter.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ from martlake.session import materialize
 BASE = 1.5  # ratio of neighbouring count levels
 PROBES, BITS = 7, 10  # hash functions and bits per inserted level
 FLUSH = 2_000_000  # tokens that a task counts before it hands them on
+CHUNK = 1_000_000  # tokens whose n-grams are asked for together
 END = np.uint64(0x9E3779B97F4A7C15)  # stands for the end of a text, and before the next text's first word
 
 
@@ -83,103 +85,96 @@ LEVEL_STARTS = np.ceil(BASE ** np.arange(100) - 1e-9)
 LEVEL_COUNTS = np.concatenate([[0], (LEVEL_STARTS[:-1] + LEVEL_STARTS[1:] - 1) / 2])  # middle of each level
 
 
-def positions(keys: np.ndarray, level: np.ndarray | int, sizes: np.ndarray | int) -> Iterator[np.ndarray]:
-    """Bit positions of a level of each key in slices of the given sizes, one array per hash function."""
-    spread = mix(keys + np.asarray(level, np.uint64) * np.uint64(0xA0761D6478BD642F))
+def positions(keys: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
+    """Bit positions of a level of each key in a slice of the given size, one array per hash function."""
+    spread = mix(keys + np.uint64(level * 0xA0761D6478BD642F & 0xFFFFFFFFFFFFFFFF))
     low, high = spread & np.uint64(0xFFFFFFFF), spread >> np.uint64(32) | np.uint64(1)
     for i in range(PROBES):
-        yield ((low + np.uint64(i) * high & np.uint64(0xFFFFFFFF)) * np.asarray(sizes, np.uint64)) >> np.uint64(32)
+        yield ((low + np.uint64(i) * high & np.uint64(0xFFFFFFFF)) * np.uint64(size)) >> np.uint64(32)
 
 
-def make_slice(keys: np.ndarray, counts: np.ndarray, most_bits: int) -> tuple[np.ndarray, int]:
-    """Filter bits of one bucket, and the least level that was kept."""
+def make_slice(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Filter bits of one bucket, with room for every key."""
     levels = level_of(counts)
-    least = 1
-    while levels.sum() * BITS > most_bits and len(levels):
-        least += 1
-        kept = levels >= least
-        keys, levels = keys[kept], levels[kept]
     size = -(-max(1, int(levels.sum()) * BITS) // 8) * 8
     bits = np.zeros(size, bool)
     for level in range(1, int(levels.max(initial=0)) + 1):
-        reached = levels >= level
-        for at in positions(keys[reached], level, size):
+        for at in positions(keys[levels >= level], level, size):
             bits[at] = True
-    return np.packbits(bits), least
+    return np.packbits(bits)
 
 
-@dataclass
-class CountFilter:
-    """The log-frequency Bloom filter: slices one after the other, found by a key's upper bits."""
-    bucket_bits: int
-    starts: np.ndarray  # first bit of each slice
-    sizes: np.ndarray  # bits of each slice
-    content: np.ndarray
-
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The middle of each key's count level; 0 for keys that are not in the filter."""
-        distinct, back = np.unique(keys, return_inverse=True)
-        levels, left = np.zeros(len(distinct), np.int64), np.arange(len(distinct))
-        bucket = (distinct >> np.uint64(64 - self.bucket_bits)).astype(np.int64)
-        level = 0
-        while len(left):
-            level += 1
-            hit = np.ones(len(left), bool)
-            for at in positions(distinct[left], level, self.sizes[bucket[left]]):
-                hit &= self.bit(self.starts[bucket[left]] + at)
-            left = left[hit]
-            levels[left] = level
-        return LEVEL_COUNTS[levels][back]
-
-    def bit(self, at: np.ndarray) -> np.ndarray:
-        return (self.content[at >> np.uint64(3)] >> (7 - (at & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
+def slice_levels(content: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The count level of each key in its bucket's slice; 0 for keys that are not in it."""
+    levels, left, level = np.zeros(len(keys), np.uint8), np.arange(len(keys)), 0
+    while len(left):
+        level += 1
+        hit = np.ones(len(left), bool)
+        for at in positions(keys[left], level, 8 * len(content)):
+            hit &= (content[at >> np.uint64(3)] >> (7 - (at & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
+        left = left[hit]
+        levels[left] = level
+    return levels
 
 
 @dataclass
 class NgramModel:
-    """Interpolated n-gram probabilities from filter counts.
-
-    Words that the filter lacks share the mass of unseen words (as large as that
-    of words seen once) and of the words that were left out for space.
-    """
+    """Interpolated n-gram probabilities; words never seen share as much mass as the words seen once have."""
     order: int
     weight: float  # of each longer n-gram's relative frequency
+    bucket_bits: int
     tokens: int  # in the texts learned from
     types: int
-    unseen: float
-    lost_tokens: int
-    lost_types: int
-    counts: CountFilter
-
-    def log_probabilities(self, tokens: np.ndarray) -> np.ndarray:
-        """log10 of each token's probability after the tokens before it in its text."""
-        keys = ngram_keys(tokens, self.order)
-        found = self.counts.counts(keys[0])
-        total = max(1, self.tokens)
-        absent = (self.lost_tokens / total * (1 - self.unseen) + self.unseen) / (self.lost_types + 1)
-        chance = np.where(found > 0, found / total * (1 - self.unseen), absent)
-        ends = self.counts.counts(np.array([END]))[0]
-        for longer in keys[1:]:
-            history = np.concatenate([[ends], found[:-1]])
-            found = self.counts.counts(longer)
+    once: int  # words seen once
+    texts: int
+
+    def log_probabilities(self, counts: list[np.ndarray]) -> np.ndarray:
+        """log10 of each token's probability, from the counts of the n-grams of each length that end at it."""
+        unseen = (self.once + 1) / (self.tokens + 2)
+        found = counts[0]
+        chance = np.where(found > 0, found / max(1, self.tokens) * (1 - unseen), unseen)
+        for longer in counts[1:]:
+            history = np.concatenate([[self.texts], found[:-1]])
+            found = longer
             share = np.minimum(1.0, found / np.maximum(history, 1))
             chance = self.weight * share + (1 - self.weight) * chance
         return np.log10(chance)
 
 
+def packed(keys: np.ndarray, length: int) -> bytes:
+    """Sorted keys byte by byte, highest first, as these repeat and pack well.
+
+    Of n-grams longer than a word the upper 48 bits are kept, which still tells
+    all but a few in a million of them apart.
+    """
+    planes = keys.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)[:, ::-1]
+    return planes[:, :8 if length == 1 else 6].T.tobytes()
+
+
+def unpacked(content: bytes, length: int) -> np.ndarray:
+    planes = np.frombuffer(content, np.uint8).reshape(8 if length == 1 else 6, -1)
+    keys = np.zeros((planes.shape[1], 8), np.uint8)
+    keys[:, :len(planes)] = planes.T
+    return np.ascontiguousarray(keys[:, ::-1]).view("<u8").ravel()
+
+
+def bucket_cuts(keys: np.ndarray, bucket_bits: int) -> tuple[np.ndarray, list[int]]:
+    """The buckets of sorted keys, and where each one's keys start, with the end of the last."""
+    buckets = (keys >> np.uint64(64 - bucket_bits)).astype(np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(buckets)) + 1), len(keys)]
+    return buckets[cuts[:-1]], cuts
+
+
 def bucketed_counts(docs: DataFrame, text_column: str, order: int, bucket_bits: int) -> DataFrame:
     """Partial counts as packed arrays: ``bucket``, ``length`` of the n-grams, ``keys`` and ``counts``."""
-    shift = np.uint64(64 - bucket_bits)
-
     def count(parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         for length, keys in enumerate(ngram_keys(np.concatenate(parts), order), 1):
             keys, counts = np.unique(keys, return_counts=True)
             counts = counts.astype(np.uint32)
-            buckets = (keys >> shift).astype(np.int64)
-            cuts = [0, *(np.flatnonzero(np.diff(buckets)) + 1), len(keys)]
+            buckets, cuts = bucket_cuts(keys, bucket_bits)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(buckets[cuts[:-1]]), pa.array(np.full(len(cuts) - 1, length)),
-                 pa.array([keys[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]),
+                [pa.array(buckets), pa.array(np.full(len(cuts) - 1, length)),
+                 pa.array([packed(keys[a:b], length) for a, b in zip(cuts, cuts[1:])]),
                  pa.array([counts[a:b].tobytes() for a, b in zip(cuts, cuts[1:])])],
                 ["bucket", "length", "keys", "counts"])
 
@@ -197,27 +192,26 @@ def bucketed_counts(docs: DataFrame, text_column: str, order: int, bucket_bits:
     return docs.select(docs[text_column].alias("_text")).mapInArrow(run, "bucket long, length long, keys binary, counts binary")
 
 
-def summed_buckets(partial: DataFrame, order: int, least_count: int, most_bits: int) -> DataFrame:
-    """Per bucket one row with its ``slice`` of the filter, and a row for each word with its exact count."""
-    names = ["bucket", "slice", "least", "word", "n"]
+def summed_buckets(partial: DataFrame) -> DataFrame:
+    """Per bucket its ``slice`` of the filter, its ``words`` in order with exact ``counts``, and sums over the words."""
+    names = ["bucket", "slice", "words", "counts", "tokens", "types", "once", "texts"]
 
-    def total(parts: list[tuple[bytes, bytes]]) -> tuple[np.ndarray, np.ndarray]:
-        keys = np.concatenate([np.frombuffer(k, np.uint64) for k, _ in parts])
+    def total(parts: list[tuple[np.ndarray, bytes]]) -> tuple[np.ndarray, np.ndarray]:
+        keys = np.concatenate([k for k, _ in parts])
         counts = np.concatenate([np.frombuffer(c, np.uint32) for _, c in parts]).astype(np.int64)
         by_key = np.argsort(keys)
         keys = keys[by_key]
         starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         return keys[starts], np.add.reduceat(counts[by_key], starts)
 
-    def close(bucket: int, parts: dict[int, list[tuple[bytes, bytes]]]) -> Iterator[pa.RecordBatch]:
+    def close(bucket: int, parts: dict[int, list[tuple[np.ndarray, bytes]]]) -> Iterator[pa.RecordBatch]:
         sums = {length: total(p) for length, p in parts.items()}
-        words, counts = sums.get(1, (np.zeros(0, np.uint64), np.zeros(0, np.int64)))
-        kept = [(k[n >= least_count], n[n >= least_count]) if length > 1 else (k, n) for length, (k, n) in sums.items()]
-        bits, least = make_slice(*map(np.concatenate, zip(*kept)), most_bits)
-        none = pa.nulls(len(words), pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array([bucket]), pa.array([bits.tobytes()]), pa.array([least]),
-                                          pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64())], names)
-        yield pa.RecordBatch.from_arrays([none, pa.nulls(len(words), pa.binary()), none, pa.array(words.view(np.int64)), pa.array(counts)], names)
+        none = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        words, counts = sums.pop(1, none)
+        bits = make_slice(*map(np.concatenate, zip(none, *sums.values())))
+        row = [bucket, bits.tobytes(), words.tobytes(), counts.tobytes(), int(counts.sum()), len(words),
+               int((counts == 1).sum()), int(counts[words == END].sum())]
+        yield pa.RecordBatch.from_arrays([pa.array([v]) for v in row], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, parts = None, {}
@@ -227,84 +221,143 @@ def summed_buckets(partial: DataFrame, order: int, least_count: int, most_bits:
                     if parts:
                         yield from close(current, parts)
                     current, parts = bucket, {}
-                parts.setdefault(length, []).append((keys, counts))
+                parts.setdefault(length, []).append((unpacked(keys, length), counts))
         if parts:
             yield from close(current, parts)
 
     together = partial.repartition("bucket").sortWithinPartitions("bucket")
-    return together.mapInArrow(run, "bucket long, slice binary, least long, word long, n long")
+    return together.mapInArrow(run, "bucket long, slice binary, words binary, counts binary, tokens long, types long, once long, texts long")
 
 
-def learn_ngrams(docs: DataFrame, text_column: str = "text", order: int = 2, weight: float = 0.25, least_count: int = 2,
-                 most_bytes: int = 48 << 20) -> tuple[NgramModel, DataFrame]:
-    """Count all n-grams of whole texts; returns the model and the exact counts of words (``word`` hash, ``n``).
-
-    N-grams of two and more tokens enter the filter from ``least_count``
-    occurrences on.  ``most_bytes`` bounds the filter, which passes through the driver.
-    """
+def learn_ngrams(docs: DataFrame, text_column: str = "text", order: int = 2, weight: float = 0.25) -> tuple[NgramModel, DataFrame]:
+    """Count all n-grams of whole texts; returns the model and the table of its counts, one row per bucket."""
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucket_bits = max(1, math.ceil(math.log2(4 * partitions)))
-    share = most_bytes * 8 >> bucket_bits
-    summed = materialize(summed_buckets(bucketed_counts(docs, text_column, order, bucket_bits), order, least_count, share), "ngrams")
-    words = summed.where("word is not null").select("word", "n")
-    slices = summed.where("slice is not null").select("bucket", "slice", "least").toArrow()  # most_bytes in all
-    found = {b: (s, least) for b, s, least in zip(*(c.to_pylist() for c in slices.columns))}
-    parts = [found.get(b, (b"\0", 1))[0] for b in range(1 << bucket_bits)]
-    sizes = np.array([8 * len(p) for p in parts], np.uint64)
-    # Buckets are alike, as keys are hashes; words below the usual least level count as left out.
-    floor = LEVEL_STARTS[int(np.median([least for _, least in found.values()])) - 1] if found else 1
-    n = words.agg(F.sum("n"), F.count("n"), F.count(F.when(F.col("n") == 1, 1)), F.sum(F.when(F.col("n") < float(floor), F.col("n"))),
-                  F.count(F.when(F.col("n") < float(floor), 1))).first()
-    tokens = n[0] or 0
-    content = np.frombuffer(b"".join(parts), np.uint8)
-    counts = CountFilter(bucket_bits, np.cumsum(sizes) - sizes, sizes, content)
-    return NgramModel(order, weight, tokens, n[1], (n[2] + 1) / (tokens + 2), n[3] or 0, n[4], counts), words
-
-
-def score_texts(docs: DataFrame, model: NgramModel, words: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                most_frequent: int = 1 << 18) -> DataFrame:
+    slices = materialize(summed_buckets(bucketed_counts(docs, text_column, order, bucket_bits)), "ngrams")
+    sums = slices.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "types", "once", "texts"))).first()
+    return NgramModel(order, weight, bucket_bits, *sums), slices.select("bucket", "slice", "words", "counts")
+
+
+def chunked_tokens(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Texts in chunks of about ``CHUNK`` tokens: ids, sizes, the distinct ``words`` in order and each token's ``places`` there."""
+    kind = docs.schema[id_column].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, made, waiting, n = TaskContext.get().partitionId(), 0, [], 0
+
+        def close() -> pa.RecordBatch:
+            ids = pa.concat_arrays([i for i, _, _ in waiting])
+            words, places = np.unique(np.concatenate([t for _, t, _ in waiting]), return_inverse=True)
+            planes = places.astype("<u4").view(np.uint8).reshape(-1, 4).T  # the upper bytes are mostly 0 and pack well
+            return pa.RecordBatch.from_arrays(
+                [pa.array([task << 32 | made]), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
+                 *(pa.array([x.tobytes()]) for x in (np.concatenate([s for _, _, s in waiting]).astype(np.int64), words, planes))],
+                ["chunk", "ids", "sizes", "words", "places"])
+
+        for part in text_slices(batches, "_text", 1 << 20):
+            waiting.append((part.column(0), *token_hashes(texts(part, "_text"))))
+            n += len(waiting[-1][1])
+            if n >= CHUNK:
+                yield close()
+                made, waiting, n = made + 1, [], 0
+        if waiting:
+            yield close()
+
+    return docs.select(docs[id_column].alias("id"), docs[text_column].alias("_text")).mapInArrow(
+        run, f"chunk long, ids array<{kind}>, sizes binary, words binary, places binary")
+
+
+def tokens_of(words: bytes, places: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A chunk's tokens and their places among its distinct words."""
+    at = np.ascontiguousarray(np.frombuffer(places, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+    return np.frombuffer(words, np.uint64)[at], at
+
+
+def asked_counts(chunks: DataFrame, slices: DataFrame, order: int, bucket_bits: int) -> DataFrame:
+    """For each chunk, bucket and n-gram length the ``found`` values of the chunk's distinct n-grams, in the order of their keys.
+
+    Words have exact counts, longer n-grams the levels of their counts.
+    """
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, words, places in zip(*(batch.column(c) for c in ("chunk", "words", "places"))):
+                for length, keys in enumerate(ngram_keys(tokens_of(words.as_py(), places.as_py())[0], order), 1):
+                    keys = np.unique(keys)
+                    buckets, cuts = bucket_cuts(keys, bucket_bits)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(buckets), pa.array(np.full(len(buckets), length)), pa.array(np.full(len(buckets), chunk.as_py())),
+                         pa.array([packed(keys[a:b], length) for a, b in zip(cuts, cuts[1:])])], ["bucket", "length", "chunk", "keys"])
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = None
+        for batch in batches:
+            out = []
+            for bucket, length, chunk, keys, content, words, counts in zip(*batch.columns):
+                if not length.as_py():  # the bucket's own row comes first
+                    current = bucket.as_py()
+                    content, words = np.frombuffer(content.as_py(), np.uint8), np.frombuffer(words.as_py(), np.uint64)
+                    kept = content, words, np.frombuffer(counts.as_py(), np.int64)
+                    continue
+                asked = unpacked(keys.as_py(), length.as_py())
+                if current != bucket.as_py():  # nothing was learned in this bucket
+                    found = np.zeros(len(asked), np.int64 if length.as_py() == 1 else np.uint8)
+                elif length.as_py() > 1:
+                    found = slice_levels(kept[0], asked)
+                else:
+                    found = np.zeros(len(asked), np.int64)
+                    _, here, there = np.intersect1d(asked, kept[1], assume_unique=True, return_indices=True)
+                    found[here] = kept[2][there]
+                out.append((chunk.as_py(), bucket.as_py(), length.as_py(), found.tobytes()))
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], ["chunk", "bucket", "length", "found"])
+
+    asked = chunks.select("chunk", "words", "places").mapInArrow(ask, "bucket long, length long, chunk long, keys binary")
+    both = asked.unionByName(slices.withColumn("length", F.lit(0).cast("bigint")), allowMissingColumns=True)
+    together = both.select("bucket", "length", "chunk", "keys", "slice", "words", "counts").repartition("bucket")
+    return together.sortWithinPartitions("bucket", "length").mapInArrow(answer, "chunk long, bucket long, length long, found binary")
+
+
+def score_texts(docs: DataFrame, model: NgramModel, slices: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score every whole text under the model, and under exact word counts with one added to each.
 
     Returns ``id_column``, ``n_tokens``, ``n_known`` (tokens among the counted
     words), ``base_score`` and ``score``, both log10 probabilities.  NULL counts as
     the empty text, which is its end alone; repeated rows keep their rows.
-
-    Words that make up more than 1 / ``most_frequent`` of all tokens are fewer
-    than that, so their exact counts go to every task.  The other tokens are
-    joined with the table of counts, where no word is frequent any more.
     """
-    context = docs.sparkSession.sparkContext
-    often = words.where(F.col("n") > model.tokens / most_frequent).toArrow()
-    known, counts = often.column("word").to_numpy().view(np.uint64), often.column("n").to_numpy()
-    by_word = np.argsort(known)
-    # Broadcast values name their classes, which executors may lack, so only plain values are sent.
-    filter_parts = vars(model.counts)
-    sent = context.broadcast((vars(model) | {"counts": None}, filter_parts, known[by_word], counts[by_word]))
-    names = ["id", "n_tokens", "n_known", "logs", "score", "rare"]
+    chunks = materialize(chunked_tokens(docs, id_column, text_column), "tokens")
+    fields = vars(model)
+    shift = math.log10(model.tokens + model.types + 1)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fields, filter_parts, known, counts = sent.value
-        model = NgramModel(**fields | {"counts": CountFilter(**filter_parts)})
-        for part in text_slices(batches, "_text", 2 << 20):
-            tokens, sizes = token_hashes(texts(part, "_text"))
-            starts = np.cumsum(sizes) - sizes
-            at = np.minimum(np.searchsorted(known, tokens), max(0, len(known) - 1))
-            often = known[at] == tokens if len(known) else np.zeros(len(tokens), bool)
-            logs = np.where(often, np.log10(counts[at] + 1.0), 0.0) if len(known) else np.zeros(len(tokens))
-            rare = np.add.reduceat((~often).astype(np.int64), starts)
-            offsets = np.concatenate([[0], np.cumsum(rare)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(sizes), pa.array(sizes - rare), pa.array(np.add.reduceat(logs, starts)),
-                 pa.array(np.add.reduceat(model.log_probabilities(tokens), starts)),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(tokens[~often].view(np.int64)))], names)
+    def close(chunk: dict, found: dict[int, list[bytes]]) -> pa.RecordBatch:
+        model = NgramModel(**fields)
+        tokens, places = tokens_of(chunk["words"], chunk["places"])
+        words = np.frombuffer(b"".join(found[1]), np.int64)[places]
+        counts = [words]
+        for length, keys in enumerate(ngram_keys(tokens, model.order)[1:], 2):
+            levels = np.frombuffer(b"".join(found[length]), np.uint8)
+            counts.append(LEVEL_COUNTS[levels][np.unique(keys, return_inverse=True)[1]])
+        sizes = np.frombuffer(chunk["sizes"], np.int64)
+        sums = [np.add.reduceat(x, np.cumsum(sizes) - sizes) for x in
+                ((words > 0).astype(np.int64), np.log10(words + 1.0) - shift, model.log_probabilities(counts))]
+        return pa.RecordBatch.from_arrays([chunk["ids"], *map(pa.array, (sizes, *sums))], ["id", "n_tokens", "n_known", "base_score", "score"])
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, found = None, {}
+        for batch in batches:
+            for i, length in enumerate(batch.column("length").to_pylist()):
+                if length:
+                    found.setdefault(length, []).append(batch.column("found")[i].as_py())
+                    continue
+                if chunk:
+                    yield close(chunk, found)
+                chunk = {c: batch.column(c)[i].as_py() for c in ("sizes", "words", "places")} | {"ids": batch.column("ids")[i].values}
+                found = {}
+        if chunk:
+            yield close(chunk, found)
+
+    answers = asked_counts(chunks, slices, model.order, model.bucket_bits)
+    both = answers.unionByName(chunks.withColumn("length", F.lit(0).cast("bigint")), allowMissingColumns=True)
     kind = docs.schema[id_column].dataType.simpleString()
-    scored = docs.select(docs[id_column].alias("id"), docs[text_column].alias("_text")).mapInArrow(
-        run, f"id {kind}, n_tokens long, n_known long, logs double, score double, rare array<long>")
-    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
-    rest = (scored.select("row", F.explode("rare").alias("word")).join(words, "word")
-            .groupBy("row").agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 1.0)).alias("more_logs")))
-    shift = math.log10(model.tokens + model.types + 1)
-    return scored.drop("rare").join(rest, "row", "left").select(
-        F.col("id").alias(id_column), "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        (F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) - F.col("n_tokens") * shift).alias("base_score"), "score")
+    scored = both.repartition("chunk").sortWithinPartitions("chunk", "length", "bucket").mapInArrow(
+        run, f"id {kind}, n_tokens long, n_known long, base_score double, score double")
+    return scored.withColumnRenamed("id", id_column)

@@ -31,25 +31,30 @@ def test_filter_gives_levels_back():
     rng = np.random.default_rng(1)
     keys = rng.integers(0, 2**63, 40_000, dtype=np.uint64) >> np.uint64(1)
     counts = rng.zipf(1.5, 20_000).clip(1, 10**9)
-    content, least = ngrams.make_slice(keys[:20_000], counts, 10**9)
-    made = ngrams.CountFilter(1, np.array([0, 0], np.uint64), np.full(2, 8 * len(content), np.uint64), content)
-    found = made.counts(keys)
+    content = ngrams.make_slice(keys[:20_000], counts)
+    found = ngrams.LEVEL_COUNTS[ngrams.slice_levels(content, keys)]
     right = ngrams.LEVEL_COUNTS[ngrams.level_of(counts)]
-    assert least == 1 and (found[:20_000] >= right).all() and (found[:20_000] == right).mean() > 0.97
+    assert (found[:20_000] >= right).all() and (found[:20_000] == right).mean() > 0.97
     assert (found[20_000:] > 0).mean() < 0.03
-    small, least = ngrams.make_slice(keys[:20_000], counts, 60_000)
-    assert least > 1 and len(small) * 8 <= 60_008
 
 
-def test_base_scores_are_exact_and_the_model_is_better(spark, small):
+def test_phrases_seen_once_count(spark):
+    docs = spark.createDataFrame([(1, "one two three four five six")], "doc_id long, text string")
+    asked = spark.createDataFrame([(1, "one two three four"), (2, "four three two one")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in ngrams.score_texts(asked, *ngrams.learn_ngrams(docs)).collect()}
+    assert score[1] > score[2] + 1
+
+
+def test_base_scores_are_exact_and_the_model_is_better(spark, small, monkeypatch):
     docs = small("documents").select("doc_id", "text")
     train = docs.where(F.crc32(F.col("doc_id").cast("string")) % 7 != 2)
     counts = Counter(w for r in train.collect() for w in plain_tokens(r.text))
     n, v = counts.total(), len(counts)
     model, words = ngrams.learn_ngrams(train)
     assert (model.tokens, model.types) == (n, v)
-    for often in (1 << 18, 64):
-        got = {r.doc_id: r for r in ngrams.score_texts(docs, model, words, most_frequent=often).collect()}
+    for chunk in (ngrams.CHUNK, 5000):
+        monkeypatch.setattr(ngrams, "CHUNK", chunk)
+        got = {r.doc_id: r for r in ngrams.score_texts(docs, model, words).collect()}
         for r in docs.collect():
             tokens = plain_tokens(r.text)
             assert got[r.doc_id].n_tokens == len(tokens)
