@@ -20,10 +20,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near duplicates the document with the smallest id stays; documents without an id all stay."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, distance=3)
-    others = groups.where("component <> doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near duplicates one row stays, that with the smallest id; one without an id only if none has any.
+
+    Rows are told apart by a number of their own, as ids can repeat or be missing.
+    """
+    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = simhash.near_duplicates(numbered, shingle_words=3, distance=3, id_column="_row").join(numbered.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
+    kept = groups.groupBy("component").agg(first.alias("first")).select("first._row")
+    return numbered.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -25,10 +25,10 @@ def test_stages_keep_columns_and_take_effect(spark, small):
     assert sorted(ids["piece ids"]) == sorted(ids["source mix"])
 
 
-def test_near_duplicates_keep_one_of_each_group_and_rows_without_id(spark):
-    text = " ".join(f"word{i}" for i in range(100))
-    rows = [(3, text), (1, text), (2, "something else here"), (None, text)]
+def test_near_duplicates_keep_one_row_of_each_group_whatever_the_ids(spark):
+    text, other, third = (" ".join(f"{w}{i}" for i in range(100)) for w in ("word", "other", "third"))
+    rows = [(3, text), (1, text), (1, text), (2, "something else here"), (None, text), (3, other), (None, third), (None, third)]
     docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows],
                                  "doc_id long, text string, lang string, source string, n_chars long")
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
-    assert sorted((r.doc_id for r in kept.collect()), key=str) == [1, 2, None]
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == [(1, text), (2, "something else here"), (3, other), (None, third)]
