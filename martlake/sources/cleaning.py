@@ -14,10 +14,10 @@ CLEAN, QUARANTINE = "clean_sales", "quarantined_sales"
 
 
 def check_sales(raw: DataFrame, items: DataFrame, stores: DataFrame) -> DataFrame:
-    """Each sale once (rows of equal id are copies), with the parsed date as ``day`` and all ``reasons`` against it."""
+    """Each sale once (rows of equal id are copies, rows without an id are not), with the parsed date as ``day`` and all ``reasons`` against it."""
     known_items = items.select("item_nbr", F.lit(True).alias("_item")).distinct()
     known_stores = stores.select("store_nbr", F.lit(True).alias("_store")).distinct()
-    once = raw.dropDuplicates(["id"]).withColumn("day", parse_mixed_date("date"))
+    once = raw.where("id is not null").dropDuplicates(["id"]).union(raw.where("id is null")).withColumn("day", parse_mixed_date("date"))
     flagged = once.join(known_items, "item_nbr", "left").join(known_stores, "store_nbr", "left")
     reasons = {"date": "day", "units": "unit_sales", "item": "_item", "store": "_store"}
     found = F.array_compact(F.array(*(F.when(F.col(c).isNull(), F.lit(f"{'unknown' if c[0] == '_' else 'no valid'} {why}"))

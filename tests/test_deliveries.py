@@ -73,6 +73,14 @@ def test_clean_load_keeps_each_usable_sale_once(spark):
     assert held[3].reasons == ["unknown store"] and set(held) == {2, 3}
 
 
+def test_sales_without_an_id_are_not_copies_of_each_other(spark):
+    rows = [(None, "2014-3-7", 1, 10, 2.0), (None, "2014-3-8", 1, 10, 3.0), (None, "NA", 1, 10, 1.0), (4, "2014-3-7", 1, 10, 2.0), (4, "2014-3-7", 1, 10, 2.0)]
+    raw = spark.createDataFrame(rows, "id long, date string, store_nbr long, item_nbr long, unit_sales double")
+    items, stores = spark.createDataFrame([(10,)], "item_nbr long"), spark.createDataFrame([(1,)], "store_nbr long")
+    checked = cleaning.check_sales(raw, items, stores).collect()
+    assert sorted(((r.id, r.date) for r in checked), key=str) == [(4, "2014-3-7"), (None, "2014-3-7"), (None, "2014-3-8"), (None, "NA")]
+
+
 def test_city_days_add_up_to_the_basket_mart(spark, sf001):
     days = lake_jobs.store_day_sales_by_city_job(spark, sf001)
     frames = lake.lake_frames(spark, sf001, ("train", "transactions", "stores"))
