@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.llm import balltree, hilbert, mixing, ngrams, passages, pieces, secrets, simhash, toxicity
+from martlake.llm import balltree, hilbert, mixing, multiindex, ngrams, passages, pieces, secrets, simhash, toxicity
 from martlake.llm.text import word_count
 from martlake.session import materialize
 
@@ -122,6 +122,12 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
 
 
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every twentieth vector about the twenty others with the greatest inner product."""
+    found = multiindex.nearest_products(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, 20, "vec_id", "embedding")
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
 def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document its log10 probability under a word model of the documents that are not held out."""
     docs = table(spark, tables_dir, "documents")
