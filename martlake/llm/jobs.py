@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.llm import balltree, hilbert, mixing, multiindex, ngrams, passages, pieces, secrets, simhash, toxicity
+from martlake.llm import balltree, hilbert, mixing, multiindex, ngrams, passages, periodic, pieces, secrets, simhash, toxicity
 from martlake.llm.text import word_count
 from martlake.session import materialize
 
@@ -138,6 +138,19 @@ def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
 
 
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document (``doc_id``, ``text``) the number of its runs, the one that repeats most often, and digests of all runs and of the collapsed text."""
+    found = periodic.find_runs(docs, "doc_id")
+    none = F.lit(None).cast("struct<start: bigint, length: bigint, period: bigint>")
+    # Lengths over periods are compared crosswise, so that no rounding decides; runs come by start and period, and the first of equals stays.
+    most = F.reduce("runs", none, lambda best, r: F.when(best.isNull() | (r["length"] * best["period"] > best["length"] * r["period"]), r).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("most", most).select(
+        F.col("id").alias("doc_id"), F.size("runs").cast("bigint").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.floor(F.col("most.length") * 1000 / F.col("most.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share, with small changes at most."""
     return passages.shared_passages(table(spark, tables_dir, "documents"), least_words=50, least_alike=0.8)
