@@ -82,13 +82,8 @@ def change_log(spark: SparkSession, root: str, change: Callable[[int], dict[str,
 
     So no entry is lost when submissions, deletions and renumberings overlap.
     """
-    while True:
-        seen = store.last_commit(spark, root)
-        try:
-            store.commit(spark, root, change(seen), store.new_commit_id(), after=seen)
-            return read_log(spark, root)
-        except store.CommitConflictError:
-            continue
+    store.update(spark, root, change)
+    return read_log(spark, root)
 
 
 def written(root: str, entries: DataFrame) -> str:

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.operators import marts
+from martlake.schemas import DATED_TABLES
 from martlake.sources import store
-from martlake.sources.lake import fixed_sample, lake_table, lake_tables
+from martlake.sources.lake import PARTITION_COLUMNS, fixed_sample, lake_table, lake_tables
 
 SAMPLED_TABLES = ("train", "items", "stores", "transactions", "oil", "holidays_events")
 INVENTORY = "gold_inventory"
@@ -62,7 +63,8 @@ def build_marts(grains: dict[str, DataFrame], tables: dict[str, DataFrame], grow
 
 def build_samples(tables: dict[str, DataFrame], n: int = 300, seed: int = 42) -> dict[str, DataFrame]:
     """``min(n, rows)`` random rows of each lake table, as ``sample_<table>``."""
-    return {f"sample_{t}": fixed_sample(tables[t], n, seed + i) for i, t in enumerate(SAMPLED_TABLES)}
+    return {f"sample_{t}": fixed_sample(tables[t], n, seed + i, len(PARTITION_COLUMNS) if t in DATED_TABLES else 0)
+            for i, t in enumerate(SAMPLED_TABLES)}
 
 
 def gold_inventory(tables: dict[str, DataFrame], prefixes=INVENTORY_PREFIXES) -> DataFrame:

@@ -121,14 +121,11 @@ def append_sales(spark: SparkSession, lake_dir: str, raw: DataFrame) -> None:
     """Add raw sales rows to the lake's sales fact; the rows already there are not rewritten."""
     rows = _spread_for_write(with_partition_columns(shape_lake_table("train", raw)))
     path = store.write_segment(rows, lake_dir, "train", store.new_commit_id(), PARTITION_COLUMNS)
-    while True:
-        seen = store.last_commit(spark, lake_dir)
-        before = store.current_versions(spark, lake_dir, seen)["train"].segments
-        try:
-            store.commit(spark, lake_dir, {"train": ([*before, path], PARTITION_COLUMNS)}, store.new_commit_id(), after=seen)
-            return
-        except store.CommitConflictError:
-            continue
+
+    def added(seen: int) -> dict[str, tuple[list[str], tuple[str, ...]]]:
+        return {"train": ([*store.current_versions(spark, lake_dir, seen)["train"].segments, path], PARTITION_COLUMNS)}
+
+    store.update(spark, lake_dir, added)
 
 
 def lake_tables(spark: SparkSession, lake_dir: str, keep_partition_columns: bool = False,
@@ -153,15 +150,16 @@ def between_dates(df: DataFrame, start, end, date_col: str = "date") -> DataFram
     return rows
 
 
-def seeded_draw(df: DataFrame, seed: int) -> Column | None:
+def seeded_draw(df: DataFrame, seed: int, folders: int = 0) -> Column | None:
     """A number from 0 to 1 per row that depends on the seed and on the row's place in its file only.
 
-    Splitting the files otherwise or running on more cores changes nothing, and
+    Splitting the files otherwise, running on more cores or copying the table elsewhere changes nothing, and
     copies of a row get numbers of their own.  Only Parquet files number their
-    rows; for other frames there is no such draw (None).
+    rows; for other frames there is no such draw (None).  ``folders`` is the number of
+    partition columns of the files: files of one write repeat their names in each partition's folder, so
+    these folders count as part of the name.
     """
-    # Partition folders count as part of the name: files of one write repeat their names in them.
-    name = F.regexp_extract("_metadata.file_path", "((?:[^/]+=[^/]*/)*[^/]+)$", 1)
+    name = F.substring_index("_metadata.file_path", "/", -1 - folders)
     place = F.xxhash64(F.lit(seed), name, F.col("_metadata.row_index"))
     try:
         df.select(place)
@@ -170,14 +168,15 @@ def seeded_draw(df: DataFrame, seed: int) -> Column | None:
     return F.shiftrightunsigned(place, 11) / F.lit(float(2**53))
 
 
-def bernoulli_sample(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+def bernoulli_sample(df: DataFrame, fraction: float = 0.01, seed: int = 42, folders: int = 0) -> DataFrame:
     """Keep each row independently with probability ``fraction``.
 
     Over Parquet files the same seed keeps the same rows, however the files are
     split.  Frames that don't come from such files use Spark's own sampler, which
-    repeats for equal partitions.
+    repeats for equal partitions.  For partitioned files give the number of
+    partition columns as ``folders``.
     """
-    draw = seeded_draw(df, seed)
+    draw = seeded_draw(df, seed, folders)
     return df.sample(withReplacement=False, fraction=fraction, seed=seed) if draw is None else df.where(draw < F.lit(fraction))
 
 
@@ -252,11 +251,11 @@ def lake_verify(train: DataFrame, max_rows: int | None = None) -> DataFrame:
     )
 
 
-def fixed_sample(df: DataFrame, n: int = 300, seed: int = 42) -> DataFrame:
+def fixed_sample(df: DataFrame, n: int = 300, seed: int = 42, folders: int = 0) -> DataFrame:
     """``min(n, rows)`` rows drawn uniformly without replacement, repeatable from the seed as in ``bernoulli_sample``.
 
     Ordering by the draw and keeping ``n`` runs as a top-k: each task keeps its
     best ``n`` rows and only those reach the final merge.
     """
-    draw = seeded_draw(df, seed)
+    draw = seeded_draw(df, seed, folders)
     return df.orderBy(F.rand(seed) if draw is None else draw).limit(n)

@@ -27,15 +27,14 @@ from martlake.schemas import LAKE_SCHEMAS, RAW_SCHEMAS
 from martlake.sources import store
 
 
-
 def sales_stream(spark: SparkSession, folder: str, table: str = "store_item_sales",
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw rows as a stream over the Parquet files, and folders of part files, in ``folder`` whose names start with ``table``."""
+    """Raw rows as a stream over ``<folder>/<table>.parquet``, a file or a folder in which part files arrive."""
     reader = spark.readStream.schema(RAW_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     # The brackets make a single file's path a pattern too, which a stream needs to accept it.
-    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parque[t]")
+    return reader.parquet(f"{folder.rstrip('/')}/{table}.parque[t]")
 
 
 def _parsed(raw: DataFrame) -> DataFrame:
@@ -145,7 +144,7 @@ def stream_delivered_units(stream: DataFrame, out_dir: str, checkpoint_dir: str,
     """Running units and row counts per delivery and month, from a stream of ``sales_deliveries``."""
     rows = stream.select("batch_nbr", parse_mixed_date("date").alias("date"), "unit_sales").where(F.col("date").isNotNull())
     totals = (rows.groupBy("batch_nbr", F.trunc("date", "month").alias("month"))
-              .agg(as_units(unit_total()).alias("added_units"), F.count(F.lit(1)).alias("added_rows")))
+              .agg(unit_total().alias("added"), F.count(F.lit(1)).alias("added_rows")))
     return _keep_totals(totals, out_dir, checkpoint_dir, available_now, start)
 
 
@@ -153,13 +152,15 @@ def read_month_revisions(spark: SparkSession, out_dir: str, first_sales: DataFra
     """How each delivery changed each month's units, on top of ``first_sales`` (with parsed dates).
 
     The order of deliveries is their number, whatever order or pieces they were
-    streamed in, so the earlier total follows from the kept totals alone.
+    streamed in, so the earlier total follows from the kept totals alone.  Totals are added up in
+    milli-units and a delivery starts from exactly what the one before it ended with.
     """
-    added = latest_totals(spark, out_dir, ["batch_nbr", "month"], ["added_rows", "added_units"],
-                          "batch_nbr bigint, month date, added_units double, added_rows bigint")
-    known = first_sales.groupBy(F.trunc("date", "month").alias("month")).agg(as_units(unit_total()).alias("known"))
-    earlier = Window.partitionBy("month").orderBy("batch_nbr").rowsBetween(Window.unboundedPreceding, -1)  # a row per delivery
-    units = F.coalesce("added_units", F.lit(0.0))
-    before = F.coalesce("known", F.lit(0.0)) + F.coalesce(F.sum(units).over(earlier), F.lit(0.0))
-    return (added.join(known, "month", "left").select("batch_nbr", "month", "added_rows", units.alias("added_units"), before.alias("units_before"))
-            .withColumn("units_after", F.col("units_before") + F.col("added_units")))
+    added = latest_totals(spark, out_dir, ["batch_nbr", "month"], ["added_rows", "added"],
+                          "batch_nbr bigint, month date, added double, added_rows bigint").fillna(0.0, ["added"])
+    known = first_sales.groupBy(F.trunc("date", "month").alias("month")).agg(unit_total().alias("known"))
+    in_order = Window.partitionBy("month").orderBy("batch_nbr")  # a row per delivery
+    first = F.coalesce("known", F.lit(0.0))
+    after = first + F.sum("added").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = added.join(known, "month", "left").withColumn("after", after).withColumn("before", F.coalesce(F.lag("after").over(in_order), first))
+    return rows.select("batch_nbr", "month", "added_rows", as_units("added").alias("added_units"), as_units("before").alias("units_before"),
+                       as_units("after").alias("units_after"))

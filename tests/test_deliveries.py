@@ -119,6 +119,10 @@ def test_month_revisions_follow_the_deliveries(spark, sf001):
         months[r.month] = before + (r.u or 0)
         assert found.added_rows == r.n
         assert (found.units_before, found.units_after) == pytest.approx((before, months[r.month]))
+    last = {}
+    for (_, month), r in sorted(got.items()):
+        assert r.units_before == last.get(month, r.units_before)  # to the last digit
+        last[month] = r.units_after
 
 
 def test_forecast_is_no_worse_than_the_mean_and_ignores_test_days(spark, sf001):

@@ -124,15 +124,21 @@ def test_resequence_orders_by_time_then_id_and_delete_absent_is_noop(spark):
 
 # ------------------------------------------------------------- streams
 
+def _deliver(df, folder, name):
+    """Put the rows as one more part file into the folder's sales table."""
+    tmp = tempfile.mkdtemp(prefix="arrival-")
+    df.coalesce(1).write.mode("overwrite").parquet(tmp)
+    part = [f for f in os.listdir(tmp) if f.endswith(".parquet")][0]
+    arrivals = os.path.join(folder, "store_item_sales.parquet")
+    os.makedirs(arrivals, exist_ok=True)
+    os.rename(os.path.join(tmp, part), os.path.join(arrivals, f"{name}.parquet"))
+
+
 def _write_arrivals(spark, source, folder, splits):
     """Copy the raw sales rows into several arrival files, split by id ranges, oldest first."""
     raw = read_raw(spark, source, "store_item_sales")
     for lo, hi in splits:
-        part = raw.where((F.col("id") >= lo) & (F.col("id") < hi))
-        tmp = tempfile.mkdtemp(prefix="arrival-")
-        part.coalesce(1).write.mode("overwrite").parquet(tmp)
-        name = [f for f in os.listdir(tmp) if f.endswith(".parquet")][0]
-        os.rename(os.path.join(tmp, name), os.path.join(folder, f"store_item_sales_{lo:09d}.parquet"))
+        _deliver(raw.where((F.col("id") >= lo) & (F.col("id") < hi)), folder, f"{lo:09d}")
 
 
 def test_store_day_stream_survives_restart_and_late_rows(spark, sf0001):
@@ -173,16 +179,11 @@ def test_monthly_stream_counts_late_rows_in_their_month(spark):
     schema = "id long, date string, store_nbr long, item_nbr long, unit_sales double, onpromotion string"
     first = spark.createDataFrame([(1, "2014-01-05", 1, 1, 2.0, "False"), (2, "2014-02-05", 1, 1, None, "True")], schema)
     late = spark.createDataFrame([(3, "05/01/2014", 1, 1, 3.0, None), (4, "NA", 1, 1, 1.0, None)], schema)
-    for n, df in enumerate([first]):
-        tmp = tempfile.mkdtemp(prefix="arrival-")
-        df.coalesce(1).write.mode("overwrite").parquet(tmp)
-        name = [f for f in os.listdir(tmp) if f.endswith(".parquet")][0]
-        os.rename(os.path.join(tmp, name), os.path.join(folder, f"store_item_sales_{n}.parquet"))
+    _deliver(first, folder, "0")
     streams.stream_monthly_units(streams.sales_stream(spark, folder), out_dir, state)
-    tmp = tempfile.mkdtemp(prefix="arrival-")
-    late.coalesce(1).write.mode("overwrite").parquet(tmp)
-    name = [f for f in os.listdir(tmp) if f.endswith(".parquet")][0]
-    os.rename(os.path.join(tmp, name), os.path.join(folder, "store_item_sales_9.parquet"))
+    _deliver(late, folder, "9")
+    streams.stream_monthly_units(streams.sales_stream(spark, folder), out_dir, state)
+    late.write.parquet(f"{folder}/store_item_sales_backup.parquet")  # another table with a similar name
     streams.stream_monthly_units(streams.sales_stream(spark, folder), out_dir, state)
     got = spark_rows(streams.read_monthly_units(spark, out_dir))
     assert got == [(dt.date(2014, 1, 1), 5.0, 2), (dt.date(2014, 2, 1), None, 1)]

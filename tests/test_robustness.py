@@ -115,6 +115,45 @@ def test_a_write_without_commit_changes_nothing_and_copies_read_their_own_files(
     assert not spark_rows(audit.path_audit(audit.stored_paths(spark, moved)).where("has_absolute"))
 
 
+def test_a_commit_that_stops_at_any_step_blocks_nobody(spark, monkeypatch):
+    root = scratch_dir(spark, "store")
+    store.publish(spark, root, {"t": spark.range(3)})
+
+    def stops(*args):
+        raise KeyboardInterrupt
+
+    for step in ("create_record", "relative_segment"):  # before the record is there; before it is written
+        monkeypatch.setattr(store, step, stops)
+        with pytest.raises(KeyboardInterrupt):
+            store.publish(spark, root, {"t": spark.range(9)})
+        monkeypatch.undo()
+        assert store.read_table(spark, root, "t").count() == 3
+    for name in (".000000000002-draft", "000000000002.json"):  # a draft that was never renamed, and an empty record
+        open(f"{local(root)}/_commits/{name}", "w").close()
+        assert store.read_table(spark, root, "t").count() == 3
+    assert store.publish(spark, root, {"t": spark.range(5)})["t"].number == 3
+    assert store.read_table(spark, root, "t").count() == 5
+
+
+def test_a_writer_that_always_loses_gives_up(spark, monkeypatch):
+    root = scratch_dir(spark, "store")
+    store.publish(spark, root, {"t": spark.range(3)})
+    monkeypatch.setattr(store, "last_commit", lambda *args: 0)
+    with pytest.raises(store.CommitConflictError):
+        store.commit(spark, root, {"t": ([], ())}, "late")
+    with pytest.raises(store.CommitConflictError):
+        store.update(spark, root, lambda seen: {"t": ([], ())})
+
+
+def test_samples_do_not_depend_on_where_the_lake_lies(spark, sf0001):
+    root = scratch_dir(spark, "lake")
+    lake.lake_build(spark, sf0001, root)
+    moved = tempfile.mkdtemp(prefix="copied-") + "/k=1/lake"
+    shutil.copytree(local(root), moved)
+    drawn = [sorted(spark_rows(lake.fixed_sample(lake.lake_table(spark, d, "train"), 50, 3, folders=2)), key=str) for d in (root, moved)]
+    assert drawn[0] == drawn[1] and len(drawn[0]) == 50
+
+
 def test_csv_keeps_quotes_commas_and_line_breaks(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "item_catalog.csv")
     with open(path, "w") as out:
