@@ -74,6 +74,20 @@ def sales_clean_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaning.clean_load(spark, scratch_dir(spark, "clean"), raw, items, stores)
 
 
+def _delivered_lake(spark: SparkSession, source_dir: str) -> tuple[str, dict[int, str]]:
+    """A lake of the first sales to which each delivery was appended on its own; returns it and the segment of each delivery."""
+    lake_dir = scratch_dir(spark, "lake")
+    lake.write_lake(spark, lake_dir, lake.lake_frames(spark, source_dir, ("train",)))
+    deliveries = read_raw(spark, source_dir, "sales_deliveries")
+    numbers = [r[0] for r in deliveries.select("batch_nbr").distinct().orderBy("batch_nbr").collect()]  # one row per delivery
+    return lake_dir, {n: lake.append_sales(spark, lake_dir, deliveries.where(F.col("batch_nbr") == n)) for n in numbers}
+
+
+def lake_compact_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the small files that the deliveries left in the lake's sales fact."""
+    return lake.compact_sales(spark, _delivered_lake(spark, source_dir)[0])
+
+
 # ------------------------------------------------------------- profiling
 
 def _tables(spark: SparkSession, source_dir: str, names=LAKE_TABLES) -> dict[str, DataFrame]:

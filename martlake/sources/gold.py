@@ -87,9 +87,9 @@ def gold_publish(spark: SparkSession, gold_dir: str, tables: dict[str, DataFrame
 
 
 # Beside the published tables, gold keeps the grains that its marts were made from and the
-# lake segments that these cover, as a store of its own that no report lists.
+# number of the lake's commit that these cover, as a store of its own that no report lists.
 GRAINS = "_grains"
-COVERED = "covered_segments"
+COVERED = "covered_commit"
 
 # The units that each mart reports, to compare builds by.
 MART_UNITS = {
@@ -129,7 +129,7 @@ def gold_build(spark: SparkSession, lake_dir: str, gold_dir: str, sample_rows: i
     versions = store.current_versions(spark, lake_dir)
     tables = lake_tables(spark, lake_dir, versions=versions)
     state, commit_id = f"{gold_dir.rstrip('/')}/{GRAINS}", store.new_commit_id()
-    covered = spark.createDataFrame([(s,) for s in versions["train"].segments], "segment string")
+    covered = spark.createDataFrame([(versions["train"].number,)], "number bigint")
     written = store.write_segments(state, commit_id, {**sales_grains(tables["train"]), COVERED: covered})
     grains = {name: spark.read.parquet(*written[name][0]) for name in ("item_grain", "day_grain")}
     inventory = publish_with_inventory(
@@ -145,7 +145,7 @@ def gold_refresh(spark: SparkSession, lake_dir: str, gold_dir: str, growth_year:
     to the stored ones, and the marts whose input months they touch are made
     anew from these: the growth mart depends on months up to its year, the others
     on every month.  What the grains cover is recorded last, so a refresh that
-    stops midway is simply run again.  Without new sales nothing is published; after
+    stops midway is simply run again, and merging the lake's files changes nothing for it.  Without new sales nothing is published; after
     a rebuild of the lake, build gold anew (``ValueError``).
 
     One row per mart: ``table_name``, ``republished``, ``row_count`` and ``units_total``.
@@ -153,11 +153,11 @@ def gold_refresh(spark: SparkSession, lake_dir: str, gold_dir: str, growth_year:
     state = f"{gold_dir.rstrip('/')}/{GRAINS}"
     seen = store.last_commit(spark, state)
     known = store.current_versions(spark, state, seen)
-    covered = {r[0] for r in store.read_table(spark, state, COVERED, versions=known).collect()}  # one row per load of the lake
+    covered = store.read_table(spark, state, COVERED, versions=known).first()[0]
     versions = store.current_versions(spark, lake_dir)
-    if not covered <= set(versions["train"].segments):
-        raise ValueError("the lake was rebuilt since gold was: build gold anew")
-    fresh = [s for s in versions["train"].segments if s not in covered]
+    fresh = store.appended_since(spark, lake_dir, "train", covered)
+    if fresh is None:
+        raise ValueError("the lake's sales were replaced since gold was built: build gold anew")
     changed: list[str] = []
     if fresh:
         tables = lake_tables(spark, lake_dir, versions=versions)
@@ -173,7 +173,7 @@ def gold_refresh(spark: SparkSession, lake_dir: str, gold_dir: str, growth_year:
             del rebuilt["q2_perishable_growth"]
         changed = list(rebuilt)
         publish_with_inventory(spark, gold_dir, rebuilt)
-        now = spark.createDataFrame([(s,) for s in versions["train"].segments], "segment string")
+        now = spark.createDataFrame([(versions["train"].number,)], "number bigint")
         written |= store.write_segments(state, commit_id, {COVERED: now})
         store.commit(spark, state, written, commit_id, after=seen)
     gold = read_gold(spark, gold_dir, list(MART_UNITS))

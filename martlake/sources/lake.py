@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from martlake.functions.dates import parse_mixed_date
 from martlake.schemas import DATED_TABLES, LAKE_SCHEMAS, LAKE_SOURCES, LAKE_TABLES
-from martlake.sources import store
+from martlake.sources import compaction, store
 from martlake.sources.raw import missing_inputs, read_raw
 
 # Largest sample lake still considered small enough to hand around.
@@ -117,8 +117,8 @@ def lake_table(spark: SparkSession, lake_dir: str, table: str, keep_partition_co
                             keep_partition_columns=keep_partition_columns, versions=versions)
 
 
-def append_sales(spark: SparkSession, lake_dir: str, raw: DataFrame) -> None:
-    """Add raw sales rows to the lake's sales fact; the rows already there are not rewritten."""
+def append_sales(spark: SparkSession, lake_dir: str, raw: DataFrame) -> str:
+    """Add raw sales rows to the lake's sales fact; the rows already there are not rewritten.  Returns the new segment."""
     rows = _spread_for_write(with_partition_columns(shape_lake_table("train", raw)))
     path = store.write_segment(rows, lake_dir, "train", store.new_commit_id(), PARTITION_COLUMNS)
 
@@ -126,6 +126,12 @@ def append_sales(spark: SparkSession, lake_dir: str, raw: DataFrame) -> None:
         return {"train": ([*store.current_versions(spark, lake_dir, seen)["train"].segments, path], PARTITION_COLUMNS)}
 
     store.update(spark, lake_dir, added)
+    return path
+
+
+def compact_sales(spark: SparkSession, lake_dir: str, target_bytes: int = compaction.TARGET_BYTES) -> DataFrame:
+    """Merge the small files of the sales fact; returns per year and month its rows and its files before and after."""
+    return compaction.merge_files(spark, lake_dir, "train", target_bytes, LAKE_SCHEMAS["train"])
 
 
 def lake_tables(spark: SparkSession, lake_dir: str, keep_partition_columns: bool = False,

@@ -56,7 +56,7 @@ def test_a_refresh_reads_only_the_new_segment(spark, sf0001, built, monkeypatch)
     assert all(r.republished for r in gold.gold_refresh(spark, lake_dir, gold_dir).collect())
     assert read == [50]
     lake.lake_build(spark, sf0001, lake_dir)
-    with pytest.raises(ValueError, match="rebuilt"):
+    with pytest.raises(ValueError, match="build gold anew"):
         gold.gold_refresh(spark, lake_dir, gold_dir)
 
 
