@@ -226,7 +226,7 @@ def basket_size_analysis(sales: DataFrame, transactions: DataFrame, stores: Data
 
 # ---------------------------------------------------------------- Q5
 
-def _holiday_rows(holidays: DataFrame) -> DataFrame:
+def holiday_rows(holidays: DataFrame) -> DataFrame:
     transferred = F.col("transferred")
     if not isinstance(holidays.schema["transferred"].dataType, T.BooleanType):
         transferred = parse_transferred("transferred")
@@ -243,7 +243,7 @@ def holiday_impact(sales: DataFrame, stores: DataFrame, holidays: DataFrame) ->
     winner is Local only when strictly greater.  The fact is first cut to
     holiday dates, so only those days are aggregated.
     """
-    hol = _holiday_rows(holidays)
+    hol = holiday_rows(holidays)
     national = hol.where(F.col("locale") == "National").select("date").distinct().withColumn("_nat", F.lit(True))
     local = (hol.where(F.col("locale") == "Local")
              .select(F.col("locale_name").alias("city"), "date").distinct().withColumn("_loc", F.lit(True)))

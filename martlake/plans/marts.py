@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.operators import insights, marts
-from martlake.session import materialize
+from martlake.operators import insights, marts, series
+from martlake.session import materialize, scratch_dir
+from martlake.sources import store
 from martlake.sources.lake import lake_frames
 
 # The year whose perishable growth the report shows, and its store count.
@@ -144,3 +145,32 @@ def report_view_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The oil-price mart from 2015 on as a report: months, units in thousands groups, prices as currency."""
     return insights.report_view(oil_sales_job(spark, source_dir), F.year("month") >= 2015,
                                 {"month": "month", "total_sales": "thousands", "avg_oil_price": "currency"})
+
+
+# ------------------------------------------------------------- sales over time
+
+def oil_price_asof_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _lake(spark, source_dir, "train", "oil")
+    return series.oil_price_asof(t["train"], t["oil"])
+
+
+def sales_gaps_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return series.sales_gaps(_lake(spark, source_dir, "train")["train"])
+
+
+def holiday_effect_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _lake(spark, source_dir, "train", "stores", "holidays_events")
+    return series.holiday_effect(t["train"], t["stores"], t["holidays_events"])
+
+
+def sales_level_shifts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return series.sales_level_shifts(_lake(spark, source_dir, "train")["train"])
+
+
+def forecast_features_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The features, published as a table and read back."""
+    t = _lake(spark, source_dir, "train", "items", "stores", "transactions", "oil", "holidays_events")
+    root = scratch_dir(spark, "gold")
+    store.publish(spark, root, {"forecast_features": series.forecast_features(
+        t["train"], t["items"], t["stores"], t["transactions"], t["oil"], t["holidays_events"])})
+    return store.read_table(spark, root, "forecast_features")

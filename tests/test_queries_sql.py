@@ -38,6 +38,10 @@ CASES = {
     "path_audit": (operators, lake_jobs.path_audit_job, True),
     "feedback_recent": (operators, lake_jobs.feedback_recent_job, True),
     "feedback_resequence": (operators, lake_jobs.feedback_resequence_job, False),
+    "oil_price_asof": (operators, mart_jobs.oil_price_asof_job, False),
+    "sales_gaps": (operators, mart_jobs.sales_gaps_job, False),
+    "holiday_effect": (operators, mart_jobs.holiday_effect_job, False),
+    "forecast_features": (operators, mart_jobs.forecast_features_job, False),
     "date_normalize": (sources, lake_jobs.date_normalize_job, False),
     "lake_verify": (sources, lake_jobs.lake_verify_job, False),
     "lake_row_counts": (sources, lake_jobs.lake_build_job, False),
