@@ -135,7 +135,9 @@ def sales_level_shifts(train: DataFrame, least_days: int = 28) -> DataFrame:
                              "last_date": dates[stops - 1], "days": stops - starts,
                              "typical_units": [np.expm1(values[a:b].mean()) for a, b in zip(starts, stops)]})
 
-    return days.groupBy("store_nbr").applyInPandas(levels, "store_nbr bigint, level_nbr bigint, first_date date, last_date date, days bigint, typical_units double")
+    # A stated number of partitions, as the search takes longer than these few rows suggest.
+    spread = days.repartition(int(days.sparkSession.conf.get("spark.sql.shuffle.partitions")), "store_nbr")
+    return spread.groupBy("store_nbr").applyInPandas(levels, "store_nbr bigint, level_nbr bigint, first_date date, last_date date, days bigint, typical_units double")
 
 
 def says(flag: str, *words: str) -> Column:

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.operators import audit, feedback, forecast, insights, marts, profiling
+from martlake.operators import audit, feedback, forecast, insights, marts, profiling, quantiles
 from martlake.schemas import DATED_TABLES, LAKE_TABLES
 from martlake.session import materialize, scratch_dir
 from martlake.sources import cleaning, gold, lake, store
@@ -74,18 +74,36 @@ def sales_clean_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaning.clean_load(spark, scratch_dir(spark, "clean"), raw, items, stores)
 
 
-def _delivered_lake(spark: SparkSession, source_dir: str) -> tuple[str, dict[int, str]]:
-    """A lake of the first sales to which each delivery was appended on its own; returns it and the segment of each delivery."""
-    lake_dir = scratch_dir(spark, "lake")
+def lake_compact_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append each delivery to the lake on its own, then merge the small files that this left."""
+    lake_dir, deliveries = scratch_dir(spark, "lake"), read_raw(spark, source_dir, "sales_deliveries")
+    lake.write_lake(spark, lake_dir, lake.lake_frames(spark, source_dir, ("train",)))
+    for (number,) in deliveries.select("batch_nbr").distinct().orderBy("batch_nbr").collect():  # one row per delivery
+        lake.append_sales(spark, lake_dir, deliveries.where(F.col("batch_nbr") == number))
+    return lake.compact_sales(spark, lake_dir)
+
+
+def lake_changes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What changed between the lake with its first delivery and the lake with every delivery but that one."""
+    lake_dir, first = scratch_dir(spark, "lake"), None
     lake.write_lake(spark, lake_dir, lake.lake_frames(spark, source_dir, ("train",)))
     deliveries = read_raw(spark, source_dir, "sales_deliveries")
-    numbers = [r[0] for r in deliveries.select("batch_nbr").distinct().orderBy("batch_nbr").collect()]  # one row per delivery
-    return lake_dir, {n: lake.append_sales(spark, lake_dir, deliveries.where(F.col("batch_nbr") == n)) for n in numbers}
+    before = store.last_commit(spark, lake_dir)
+    for (number,) in deliveries.select("batch_nbr").distinct().orderBy("batch_nbr").collect():  # one row per delivery
+        segment = lake.append_sales(spark, lake_dir, deliveries.where(F.col("batch_nbr") == number))
+        if first is None:
+            first, before = segment, store.last_commit(spark, lake_dir)
+            lake.withdraw_sales(spark, lake_dir, first)
+    return lake.sales_changes(spark, lake_dir, before, store.last_commit(spark, lake_dir))
 
 
-def lake_compact_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge the small files that the deliveries left in the lake's sales fact."""
-    return lake.compact_sales(spark, _delivered_lake(spark, source_dir)[0])
+def unit_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimates over the first sales, then continued with each delivery."""
+    root, deliveries = scratch_dir(spark, "quantiles"), read_raw(spark, source_dir, "sales_deliveries")
+    quantiles.take_in(spark, root, read_raw(spark, source_dir, "store_item_sales"), "first sales")
+    for (number,) in deliveries.select("batch_nbr").distinct().orderBy("batch_nbr").collect():  # one row per delivery
+        quantiles.take_in(spark, root, deliveries.where(F.col("batch_nbr") == number), f"delivery {number}")
+    return quantiles.unit_quantiles(spark, root)
 
 
 # ------------------------------------------------------------- profiling
@@ -292,3 +310,12 @@ def stream_month_revisions_job(spark: SparkSession, source_dir: str) -> DataFram
     out_dir, state = scratch_dir(spark, "stream-revisions"), scratch_dir(spark, "stream-state")
     streams.stream_delivered_units(streams.sales_stream(spark, source_dir, "sales_deliveries"), out_dir, state)
     return streams.read_month_revisions(spark, out_dir, _tables(spark, source_dir, ("train",))["train"])
+
+
+def sales_stream_clean_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The clean load of the first sales, continued with the deliveries as a stream."""
+    root, state = scratch_dir(spark, "clean"), scratch_dir(spark, "stream-state")
+    raw, items, stores = (read_raw(spark, source_dir, t) for t in ("store_item_sales", "item_catalog", "store_list"))
+    cleaning.clean_load(spark, root, raw, items, stores)
+    streams.stream_clean_sales(streams.sales_stream(spark, source_dir, "sales_deliveries"), root, items, stores, state)
+    return cleaning.clean_sales(spark, root)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.functions.dates import parse_mixed_date
+from martlake.schemas import LAKE_SCHEMAS, RAW_SCHEMAS
 from martlake.session import materialize
 from martlake.sources import store
 from martlake.sources.lake import PARTITION_COLUMNS, with_partition_columns
@@ -25,11 +26,41 @@ def check_sales(raw: DataFrame, items: DataFrame, stores: DataFrame) -> DataFram
     return flagged.select(*raw.columns, "day", found.alias("reasons"))
 
 
+def clean_parts(checked: DataFrame) -> dict[str, DataFrame]:
+    """Checked sales as rows of the clean fact and of the quarantine."""
+    usable = F.size("reasons") == 0
+    clean = checked.where(usable).select("id", F.col("day").alias("date"), "store_nbr", "item_nbr", "unit_sales", "onpromotion")
+    return {CLEAN: with_partition_columns(clean).hint("rebalance", *PARTITION_COLUMNS), QUARANTINE: checked.where(~usable).drop("day")}
+
+
 def clean_load(spark: SparkSession, root: str, raw: DataFrame, items: DataFrame, stores: DataFrame) -> DataFrame:
     """Write the clean fact (by year and month) and the quarantine, replacing both in one commit; returns the clean fact."""
     checked = materialize(check_sales(raw, items, stores), "checked-sales")
-    usable = F.size("reasons") == 0
-    clean = checked.where(usable).select("id", F.col("day").alias("date"), "store_nbr", "item_nbr", "unit_sales", "onpromotion")
-    versions = store.publish(spark, root, {CLEAN: with_partition_columns(clean).hint("rebalance", *PARTITION_COLUMNS),
-                                           QUARANTINE: checked.where(~usable).drop("day")}, {CLEAN: PARTITION_COLUMNS})
-    return store.read_table(spark, root, CLEAN, clean.schema, versions=versions)
+    return clean_sales(spark, root, store.publish(spark, root, clean_parts(checked), {CLEAN: PARTITION_COLUMNS}))
+
+
+def clean_sales(spark: SparkSession, root: str, versions: dict[str, store.TableVersion] | None = None) -> DataFrame:
+    return store.read_table(spark, root, CLEAN, LAKE_SCHEMAS["train"], versions=versions)
+
+
+def add_clean_sales(spark: SparkSession, root: str, raw: DataFrame, items: DataFrame, stores: DataFrame, name: str) -> None:
+    """Add sales to the clean fact and the quarantine, but for copies of what either holds already, however old.
+
+    ``name`` tells this set of sales from others: added once, it is not added again.
+    Stored ids are read only within the range of the new ones, which Parquet's statistics narrow to few files, as ids follow arrival.
+    """
+    checked = materialize(check_sales(raw.select(*RAW_SCHEMAS["store_item_sales"].fieldNames()), items, stores), "checked-sales")
+    low, high = checked.agg(F.min("id"), F.max("id")).first()
+
+    def added(seen: int) -> dict[str, tuple[list[str], tuple[str, ...]]]:
+        if store.commit_log(spark, root).where(F.col("commit_id") == name).count():
+            return {}
+        now = store.current_versions(spark, root, seen)
+        fresh = checked
+        for table in (CLEAN, QUARANTINE):
+            ids = store.read_table(spark, root, table, RAW_SCHEMAS["store_item_sales"], versions=now) if table == QUARANTINE else clean_sales(spark, root, now)
+            fresh = fresh.join(ids.where(F.col("id").between(low, high)).select("id"), "id", "left_anti")
+        new = store.write_segments(root, store.new_commit_id(), clean_parts(fresh.select(checked.columns)), {CLEAN: PARTITION_COLUMNS})
+        return {table: ([*now[table].segments, *segments], parts) for table, (segments, parts) in new.items()}
+
+    store.update(spark, root, added, commit_id=name)

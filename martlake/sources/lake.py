@@ -10,6 +10,9 @@ in one commit, after every input has been found.
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,6 +132,38 @@ def append_sales(spark: SparkSession, lake_dir: str, raw: DataFrame) -> str:
     return path
 
 
+def withdraw_sales(spark: SparkSession, lake_dir: str, segment: str) -> None:
+    """Take an appended segment out of the sales fact again; no other row is touched and earlier versions keep it.
+
+    ``ValueError`` if the fact has no such segment of its own any more.
+    """
+    def without(seen: int) -> dict[str, tuple[list[str], tuple[str, ...]]]:
+        segments = store.current_versions(spark, lake_dir, seen)["train"].segments
+        if segment not in segments:
+            raise ValueError(f"{segment} is not a segment of the sales fact")
+        return {"train": ([s for s in segments if s != segment], PARTITION_COLUMNS)}
+
+    store.update(spark, lake_dir, without)
+
+
+def sales_changes(spark: SparkSession, lake_dir: str, before: int, after: int) -> DataFrame:
+    """Sales rows that two versions of the lake (commit numbers) hold in different numbers, with both numbers of copies.
+
+    Segments that both versions share are not read.  Rows are equal if all columns are, NULL being equal to NULL.
+    """
+    versions = [store.current_versions(spark, lake_dir, number)["train"] for number in (before, after)]
+    shared = set(versions[0].segments) & set(versions[1].segments)
+    columns, counts = LAKE_SCHEMAS["train"].fieldNames(), ("copies_before", "copies_after")
+    parts = [spark.createDataFrame([], LAKE_SCHEMAS["train"]).withColumns({c: F.lit(0) for c in counts})]
+    for name, version in zip(counts, versions):
+        own = tuple(s for s in version.segments if s not in shared)
+        if own:
+            rows = lake_table(spark, lake_dir, "train", versions={"train": replace(version, segments=own)})
+            parts.append(rows.withColumns({c: F.lit(int(c == name)) for c in counts}))
+    both = reduce(DataFrame.unionByName, parts).groupBy(*columns).agg(*(F.sum(c).alias(c) for c in counts))
+    return both.where("copies_before <> copies_after")
+
+
 def compact_sales(spark: SparkSession, lake_dir: str, target_bytes: int = compaction.TARGET_BYTES) -> DataFrame:
     """Merge the small files of the sales fact; returns per year and month its rows and its files before and after."""
     return compaction.merge_files(spark, lake_dir, "train", target_bytes, LAKE_SCHEMAS["train"])

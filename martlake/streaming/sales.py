@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martlake.functions.dates import parse_mixed_date
 from martlake.operators.marts import as_units, unit_total
 from martlake.schemas import LAKE_SCHEMAS, RAW_SCHEMAS
-from martlake.sources import store
+from martlake.sources import cleaning, store
 
 
 def sales_stream(spark: SparkSession, folder: str, table: str = "store_item_sales",
@@ -86,6 +86,23 @@ def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(table_dir).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
+def stream_clean_sales(stream: DataFrame, root: str, items: DataFrame, stores: DataFrame, checkpoint_dir: str,
+                       available_now: bool = True, start: bool = True):
+    """Add arriving sales to the clean fact and the quarantine below ``root``, each sale once.
+
+    A batch that runs again after a stop is known by its name and changes nothing.
+    """
+    def add(batch: DataFrame, batch_id: int) -> None:
+        cleaning.add_clean_sales(batch.sparkSession, root, batch, items, stores, f"{checkpoint_dir}#{batch_id}")
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(add)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    query = writer.start()
+    if start and available_now:
+        _run(query)
+    return query
+
+
 def _updates_writer(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(out_dir)
