@@ -227,6 +227,18 @@ def gold_build_incremental_job(spark: SparkSession, source_dir: str) -> DataFram
     return gold.gold_refresh(spark, lake_dir, gold_dir)
 
 
+def gold_compact_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh gold after each delivery on its own, then merge the pieces that this left."""
+    lake_dir, gold_dir = scratch_dir(spark, "lake"), scratch_dir(spark, "gold")
+    lake.lake_build(spark, source_dir, lake_dir)
+    gold.gold_build(spark, lake_dir, gold_dir, seed=SEED)
+    deliveries = read_raw(spark, source_dir, "sales_deliveries")
+    for (number,) in deliveries.select("batch_nbr").distinct().orderBy("batch_nbr").collect():  # one row per delivery
+        lake.append_sales(spark, lake_dir, deliveries.where(F.col("batch_nbr") == number))
+        gold.gold_refresh(spark, lake_dir, gold_dir)
+    return gold.gold_compact(spark, lake_dir, gold_dir)
+
+
 def store_day_sales_by_city_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """City-day units and transactions, published as a table and read back."""
     t, root = _tables(spark, source_dir, ("train", "transactions", "stores")), scratch_dir(spark, "gold")

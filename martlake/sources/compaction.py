@@ -107,9 +107,7 @@ def merge_files(spark: SparkSession, root: str, table: str, target_bytes: int =
         before = files if before is None else before
         if not merge_once(spark, root, version, files, target_bytes, schema):
             break
-    keys = version.partition_by
-    counted = [f.groupBy(*keys).agg(F.sum("row_count").alias("row_count"), F.count(F.lit(1)).alias("files")).alias(name)
-               for f, name in ((before, "b"), (files, "a"))]
-    same = reduce(lambda x, y: x & y, (F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys), F.lit(True))
-    return counted[1].join(counted[0], same, "left").select(
-        *(f"a.{k}" for k in keys), "a.row_count", F.coalesce("b.files", "a.files").alias("files_before"), F.col("a.files").alias("files_after"))
+    counts = [F.lit(int(after)).alias("after") for after in (False, True)]
+    both = reduce(DataFrame.unionByName, (f.select(*version.partition_by, "row_count", c) for f, c in zip((before, files), counts)))
+    return both.groupBy(*version.partition_by).agg(
+        F.sum(F.col("row_count") * F.col("after")).alias("row_count"), F.count_if(F.col("after") == 0).alias("files_before"), F.sum("after").alias("files_after"))

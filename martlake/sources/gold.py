@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from martlake.operators import marts
 from martlake.schemas import DATED_TABLES
-from martlake.sources import store
+from martlake.sources import compaction, store
 from martlake.sources.lake import PARTITION_COLUMNS, fixed_sample, lake_table, lake_tables
 
 SAMPLED_TABLES = ("train", "items", "stores", "transactions", "oil", "holidays_events")
@@ -99,6 +99,25 @@ MART_UNITS = {
 }
 
 
+# The grain and the lake tables that each mart is computed from.
+MART_INPUTS = {
+    "q1_pareto_analysis": ("item_grain", "items"), "q2_perishable_growth": ("item_grain", "items", "stores"),
+    "q3_top_products_city": ("item_grain", "items", "stores"), "q4_basket_size_analysis": ("day_grain", "transactions", "stores"),
+    "q5_holiday_impact": ("day_grain", "stores", "holidays_events"), "q6_geo_cube": ("day_grain", "stores"),
+    "q7_sales_monthly_pivot": ("day_grain",), "q8_oil_sales": ("day_grain", "oil"),
+}
+
+
+def mart_totals(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """``table_name``, ``row_count`` and ``units_total`` of each mart, as one row per frame."""
+    out = {}
+    for name, columns in MART_UNITS.items():
+        units = sum((F.coalesce(F.col(f"`{c}`"), F.lit(0.0)) for c in columns), F.lit(0.0))
+        totals = tables[name].agg(F.count(F.lit(1)).alias("row_count"), F.coalesce(F.sum(units), F.lit(0.0)).alias("units_total"))
+        out[name] = totals.select(F.lit(name).alias("table_name"), "row_count", "units_total")
+    return out
+
+
 def publish_with_inventory(spark: SparkSession, gold_dir: str, tables: dict[str, DataFrame]) -> DataFrame:
     """Publish tables and an inventory that counts them, in one commit; returns the inventory.
 
@@ -165,8 +184,7 @@ def gold_refresh(spark: SparkSession, lake_dir: str, gold_dir: str, growth_year:
             "train": replace(versions["train"], segments=tuple(fresh))})
         commit_id = store.new_commit_id()
         added = store.write_segments(state, commit_id, sales_grains(delivered))
-        written = {name: ([*known[name].segments, *segments], parts) for name, (segments, parts) in added.items()}
-        grains = {name: spark.read.parquet(*segments) for name, (segments, _) in written.items()}
+        grains = {name: spark.read.parquet(*known[name].segments, *segments) for name, (segments, _) in added.items()}
         first = spark.read.parquet(*added["day_grain"][0]).agg(F.min(F.year("date"))).first()[0]
         rebuilt = build_marts(grains, tables, growth_year)
         if first is None or first > growth_year:
@@ -174,14 +192,36 @@ def gold_refresh(spark: SparkSession, lake_dir: str, gold_dir: str, growth_year:
         changed = list(rebuilt)
         publish_with_inventory(spark, gold_dir, rebuilt)
         now = spark.createDataFrame([(versions["train"].number,)], "number bigint")
-        written |= store.write_segments(state, commit_id, {COVERED: now})
-        store.commit(spark, state, written, commit_id, after=seen)
-    gold = read_gold(spark, gold_dir, list(MART_UNITS))
+        mark = store.write_segments(state, commit_id, {COVERED: now})
+
+        def covering(at: int) -> dict[str, tuple[list[str], tuple]]:
+            # The grains may have been merged meanwhile; if another refresh was faster, this one would count its sales twice.
+            current = store.current_versions(spark, state, at)
+            if current[COVERED] != known[COVERED]:
+                raise store.CommitConflictError(f"{gold_dir} was refreshed by another job")
+            return {name: ([*current[name].segments, *segments], parts) for name, (segments, parts) in added.items()} | mark
+
+        store.update(spark, state, covering)
+    totals = mart_totals(read_gold(spark, gold_dir, list(MART_UNITS)))
+    parts = [df.select("table_name", F.lit(name in changed).alias("republished"), "row_count", "units_total") for name, df in totals.items()]
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def gold_compact(spark: SparkSession, lake_dir: str, gold_dir: str, target_bytes: int = compaction.TARGET_BYTES, growth_year: int = 2016) -> DataFrame:
+    """Merge the small files of the grains that refreshes left, then compute every mart anew from the merged ones.
+
+    One row per mart: ``table_name``, ``row_count``, ``units_total``, and how many files computing it reads before and after.
+    The published marts don't change, and refreshes that end meanwhile are kept.
+    """
+    state, tables = f"{gold_dir.rstrip('/')}/{GRAINS}", lake_tables(spark, lake_dir)
+    small = {name: len(df.inputFiles()) for name, df in tables.items() if name != "train"}
+    merged = {name: compaction.merge_files(spark, state, name, target_bytes).first() for name in ("item_grain", "day_grain")}
+    grains = {name: store.read_table(spark, state, name) for name in merged}
     parts = []
-    for name, columns in MART_UNITS.items():
-        units = sum((F.coalesce(F.col(f"`{c}`"), F.lit(0.0)) for c in columns), F.lit(0.0))
-        parts.append(gold[name].agg(F.count(F.lit(1)).alias("row_count"), F.coalesce(F.sum(units), F.lit(0.0)).alias("units_total"))
-                     .select(F.lit(name).alias("table_name"), F.lit(name in changed).alias("republished"), "row_count", "units_total"))
+    for name, df in mart_totals(build_marts(grains, tables, growth_year)).items():
+        grain, *others = MART_INPUTS[name]
+        more = sum(small[t] for t in others)
+        parts.append(df.withColumns({"files_before": F.lit(merged[grain].files_before + more), "files_after": F.lit(merged[grain].files_after + more)}))
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 

@@ -46,6 +46,31 @@ def test_refreshed_gold_equals_a_full_build(spark, sf0001, built):
     assert not any(r.republished for r in gold.gold_refresh(spark, lake_dir, gold_dir).collect())
 
 
+def test_merged_gold_keeps_every_mart_and_can_be_refreshed(spark, sf0001):
+    lake_dir, gold_dir = scratch_dir(spark, "lake"), scratch_dir(spark, "gold")
+    lake.lake_build(spark, sf0001, lake_dir)
+    gold.gold_build(spark, lake_dir, gold_dir)
+    later = read_raw(spark, sf0001, "sales_deliveries")
+    for batch in (1, 2):
+        lake.append_sales(spark, lake_dir, later.where(F.col("batch_nbr") == batch))
+        totals = gold.gold_refresh(spark, lake_dir, gold_dir).collect()
+    lake.compact_sales(spark, lake_dir)
+    before, version = gold_rows(spark, gold_dir), store.current_versions(spark, gold_dir)
+    rows = {r.table_name: r for r in gold.gold_compact(spark, lake_dir, gold_dir).collect()}
+    assert {(r.table_name, r.row_count) for r in totals} == {(r.table_name, r.row_count) for r in rows.values()}
+    assert all(rows[r.table_name].units_total == pytest.approx(r.units_total) for r in totals)
+    assert rows["q7_sales_monthly_pivot"].files_after == 1 < rows["q7_sales_monthly_pivot"].files_before
+    assert store.current_versions(spark, gold_dir) == version and gold_rows(spark, gold_dir) == before
+    assert all(r.files_before == r.files_after for r in gold.gold_compact(spark, lake_dir, gold_dir).collect())
+    assert not any(r.republished for r in gold.gold_refresh(spark, lake_dir, gold_dir).collect())  # merging files is no delivery
+    lake.append_sales(spark, lake_dir, later.where("batch_nbr = 3"))
+    assert any(r.republished for r in gold.gold_refresh(spark, lake_dir, gold_dir).collect())
+    full = scratch_dir(spark, "gold")
+    gold.gold_build(spark, lake_dir, full)
+    for name, want in gold_rows(spark, full).items():
+        assert_same_rows(gold_rows(spark, gold_dir)[name], want, abs_tol=1e-9)
+
+
 def test_a_refresh_reads_only_the_new_segment(spark, sf0001, built, monkeypatch):
     lake_dir, gold_dir = built
     old = read_raw(spark, sf0001, "sales_deliveries").limit(50).withColumn("date", F.lit("2015-03-02"))
