@@ -82,7 +82,7 @@ def level_of(counts: np.ndarray) -> np.ndarray:
 
 
 LEVEL_STARTS = np.ceil(BASE ** np.arange(100) - 1e-9)
-LEVEL_COUNTS = np.concatenate([[0], (LEVEL_STARTS[:-1] + LEVEL_STARTS[1:] - 1) / 2])  # middle of each level
+LEVEL_COUNTS = np.concatenate([[0], LEVEL_STARTS])  # the least count of each level, so that shares of a whole never exceed it
 
 
 def positions(keys: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
@@ -119,25 +119,28 @@ def slice_levels(content: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 @dataclass
 class NgramModel:
-    """Interpolated n-gram probabilities; words never seen share as much mass as the words seen once have."""
+    """Word probabilities with one added to each count, mixed with the relative frequency after the words before.
+
+    One unknown word has its share too, so the probabilities of all words after given ones add up to at most 1,
+    but for the few n-grams that the filter takes for others.
+    """
     order: int
-    weight: float  # of each longer n-gram's relative frequency
+    weight: float  # of each longer n-gram's relative frequency, where what comes before is known
     bucket_bits: int
     tokens: int  # in the texts learned from
     types: int
-    once: int  # words seen once
     texts: int
 
     def log_probabilities(self, counts: list[np.ndarray]) -> np.ndarray:
         """log10 of each token's probability, from the counts of the n-grams of each length that end at it."""
-        unseen = (self.once + 1) / (self.tokens + 2)
         found = counts[0]
-        chance = np.where(found > 0, found / max(1, self.tokens) * (1 - unseen), unseen)
+        chance = (found + 1.0) / (self.tokens + self.types + 1)
         for longer in counts[1:]:
             history = np.concatenate([[self.texts], found[:-1]])
             found = longer
             share = np.minimum(1.0, found / np.maximum(history, 1))
-            chance = self.weight * share + (1 - self.weight) * chance
+            weight = np.where(history > 0, self.weight, 0.0)
+            chance = weight * share + (1 - weight) * chance
         return np.log10(chance)
 
 
@@ -194,7 +197,7 @@ def bucketed_counts(docs: DataFrame, text_column: str, order: int, bucket_bits:
 
 def summed_buckets(partial: DataFrame) -> DataFrame:
     """Per bucket its ``slice`` of the filter, its ``words`` in order with exact ``counts``, and sums over the words."""
-    names = ["bucket", "slice", "words", "counts", "tokens", "types", "once", "texts"]
+    names = ["bucket", "slice", "words", "counts", "tokens", "types", "texts"]
 
     def total(parts: list[tuple[np.ndarray, bytes]]) -> tuple[np.ndarray, np.ndarray]:
         keys = np.concatenate([k for k, _ in parts])
@@ -210,7 +213,7 @@ def summed_buckets(partial: DataFrame) -> DataFrame:
         words, counts = sums.pop(1, none)
         bits = make_slice(*map(np.concatenate, zip(none, *sums.values())))
         row = [bucket, bits.tobytes(), words.tobytes(), counts.tobytes(), int(counts.sum()), len(words),
-               int((counts == 1).sum()), int(counts[words == END].sum())]
+               int(counts[words == END].sum())]
         yield pa.RecordBatch.from_arrays([pa.array([v]) for v in row], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,7 +229,7 @@ def summed_buckets(partial: DataFrame) -> DataFrame:
             yield from close(current, parts)
 
     together = partial.repartition("bucket").sortWithinPartitions("bucket")
-    return together.mapInArrow(run, "bucket long, slice binary, words binary, counts binary, tokens long, types long, once long, texts long")
+    return together.mapInArrow(run, "bucket long, slice binary, words binary, counts binary, tokens long, types long, texts long")
 
 
 def learn_ngrams(docs: DataFrame, text_column: str = "text", order: int = 2, weight: float = 0.25) -> tuple[NgramModel, DataFrame]:
@@ -234,12 +237,15 @@ def learn_ngrams(docs: DataFrame, text_column: str = "text", order: int = 2, wei
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucket_bits = max(1, math.ceil(math.log2(4 * partitions)))
     slices = materialize(summed_buckets(bucketed_counts(docs, text_column, order, bucket_bits)), "ngrams")
-    sums = slices.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "types", "once", "texts"))).first()
+    sums = slices.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "types", "texts"))).first()
     return NgramModel(order, weight, bucket_bits, *sums), slices.select("bucket", "slice", "words", "counts")
 
 
 def chunked_tokens(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Texts in chunks of about ``CHUNK`` tokens: ids, sizes, the distinct ``words`` in order and each token's ``places`` there."""
+    """Texts in chunks of about ``CHUNK`` tokens: ids, sizes, the distinct ``words`` and each token's ``places`` there.
+
+    Frequent words come first, so most places are small numbers and pack well.
+    """
     kind = docs.schema[id_column].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,7 +253,9 @@ def chunked_tokens(docs: DataFrame, id_column: str, text_column: str) -> DataFra
 
         def close() -> pa.RecordBatch:
             ids = pa.concat_arrays([i for i, _, _ in waiting])
-            words, places = np.unique(np.concatenate([t for _, t, _ in waiting]), return_inverse=True)
+            words, places, times = np.unique(np.concatenate([t for _, t, _ in waiting]), return_inverse=True, return_counts=True)
+            order = np.argsort(-times, kind="stable")
+            words, places = words[order], np.argsort(order)[places]
             planes = places.astype("<u4").view(np.uint8).reshape(-1, 4).T  # the upper bytes are mostly 0 and pack well
             return pa.RecordBatch.from_arrays(
                 [pa.array([task << 32 | made]), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
@@ -331,7 +339,8 @@ def score_texts(docs: DataFrame, model: NgramModel, slices: DataFrame, id_column
     def close(chunk: dict, found: dict[int, list[bytes]]) -> pa.RecordBatch:
         model = NgramModel(**fields)
         tokens, places = tokens_of(chunk["words"], chunk["places"])
-        words = np.frombuffer(b"".join(found[1]), np.int64)[places]
+        by_key = np.argsort(np.argsort(np.frombuffer(chunk["words"], np.uint64)))  # answers come in the order of the keys
+        words = np.frombuffer(b"".join(found[1]), np.int64)[by_key[places]]
         counts = [words]
         for length, keys in enumerate(ngram_keys(tokens, model.order)[1:], 2):
             levels = np.frombuffer(b"".join(found[length]), np.uint8)

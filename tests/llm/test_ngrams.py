@@ -65,6 +65,33 @@ def test_base_scores_are_exact_and_the_model_is_better(spark, small, monkeypatch
     assert sum(got[i].score for i in held_out) > sum(got[i].base_score for i in held_out)
 
 
+def test_scores_equal_plain_interpolation_and_made_up_words_are_worst(spark, small):
+    docs = small("documents").select("doc_id", "text")
+    train = docs.where(F.crc32(F.col("doc_id").cast("string")) % 7 != 2)
+    texts = [plain_tokens(r.text) for r in train.collect()]
+    words, pairs = Counter(w for t in texts for w in t), Counter(p for t in texts for p in zip([None, *t], t))
+    n, v = words.total(), len(words)
+
+    def chance(before, word):
+        base = (words[word] + 1) / (n + v + 1)
+        held = int(ngrams.LEVEL_COUNTS[ngrams.level_of(np.array([pairs[before, word]]))][0])
+        return 0.25 * held / words[before] + 0.75 * base if words[before] else base
+
+    made_up = spark.createDataFrame([(-1, " ".join(f"qx{i}zv" for i in range(100)))], docs.schema)  # words made up for the test
+    model, counts = ngrams.learn_ngrams(train)
+    got = {r.doc_id: r for r in ngrams.score_texts(docs.union(made_up), model, counts).collect()}
+    off = []
+    for r in docs.collect():
+        tokens = plain_tokens(r.text)
+        want = sum(math.log10(chance(a, b)) for a, b in zip([None, *tokens], tokens))
+        assert got[r.doc_id].score >= want - 1e-6  # the filter only ever finds too much
+        off.append((got[r.doc_id].score - want) / len(tokens))
+    assert sum(off) / len(off) < 0.02
+    assert all(got[-1].score / 101 < r.score / r.n_tokens for i, r in got.items() if i != -1)
+    for before in (None, *list(words)[:5], "never seen"):
+        assert sum(chance(before, w) for w in (*words, "never seen")) <= 1 + 1e-9
+
+
 def test_repeated_phrases_are_likelier_than_shuffled_ones(spark):
     rows = [(i, "the quick fox jumps over a lazy dog " * 5) for i in range(40)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
