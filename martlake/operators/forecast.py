@@ -4,7 +4,8 @@ Everything is measured on the scale ln(1 + units), where a day of double sales
 weighs the same for a small and a large store.  A series' forecast is its mean over
 the last eight weeks plus how its family sells on that weekday, averaged over
 all stores: a single series has only eight such days, too few to tell a weekday's
-effect from chance.
+effect from chance.  Even so the effect is shrunk by how much of it chance explains, so where
+weekdays don't matter the forecast is the mean.
 """
 
 from __future__ import annotations
@@ -26,9 +27,8 @@ def scaled(units: Column) -> Column:
 
 def daily_units(sales: DataFrame, items: DataFrame) -> DataFrame:
     """Units per store, family and day with sales rows; unknown items and dates are left out."""
-    per_item = sales.where(F.col("date").isNotNull()).groupBy("store_nbr", "item_nbr", "date").agg(unit_total().alias("u"))
-    return (per_item.join(items.select("item_nbr", "family"), "item_nbr").groupBy("store_nbr", "family", "date")
-            .agg(as_units(F.coalesce(F.sum("u"), F.lit(0.0))).alias("units")))
+    known = sales.where(F.col("date").isNotNull()).join(items.select("item_nbr", "family"), "item_nbr")
+    return known.groupBy("store_nbr", "family", "date").agg(as_units(F.coalesce(unit_total(), F.lit(0.0))).alias("units"))
 
 
 def forecast_units(daily: DataFrame, start: dt.date, days: int = HORIZON_DAYS) -> DataFrame:
@@ -43,7 +43,10 @@ def forecast_units(daily: DataFrame, start: dt.date, days: int = HORIZON_DAYS) -
     series = known.groupBy("store_nbr", "family").agg(F.array(*per_weekday).alias("sums"))
     mean = F.aggregate("sums", F.lit(0.0), lambda a, x: a + x) / F.lit(float(WINDOW_DAYS))
     means = series.select("store_nbr", "family", mean.alias("mean"), F.posexplode("sums").alias("weekday", "sum"))
-    effects = means.groupBy("family", "weekday").agg(F.avg(F.col("sum") * F.lit(7.0 / WINDOW_DAYS) - F.col("mean")).alias("effect"))
+    apart = F.col("sum") * F.lit(7.0 / WINDOW_DAYS) - F.col("mean")
+    effects = means.groupBy("family", "weekday").agg(F.avg(apart).alias("effect"), (F.var_pop(apart) / F.count(F.lit(1))).alias("chance"))
+    kept = F.greatest(F.lit(0.0), 1 - F.try_divide("chance", F.col("effect") ** 2))
+    effects = effects.select("family", "weekday", (F.col("effect") * F.coalesce(kept, F.lit(0.0))).alias("effect"))
     coming = F.explode(F.sequence(F.lit(start), F.date_add(F.lit(start), days - 1)))
     rows = series.select("store_nbr", "family", mean.alias("mean"), coming.alias("date")).withColumn("weekday", F.weekday("date"))
     return rows.join(effects, ["family", "weekday"]).select(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.operators import insights, marts, series
+from martlake.operators import insights, marts, promotions, series
 from martlake.session import materialize, scratch_dir
 from martlake.sources import store
 from martlake.sources.lake import lake_frames
@@ -163,6 +163,10 @@ def holiday_effect_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return series.holiday_effect(t["train"], t["stores"], t["holidays_events"])
 
 
+def promoted_together_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return promotions.promoted_together(_lake(spark, source_dir, "train")["train"])
+
+
 def sales_level_shifts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return series.sales_level_shifts(_lake(spark, source_dir, "train")["train"])
 

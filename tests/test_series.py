@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from compare import spark_rows
 
-from martlake.operators import series
+from martlake.operators import promotions, series
 from martlake.plans import marts as mart_jobs
 
 DAY = dt.date(2015, 3, 2)
@@ -69,3 +70,21 @@ def test_planted_shifts_are_found_and_levels_cover_every_day(spark, sf0001):
     assert got[-1] == (8, 1, DAY, DAY, 1, 0.0)
     found = mart_jobs.sales_level_shifts_job(spark, sf0001).toPandas().sort_values(["store_nbr", "level_nbr"])
     assert (found.groupby("store_nbr")["last_date"].shift() < found["first_date"]).sum() == len(found) - found["store_nbr"].nunique()
+
+
+def test_promoted_sets_equal_counting_all_of_them(spark):
+    rng = np.random.default_rng(6)
+    rows = [(int(s), days(int(d)), int(i), "True") for s, d, i in zip(rng.integers(0, 4, 900), rng.integers(0, 40, 900), rng.geometric(0.25, 900))]
+    rows += [(1, days(1), 99, "False"), (1, None, 98, "True"), rows[0]]
+    frame = spark.createDataFrame(rows, "store_nbr long, date date, item_nbr long, onpromotion string")
+    baskets = defaultdict(set)
+    for s, d, i, flag in rows:
+        if d and flag == "True":
+            baskets[s, d].add(i)
+    counts = Counter(c for b in baskets.values() for k in range(1, len(b) + 1) for c in itertools.combinations(sorted(b), k))
+    want = {c: n for c, n in counts.items() if len(c) > 1 and n >= 10}
+    got = {tuple(r["items"]): r for r in promotions.promoted_together(frame).collect()}
+    assert {c: r.store_days for c, r in got.items()} == want and max(map(len, want)) > 2
+    for c, r in got.items():
+        assert r.lift == pytest.approx(want[c] / len(baskets) / np.prod([counts[i,] / len(baskets) for i in c]))
+    assert promotions.promoted_together(frame.where("onpromotion = 'False'")).count() == 0
