@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.operators import marts
-from martlake.schemas import DATED_TABLES
+from martlake.schemas import DATED_TABLES, LAKE_TABLES
 from martlake.sources import compaction, store
 from martlake.sources.lake import PARTITION_COLUMNS, fixed_sample, lake_table, lake_tables
 
@@ -157,6 +157,12 @@ def gold_build(spark: SparkSession, lake_dir: str, gold_dir: str, sample_rows: i
     return inventory
 
 
+def small_tables(spark: SparkSession, lake_dir: str, versions: dict[str, store.TableVersion] | None = None) -> dict[str, DataFrame]:
+    """The lake's tables but for the sales, whose folders need not even be listed when grains stand for them."""
+    versions = versions or store.current_versions(spark, lake_dir)
+    return {t: lake_table(spark, lake_dir, t, versions=versions) for t in LAKE_TABLES if t != "train"}
+
+
 def gold_refresh(spark: SparkSession, lake_dir: str, gold_dir: str, growth_year: int = 2016) -> DataFrame:
     """Bring the marts up to date with sales appended to the lake since gold was built or refreshed.
 
@@ -179,7 +185,7 @@ def gold_refresh(spark: SparkSession, lake_dir: str, gold_dir: str, growth_year:
         raise ValueError("the lake's sales were replaced since gold was built: build gold anew")
     changed: list[str] = []
     if fresh:
-        tables = lake_tables(spark, lake_dir, versions=versions)
+        tables = small_tables(spark, lake_dir, versions)
         delivered = lake_table(spark, lake_dir, "train", versions={
             "train": replace(versions["train"], segments=tuple(fresh))})
         commit_id = store.new_commit_id()
@@ -213,8 +219,8 @@ def gold_compact(spark: SparkSession, lake_dir: str, gold_dir: str, target_bytes
     One row per mart: ``table_name``, ``row_count``, ``units_total``, and how many files computing it reads before and after.
     The published marts don't change, and refreshes that end meanwhile are kept.
     """
-    state, tables = f"{gold_dir.rstrip('/')}/{GRAINS}", lake_tables(spark, lake_dir)
-    small = {name: len(df.inputFiles()) for name, df in tables.items() if name != "train"}
+    state, tables = f"{gold_dir.rstrip('/')}/{GRAINS}", small_tables(spark, lake_dir)
+    small = {name: len(df.inputFiles()) for name, df in tables.items()}
     merged = {name: compaction.merge_files(spark, state, name, target_bytes).first() for name in ("item_grain", "day_grain")}
     grains = {name: store.read_table(spark, state, name) for name in merged}
     parts = []
