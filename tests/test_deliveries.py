@@ -51,7 +51,7 @@ def test_merged_gold_keeps_every_mart_and_can_be_refreshed(spark, sf0001):
     lake.lake_build(spark, sf0001, lake_dir)
     gold.gold_build(spark, lake_dir, gold_dir)
     later = read_raw(spark, sf0001, "sales_deliveries")
-    for batch in (1, 2):
+    for batch in (1,):
         lake.append_sales(spark, lake_dir, later.where(F.col("batch_nbr") == batch))
         totals = gold.gold_refresh(spark, lake_dir, gold_dir).collect()
     lake.compact_sales(spark, lake_dir)

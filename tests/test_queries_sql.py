@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 import pytest
 
@@ -41,7 +42,6 @@ CASES = {
     "oil_price_asof": (operators, mart_jobs.oil_price_asof_job, False),
     "sales_gaps": (operators, mart_jobs.sales_gaps_job, False),
     "holiday_effect": (operators, mart_jobs.holiday_effect_job, False),
-    "forecast_features": (operators, mart_jobs.forecast_features_job, False),
     "date_normalize": (sources, lake_jobs.date_normalize_job, False),
     "lake_verify": (sources, lake_jobs.lake_verify_job, False),
     "lake_row_counts": (sources, lake_jobs.lake_build_job, False),
@@ -69,3 +69,17 @@ def test_job_matches_sql(spark, name, scale):
     if name == "schema_profile":
         expected = sorted(expected, key=lambda r: (r[0], r[2]))
     assert_same_rows(actual, expected, ordered=ordered, rel=1e-12, abs_tol=1e-9)
+
+
+def test_forecast_features_match_sql(spark, odd):
+    """Millions of rows even for small tables, so both sides meet in DuckDB instead of being fetched."""
+    path = tempfile.mkdtemp(prefix="features-") + "/got"
+    mart_jobs.forecast_features_job(spark, odd).write.parquet(path)
+    wrong = f"""
+        WITH want AS ({operators.sql_text("forecast_features")}), got AS (SELECT * FROM read_parquet('{path}/*.parquet'))
+        SELECT count(*), count(*) FILTER (g.units IS NULL OR w.units IS NULL OR abs(g.units - w.units) > 1e-6
+            OR abs(coalesce(g.transactions, -1) - coalesce(w.transactions, -1)) > 1e-6 OR abs(coalesce(g.oil_price, -1) - coalesce(w.oil_price, -1)) > 1e-9
+            OR g.promoted_rows IS DISTINCT FROM w.promoted_rows OR g.holiday IS DISTINCT FROM w.holiday)
+        FROM want w FULL JOIN got g USING (store_nbr, date, family)"""
+    _, [(rows, differing)] = duck_rows(odd, wrong)
+    assert rows == spark.read.parquet(path).count() > 0 and differing == 0
