@@ -14,6 +14,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -28,13 +29,21 @@ HEX = re.compile(r"[0-9a-f]{24,}")  # runs are maximal, so this keeps just the r
 PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "named")  # ties at one start keep this order
 
-TOKEN = re.compile(r"""(?P<text>"(?:\\.|[^"\\\n])*"|'(?:\\.|[^'\\\n])*')|(?P<name>[A-Za-z_][A-Za-z0-9_.-]*)"""
+TOKEN = re.compile(r"""(?P<text>[rbfuRBFU]{0,2}(?:(?P<quotes>\"{3}|'{3})(?P<long>(?s:\\.|(?!(?P=quotes)).)*)(?P=quotes)"""
+                   r"""|"(?P<double>(?:\\.|[^"\\\n])*)"|'(?P<single>(?:\\.|[^'\\\n])*)'|`(?P<raw>[^`\n]*)`))|(?P<name>[A-Za-z_][A-Za-z0-9_.-]*)"""
                    r"""|(?P<set>:=|=>|(?<![=!<>])=(?!=)|:(?!:))|(?P<plus>\+)|(?P<bare>[^\s"',;:=+(){}\[\]]+)|(?P<other>\S)""", re.A)
+MORE = re.compile(r"""\s*(?P<plus>\+\s*)?[rbfuRBFU]{0,2}["'`]""")  # a line that can go on with the value of the one before
+# Names and values that markup and configuration put side by side: elements, name and value entries, and indented blocks.
+ELEMENT = re.compile(r"<([A-Za-z_][\w.:-]*)(?:\s[^<>]*)?>\s*([^<>\s]+)\s*</\1\s*>", re.A)
+ENTRY = re.compile(r"""\b(?:key|name)["']?\s*[:=]\s*["']?([\w.-]+)["']?,?\s+["']?value["']?\s*[:=]\s*["']?([^\s"'<>]+)""", re.A)
+BLOCK = re.compile(r"""^([ \t]*)(?:-[ \t]+)?["']?([\w.-]+)["']?[ \t]*:[ \t]*[|>][-+\d]*[ \t]*\n""", re.A | re.M)
 NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
 # How strongly a word in a target's name says that its value is secret.
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "pass": 0.8, "secret": 1.0, "token": 0.9,
              "apikey": 1.0, "credential": 0.9, "credentials": 0.9, "auth": 0.6, "private": 0.5, "key": 0.6, "access": 0.3}
+CLEAR = 0.75  # below this score a name such as ``sort_key`` may as well name something else than a secret
+WORDED = re.compile(r"(?:[A-Z]?[a-z]+|[A-Z]+|\d{1,4})(?:[\W_]+(?:[A-Z]?[a-z]+|[A-Z]+|\d{1,4}))*")  # plain words and short numbers
 # Words that say the value only describes a secret or is meant to be seen.
 HARMLESS = {"public", "name", "path", "file", "url", "length", "count", "hint", "label", "type", "field", "id"}
 # Forms that something else is put in for, and words that only texts in place of a secret are made of.
@@ -70,12 +79,14 @@ class Value:
     """What a name is set to: literals, and the values of earlier names, which are referred to and not copied.
 
     ``score`` is 0 to 1 for how hard all of it together is to guess, full from 40 bits
-    of character entropy on.  Placeholders in a literal do not count.
+    of character entropy on.  Placeholders in a literal do not count.  ``worded`` says
+    that there are only plain words in it, such as the name of a column.
     """
-    __slots__ = ("literals", "values", "counts", "score")
+    __slots__ = ("literals", "values", "counts", "score", "worded")
 
     def __init__(self, text: str, literals: list[tuple[int, int]], values: list[Value]):
         self.literals, self.values, self.counts, self.score = literals, values, Counter(), 1.0
+        self.worded = all(v.worded for v in values) and all(a == b or WORDED.fullmatch(text, a, b) for a, b in literals)
         if any(v.score == 1.0 for v in values):
             return  # more characters never lower the entropy of the whole
         for start, end in literals:
@@ -90,27 +101,58 @@ class Value:
         self.score = min(1.0, bits / 40.0) if size >= 6 else 0.0
 
 
+def statements(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each line that may assign something, with the lines on which its value goes on."""
+    lines, at, start = text.splitlines(keepends=True), 0, 0
+    while at < len(lines):
+        line, end = lines[at], start + len(lines[at])
+        at += 1
+        if "=" in line or ":" in line:
+            opened = line.rstrip().endswith(("(", "["))
+            while at < len(lines) and (more := MORE.match(lines[at])) and (
+                    opened or more["plus"] or line.rstrip().endswith(("=", "+", "\\"))):
+                line, end, at = lines[at], end + len(lines[at]), at + 1
+            for quotes in ('"""', "'''"):
+                close = text.find(quotes, end) if line.count(quotes) % 2 else -1
+                while end <= close:
+                    end, at = end + len(lines[at]), at + 1
+            yield start, end
+        start = end
+
+
+def body(token: re.Match) -> tuple[int, int]:
+    """Where the content of a quoted text starts and ends."""
+    return next(token.span(kind) for kind in ("long", "double", "single", "raw") if token[kind] is not None)
+
+
 def assignments(text: str) -> Iterator[tuple[str, Value]]:
     """Target names with the values that reach them, constants carried along.
 
     Covers ``name = "a" + other``, ``name: str = "a"``, ``"name": "a"``, ``name => "a"``,
-    ``name := "a"`` and ``name=bare`` or ``name: bare``.  An assignment ends with its line.
+    ``name := "a"``, ``table["name"] = "a"`` and ``name=bare`` or ``name: bare``.  An assignment
+    ends with its line, unless that ends in an opening bracket or an operator, the next
+    line starts with ``+``, or three quotes are still open.
     """
     constants: dict[str, Value] = {}
-    start = 0
-    for line in text.splitlines(keepends=True):
-        tokens = list(TOKEN.finditer(line)) if "=" in line or ":" in line else []
+    for start, stop in statements(text):
+        tokens = list(TOKEN.finditer(text, start, stop))
         for i, token in enumerate(tokens[1:-1], 1):
-            if token.lastgroup != "set" or tokens[i - 1].lastgroup not in ("name", "text"):
+            if token.lastgroup != "set":
                 continue
             target = tokens[i - 1]
+            if i >= 4 and target[0] == "]" and tokens[i - 3][0] == "[":
+                target = tokens[i - 2]  # the key of a table's entry
+            if target.lastgroup not in ("name", "text"):
+                continue
             if i >= 3 and token[0] == "=" and tokens[i - 2][0] == ":" and tokens[i - 3].lastgroup == "name":
                 target = tokens[i - 3]  # the name before a type annotation
             parts, values, at = [], [], i + 1
+            opened = tokens[at][0] if tokens[at][0] in ("(", "[") else ""
+            at += len(opened)
             while at < len(tokens):
                 term = tokens[at]
                 if term.lastgroup == "text":
-                    parts.append((start + term.start() + 1, start + term.end() - 1))
+                    parts.append(body(term))
                 elif term[0] in constants:
                     values.append(constants[term[0]])
                 elif term.lastgroup in ("name", "bare") and at == i + 1:
@@ -118,19 +160,40 @@ def assignments(text: str) -> Iterator[tuple[str, Value]]:
                     while end + 1 < len(tokens) and tokens[end + 1].start() == tokens[end].end() and (
                             tokens[end + 1].lastgroup in ("name", "bare", "plus") or tokens[end + 1][0] == "="):
                         end += 1
-                    if any(c.isdigit() for c in line[term.start():tokens[end].end()]):  # else it is a word or a call
-                        parts.append((start + term.start(), start + tokens[end].end()))
+                    if any(map(str.isdigit, text[term.start():tokens[end].end()])):  # else it is a word or a call
+                        parts.append((term.start(), tokens[end].end()))
                     break
                 else:
                     break
-                if at + 1 >= len(tokens) or tokens[at + 1].lastgroup != "plus":
+                at += 1
+                if at < len(tokens) and (tokens[at].lastgroup == "plus" or opened == "[" and tokens[at][0] == ","):
+                    at += 1
+                elif not opened or at == len(tokens) or tokens[at].lastgroup != "text":
                     break
-                at += 2
             if parts or values:
-                name = target[0].strip("\"'")
+                name = text[slice(*body(target))] if target.lastgroup == "text" else target[0]
                 constants[name] = Value(text, parts, values)
                 yield name, constants[name]
-        start += len(line)
+
+
+def entries(text: str) -> Iterator[tuple[str, Value]]:
+    """Names with their values in markup and configuration.
+
+    Covers ``<name>a</name>``, ``key="name" value="a"``, ``name: name`` with ``value: a`` after it,
+    and ``name: |`` with the value in the indented lines below.  Values have no blanks.
+    """
+    for form in (ELEMENT, ENTRY):
+        for m in form.finditer(text):
+            if name_score(m[1]):
+                yield m[1], Value(text, [m.span(2)], [])
+    for m in BLOCK.finditer(text):
+        if name_score(m[2]):
+            lines = re.compile(rf"{m[1]}[ \t]+(\S+)[ \t]*(?:\n|\Z)")
+            parts, at = [], m.end()
+            while line := lines.match(text, at):
+                parts.append(line.span(1))
+                at = line.end()
+            yield m[2], Value(text, parts, [])
 
 
 def find_spans(text: str, threshold: float = 0.5) -> list[Span]:
@@ -142,17 +205,19 @@ def find_spans(text: str, threshold: float = 0.5) -> list[Span]:
     if "AKIA" in text:
         found += [Span("access", *m.span(), m.start()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [Span("hex", *m.span(), m.start()) for m in HEX.finditer(text)]
-    if operators:
+    if operators or "</" in text:
         known = {(s.value, s.end) for s in found}
         secret: set[Value] = set()
-        for name, value in assignments(text):
-            if (sensitive := name_score(name)) >= threshold and sensitive * value.score >= threshold:
+        for name, value in chain(assignments(text), entries(text)):
+            sensitive = name_score(name)
+            if sensitive >= threshold and sensitive * value.score >= threshold and (sensitive >= CLEAR or not value.worded):
                 reached = [value]
                 while reached:
                     if (value := reached.pop()) not in secret:
                         secret.add(value)
                         reached += value.values
-        found += [Span("named", a, b, a) for value in secret for a, b in value.literals if a < b and (a, b) not in known]
+        spans = {(a, b) for value in secret for a, b in value.literals if a < b}
+        found += [Span("named", a, b, a) for a, b in spans - known]
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind), s.end))
 
 

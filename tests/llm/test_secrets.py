@@ -23,6 +23,17 @@ def kinds(text):
     (f"DB_PWD={STRONG}\nmode=fast", STRONG),
     (f'part = "{STRONG}"\nother = 3\nauth_key = part', STRONG),
     (f'{{"private_key" => "{STRONG}"}}', STRONG),
+    (f'config["db_pass"] = "{STRONG}"', STRONG),
+    (f"os.environ['DB_PASS'] = '{STRONG}'", STRONG),
+    (f'db_pass = """{STRONG}"""', STRONG),
+    (f'db_pass = \'\'\'\n{STRONG}\'\'\'\nx = 1', f"\n{STRONG}"),
+    (f'db_pass = f"{STRONG}"', STRONG),
+    (f'db_pass = (\n    "{STRONG}"\n)', STRONG),
+    (f'db_pass =\n    "{STRONG}";', STRONG),
+    (f"db_pass: |\n  {STRONG}\nmode: fast", STRONG),
+    (f"<db_pass>{STRONG}</db_pass>", STRONG),
+    (f'<add key="db_pass" value="{STRONG}"/>', STRONG),
+    (f"env:\n  - name: DB_PASS\n    value: {STRONG}\n", STRONG),
 ])
 def test_literals_that_reach_sensitive_names(text, literal):
     assert ("named", literal) in kinds(text)
@@ -38,6 +49,33 @@ def test_signs_of_a_placeholder_within_a_secret_do_not_hide_it(literal):
     assert kinds(f'db_pass = "{literal}"') == [("named", literal)]
 
 
+def test_a_value_over_several_lines_is_found_whole():
+    text = 'db_pass = (\n  "zQ8vLk"\n  "2pW7xR4tN"\n)\nk = "zQ8v"\n  + "Lk2pW7xR"\nauth_key = k'  # made up
+    assert kinds(text) == [("named", p) for p in ("zQ8vLk", "2pW7xR4tN", "zQ8v", "Lk2pW7xR")]
+
+
+def test_planted_secrets_and_look_alikes():
+    """Made-up secrets in code and configuration, among settings that only look like them."""
+    rng = random.Random(9)
+    letters = "ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz23456789"
+    forms = ['{n} = "{v}"', "{n}: '{v}'", 'conf["{n}"] = "{v}"', "<{n}>{v}</{n}>", "{n}: |\n  {v}", "export {n}={v}", '{n} = (\n  "{v}")',
+             '"{n}": "{v}",', "{n} := `{v}`"]
+    secret, plain = ["db_pass", "DB_PWD", "signing_credential", "privateKey", "auth_key"], ["sort_key", "title", "file_name", "cache_key", "region"]
+    words = ["order", "line", "number", "profile", "customer", "eu", "west", "2"]
+    found = wanted = right = 0
+    for _ in range(400):
+        planted, lines = set(), []
+        for _ in range(6):
+            if rng.random() < 0.5:
+                planted.add(value := "".join(rng.choices(letters, k=16)))
+                lines.append(rng.choice(forms).format(n=rng.choice(secret), v=value))
+            else:
+                lines.append(rng.choice(forms).format(n=rng.choice(plain), v="_".join(rng.sample(words, 3))))
+        got = {literal for _, literal in kinds("\n".join(lines))}
+        found, wanted, right = found + len(got), wanted + len(planted), right + len(got & planted)
+    assert right >= 0.95 * wanted and right >= 0.95 * found
+
+
 def test_all_parts_of_a_long_constant_are_found():
     parts = [f"{i:03}{STRONG[i % 9:i % 9 + 5]}" for i in range(300)]  # made up
     text = 'k = ""\n' + "".join(f'k = k + "{p}"\n' for p in parts) + "db_pass = k\n"
@@ -49,6 +87,8 @@ def test_all_parts_of_a_long_constant_are_found():
 @pytest.mark.parametrize("text", [
     "He said: that is the key to it all.", 'title = "The whole story of it"', 'password_hint = "a pet 4 names long"',
     'db_pass = "${FROM_VAULT_1}"', 'db_pass = "your-pass-here-1"', 'db_pass = "<name of it>"', 'auth = f"Bearer {token}"',
+    'sort_key = "customer_name_2"', 'primary_key = "order_line_number"', 'cache_key = "user:profile:settings"',
+    "DB_PASS=\nMODE=fast9runner", "<title>Tr7kq9Zp2LmXw</title>", "notes: |\n  db works", 'x = """', "<key>", "name: key value: 3",
     'db_pass = "xxxxxxxxxx"', "key: value", "a == b", "", "x = ", "= x", "::",
 ])
 def test_clean_text_has_no_findings(text):
