@@ -4,20 +4,25 @@ A paragraph is a line, a section a run of lines up to a blank one.  A
 paragraph's digest covers its bytes, a section's the digests of its
 paragraphs, and the root those of all sections: equal roots mean equal texts.
 Where roots differ, so do the branches that lead to an edit, and whatever hangs
-below equal branches need not be looked at.  Short marks of the words in each
-paragraph tell how much of a changed paragraph is still the same.
+below equal branches need not be looked at.  Marks of neighbouring words in each
+paragraph tell how much of a changed paragraph is still the same.  Long texts keep
+every second or fourth mark, chosen by its value, so that equal words keep equal marks.
 
-A fingerprint is text: the root's digest, then per section a ``/`` with its digest and
-per paragraph a ``,`` with its digest and marks, all in hexadecimal digits.
+A fingerprint is text: the root's digest in hexadecimal digits, a ``:`` and which share of the
+marks is kept (one in 1, 2 or 4), then per section a ``/`` with its digest and per
+paragraph a ``,`` with its digest and its marks, four bytes each in URL-safe base 64.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from array import array
+from base64 import urlsafe_b64decode, urlsafe_b64encode
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from hashlib import blake2b
+from itertools import chain
 from operator import itemgetter
 from zlib import crc32
 
@@ -30,28 +35,27 @@ from pyspark.sql import types as T
 from martlake.llm.text import text_slices, texts
 
 LINE = re.compile(rb"[^\n]*\n|[^\n]+")
-MOST_WORDS = 16  # in a group of words with one mark
-DIGEST, MARK = 8, 8  # hexadecimal digits of a branch's digest and of a mark; shorter marks match by chance in long texts
+DIGEST = 8  # hexadecimal digits of a branch's digest
+KEPT_OF = ((1_000, 1), (4_000, 2), (math.inf, 4))  # up to so many bytes of text, one in so many marks is kept
+LONGEST = 32  # bytes of a word; a longer run without blanks is cut into parts
+# A part ends with a byte that is a multiple of five, so parts line up again after an edit.
+ENDS = b"".join(rb"\x%02x" % b for b in range(0, 256, 5))
+PART = re.compile(rb"[^%b]{0,%d}[%b]|[^%b]{1,%d}" % (ENDS, LONGEST, ENDS, ENDS, LONGEST))
 
 
-def marks_of(words: list[bytes]) -> array:
-    """A mark for each group of about five words.
+def marks_of(words: list[bytes], one_in: int) -> array:
+    """Marks of each word with the one before it: one changed word changes two.
 
-    A group ends with a word whose hash is the smallest among the two words before
-    and after it.  So where words are put in or left out, only the groups there
-    change, and all later ones line up again.
+    A pair that repeats gets another mark each time.  At least one mark is kept.
     """
-    edge = [1 << 32] * 2
-    hashes = [*edge, *map(crc32, words), *edge]
-    # A word repeated over and over gives no end but its first, and is cut by length; any other repetition has ends.
-    ends = [i for i, (a, b, c, d, e) in enumerate(zip(hashes, hashes[1:], hashes[2:], hashes[3:], hashes[4:]), 1)
-            if b > c <= d and a >= c <= e]
-    marks, start = array("I"), 0
-    for end in (*ends, len(words)):
-        for at in range(start, end, MOST_WORDS):
-            marks.append(crc32(b" ".join(words[at:min(end, at + MOST_WORDS)])))
-        start = end
-    return marks
+    if max(map(len, words), default=0) > LONGEST:
+        words = [part for word in words for part in (PART.findall(word) if len(word) > LONGEST else (word,))]
+    seen: dict[int, int] = {}
+    marks = []
+    for pair in map(crc32, words, chain((1,), map(crc32, words))):
+        times = seen[pair] = seen.get(pair, 0) + 1
+        marks.append(pair if times == 1 else crc32(b"%d" % times, pair))
+    return array("I", [m for m in marks if not m % one_in] or marks and [min(marks)])
 
 
 def fingerprint(text: str) -> str:
@@ -64,15 +68,17 @@ def fingerprint(text: str) -> str:
         out.append(f"/{digest.hex()[:DIGEST]}{''.join(lines)}")
         section, lines = blake2b(digest_size=16), []
 
-    for line in LINE.findall(text.encode()):
+    data = text.encode()
+    one_in = next(n for most, n in KEPT_OF if len(data) <= most)
+    for line in LINE.findall(data):
         digest, words = blake2b(line, digest_size=16).digest(), line.split()
         section.update(digest)
-        lines.append(f",{digest.hex()[:DIGEST]}{marks_of(words).tobytes().hex()}")
+        lines.append(f",{digest.hex()[:DIGEST]}{urlsafe_b64encode(marks_of(words, one_in).tobytes()).decode()}")
         if not words:
             close()
     if lines:
         close()
-    return root.hexdigest() + "".join(out)
+    return f"{root.hexdigest()}:{one_in}{''.join(out)}"
 
 
 def branches(print_: str) -> list[tuple[str, list[tuple[int, str]]]]:
@@ -109,14 +115,21 @@ def changed_paragraphs(old: str, new: str) -> list[int]:
     return [] if old.split("/")[0] == new.split("/")[0] else [i for i, _ in unmatched(old, new)[1]]
 
 
+def marks_in(paragraphs: Iterable[str], one_in: int) -> Counter:
+    """The marks of paragraphs, thinned out to one in ``one_in`` where others are."""
+    marks = array("I", b"".join(urlsafe_b64decode(p[DIGEST:]) for p in paragraphs))
+    return Counter(m for m in marks if not m % one_in) if one_in > 1 else Counter(marks)
+
+
 def likeness(left: str, right: str) -> float:
     """Share of both texts' marks that the other text has as well: 1 for equal texts, 0 for nothing in common."""
-    if left.split("/", 1)[0] == right.split("/", 1)[0]:
+    heads = [side.split("/", 1)[0] for side in (left, right)]
+    if heads[0] == heads[1]:
         return 1.0
-    counts = []
-    for side in unmatched(left, right):
-        counts.append(Counter(p[i:i + MARK] for _, p in side for i in range(DIGEST, len(p), MARK)))
-    total = sum((len(p) - DIGEST) // MARK for f in (left, right) for _, paragraphs in branches(f) for _, p in paragraphs)
+    kept = [int(head.split(":")[1]) for head in heads]
+    one_in = 1 if kept[0] == kept[1] else max(kept)
+    counts = [marks_in((p for _, p in side), one_in) for side in unmatched(left, right)]
+    total = sum(marks_in((p for _, paragraphs in branches(side) for _, p in paragraphs), one_in).total() for side in (left, right))
     apart = counts[0].total() + counts[1].total() - 2 * (counts[0] & counts[1]).total()
     return 1.0 - apart / total if total else 0.0
 

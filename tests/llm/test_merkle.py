@@ -44,6 +44,36 @@ def test_one_word_more_or_less_leaves_a_single_line_alike(words):
     assert merkle.likeness(whole, merkle.fingerprint(" ".join([*words[:5], *words[6:]]))) > 0.9
 
 
+@pytest.mark.parametrize("every, least, most", [(10, 0.7, 0.9), (5, 0.5, 0.75)])
+@pytest.mark.parametrize("n", [60, 300, 3000])
+def test_scattered_edits_leave_the_rest_alike(n, every, least, most):
+    words = [f"w{i * i}" for i in range(n)]
+    edited = [f"v{i}" if i % every == 3 else w for i, w in enumerate(words)]
+    assert least < merkle.likeness(merkle.fingerprint(" ".join(words)), merkle.fingerprint(" ".join(edited))) < most
+
+
+@pytest.mark.parametrize("letters", ["abcdefghijklmnopqrstuvwxyz", "".join(map(chr, range(0x4E00, 0x5200)))])
+def test_texts_without_blanks(letters):
+    rng = random.Random(5)
+    text, other = ("".join(rng.choices(letters, k=3000)) for _ in "ab")
+    whole = merkle.fingerprint(text)
+    assert 0.55 < merkle.likeness(whole, merkle.fingerprint(text[:2000] + other[:1000])) < 0.75
+    assert merkle.likeness(whole, merkle.fingerprint("é" + text)) > 0.95
+    assert merkle.likeness(whole, merkle.fingerprint(other)) < 0.1
+
+
+def test_texts_of_different_lengths_are_compared_by_what_both_keep():
+    words = [f"w{i * i}" for i in range(900)]
+    short, long = merkle.fingerprint(" ".join(words[:120])), merkle.fingerprint(" ".join(words))
+    assert merkle.likeness(short, long) == pytest.approx(240 / 1020, abs=0.08)
+
+
+def test_unrelated_documents_are_not_alike(small):
+    prints = [merkle.fingerprint(r.text or "") for r in small("documents").orderBy("doc_id").collect()]
+    near = sorted(merkle.likeness(a, b) for a, b in zip(prints, prints[1:]))
+    assert near[len(near) * 9 // 10] < 0.1
+
+
 def test_long_unrelated_texts_are_not_alike():
     one, other = (merkle.fingerprint(" ".join(f"{c}{i}" for i in range(200_000))) for c in "vw")
     assert merkle.likeness(one, other) < 0.001
