@@ -48,6 +48,11 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--out")
     p = sub.add_parser("catalog", help="list what gold holds")
     p.add_argument("gold_dir")
+    p = sub.add_parser("lake-versions", help="list the versions of a lake")
+    p.add_argument("lake_dir")
+    p = sub.add_parser("lake-restore", help="make an earlier version of a lake current again")
+    p.add_argument("lake_dir")
+    p.add_argument("number", type=int, help="number of the version")
     args = parser.parse_args(argv)
 
     from martlake.operators import profiling
@@ -71,6 +76,10 @@ def main(argv: list[str] | None = None) -> int:
                                             read_raw(spark, args.raw_dir, "store_list")), args.out)
     elif args.command == "catalog":
         _emit(gold.gold_catalog(spark, args.gold_dir), None)
+    elif args.command == "lake-versions":
+        _emit(lake.lake_versions(spark, args.lake_dir), None)
+    elif args.command == "lake-restore":
+        _emit(lake.lake_restore(spark, args.lake_dir, args.number), None)
     return 0
 
 

@@ -97,6 +97,18 @@ def lake_changes_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return lake.sales_changes(spark, lake_dir, before, store.last_commit(spark, lake_dir))
 
 
+def lake_restore_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deliveries replaced the sales fact instead of being added to it; the version before that is made current again."""
+    lake_dir = scratch_dir(spark, "lake")
+    lake.write_lake(spark, lake_dir, lake.lake_frames(spark, source_dir))
+    sound = store.last_commit(spark, lake_dir)
+    deliveries = read_raw(spark, source_dir, "sales_deliveries")
+    lake.write_lake(spark, lake_dir, {"train": lake.shape_lake_table("train", deliveries)})
+    replaced = lake.lake_restore(spark, lake_dir, sound).select("table_name", "rows_before")
+    return lake.lake_row_counts(spark, lake_dir).join(replaced, "table_name", "left").select(
+        "table_name", F.coalesce("rows_before", "row_count").alias("rows_before"), "row_count")
+
+
 def unit_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimates over the first sales, then continued with each delivery."""
     root, deliveries = scratch_dir(spark, "quantiles"), read_raw(spark, source_dir, "sales_deliveries")

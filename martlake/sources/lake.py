@@ -164,6 +164,34 @@ def sales_changes(spark: SparkSession, lake_dir: str, before: int, after: int) -
     return both.where("copies_before <> copies_after")
 
 
+def lake_versions(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The lake's versions, one row per commit: its number, when it was made, and the tables it changed."""
+    log = store.commit_log(spark, lake_dir).select("number", "table", F.col("_metadata.file_modification_time").alias("at"))
+    return log.groupBy("number").agg(F.max("at").alias("committed_at"), F.sort_array(F.collect_set("table")).alias("tables")).orderBy("number")
+
+
+def lake_restore(spark: SparkSession, lake_dir: str, number: int) -> DataFrame:
+    """Make every table what it was as of commit ``number`` again, after a faulty load, without copying a file.
+
+    The restored version is a new commit, so the faulty one can be restored as well, and gold built on it is
+    rebuilt by its next refresh.  Tables that did not exist at ``number`` stay as they are.  If another writer
+    commits meanwhile, or files of the old version are gone, an error is raised and nothing changes.  Returns per restored
+    lake table ``(table_name, rows_before, row_count)``; restoring the current version changes nothing.
+    """
+    seen = store.last_commit(spark, lake_dir)
+    if not 1 <= number <= seen:
+        raise ValueError(f"{lake_dir} has versions 1 to {seen}, not {number}")
+    now, old = (store.current_versions(spark, lake_dir, n) for n in (seen, number))
+    back = {t: v for t, v in old.items() if v.segments != now[t].segments}
+    counts = [lake_table(spark, lake_dir, t, versions=versions).agg(F.count(F.lit(1)).alias("n")).select(
+                  F.lit(t).alias("table_name"), *(F.when(F.lit(versions is side), F.col("n")).alias(c) for c, side in (("rows_before", now), ("row_count", old))))
+              for t in back for versions in (now, old)]  # opening the old files also shows that they are all there
+    if back:
+        store.commit(spark, lake_dir, {t: (list(v.segments), v.partition_by) for t, v in back.items()}, store.new_commit_id(), after=seen)
+    none = spark.createDataFrame([], "table_name string, rows_before bigint, row_count bigint")
+    return reduce(DataFrame.unionByName, counts, none).groupBy("table_name").agg(*(F.max(c).alias(c) for c in ("rows_before", "row_count")))
+
+
 def compact_sales(spark: SparkSession, lake_dir: str, target_bytes: int = compaction.TARGET_BYTES) -> DataFrame:
     """Merge the small files of the sales fact; returns per year and month its rows and its files before and after."""
     return compaction.merge_files(spark, lake_dir, "train", target_bytes, LAKE_SCHEMAS["train"])

@@ -8,7 +8,7 @@ import os
 import duckdb
 
 RAW_TABLES = ["store_item_sales", "item_catalog", "store_list", "oil_prices", "holiday_events",
-              "store_transactions", "feedback_log", "lake_files"]
+              "store_transactions", "feedback_log", "lake_files", "sales_deliveries"]
 
 
 def duck_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -47,6 +47,7 @@ CASES = {
     "lake_row_counts": (sources, lake_jobs.lake_build_job, False),
     "partition_row_counts": (sources, lake_jobs.partitioned_load_job, False),
     "lake_oil": (sources, lake_jobs.lake_table_read_job, False),
+    "restored_rows": (sources, lake_jobs.lake_restore_job, False),
     "lake_items": (sources, lake_jobs.dimension_load_job, False),
     "gold_inventory": (sources, lake_jobs.gold_build_job, False),
     "inventory_summary": (operators, lake_jobs.inventory_summary_job, False),

@@ -45,6 +45,37 @@ def test_changes_equal_the_difference_of_all_rows(spark, sf0001, monkeypatch):
         lake.withdraw_sales(spark, root, first)
 
 
+def test_an_earlier_version_becomes_current_again(spark, sf0001, monkeypatch):
+    root = scratch_dir(spark, "lake")
+    lake.write_lake(spark, root, lake.lake_frames(spark, sf0001, ("train", "stores")))
+    lake.append_sales(spark, root, delivered(spark, sf0001, 1))
+    sound, want = store.last_commit(spark, root), sorted(spark_rows(lake.lake_table(spark, root, "train")), key=str)
+    lake.write_lake(spark, root, lake.lake_frames(spark, sf0001, ("items",)) | {"train": lake.lake_table(spark, root, "train").limit(7)})
+    assert spark_rows(lake.lake_restore(spark, root, sound)) == [("train", 7, len(want))]
+    assert sorted(spark_rows(lake.lake_table(spark, root, "train")), key=str) == want
+    assert lake.lake_table(spark, root, "items").count()  # came later, so it stays
+    assert store.appended_since(spark, root, "train", sound + 1) is None  # what was built on the faulty version starts anew
+    assert [(r.number, r.tables) for r in lake.lake_versions(spark, root).collect()] == [
+        (1, ["stores", "train"]), (2, ["train"]), (3, ["items", "train"]), (4, ["train"])]
+    assert lake.lake_restore(spark, root, sound).count() == 0 and store.last_commit(spark, root) == 4
+    lake.compact_sales(spark, root)
+    lake.lake_restore(spark, root, 3)
+    assert lake.lake_table(spark, root, "train").count() == 7
+    with pytest.raises(ValueError, match="versions 1 to"):
+        lake.lake_restore(spark, root, 99)
+    last, commit = store.last_commit(spark, root), store.commit
+
+    def overtaken(*args, **options):
+        monkeypatch.setattr(store, "commit", commit)
+        lake.append_sales(spark, root, delivered(spark, sf0001, 2))
+        return commit(*args, **options)
+
+    monkeypatch.setattr(store, "commit", overtaken)
+    with pytest.raises(store.CommitConflictError):
+        lake.lake_restore(spark, root, sound)
+    assert store.last_commit(spark, root) == last + 1 and lake.lake_table(spark, root, "train").count() > 7
+
+
 def test_the_clean_fact_continues_under_stops_and_late_copies(spark, sf0001):
     raw, items, stores = (read_raw(spark, sf0001, t) for t in ("store_item_sales", "item_catalog", "store_list"))
     later = read_raw(spark, sf0001, "sales_deliveries")
