@@ -8,6 +8,7 @@ DataFrames themselves, so any table can be profiled.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +19,8 @@ from martlake.functions.dates import parse_mixed_date
 from martlake.functions.numbers import percent_decimal, round_half_away
 from martlake.session import materialize
 
+IDS_PER_TASK = 2_000_000  # that one task counts the distinct ones of, about
+
 
 def _stack(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
@@ -122,7 +125,9 @@ def sales_quality_audit(raw_sales: DataFrame, items: DataFrame, stores: DataFram
     (negative units), rows naming unknown items or stores, re-sent copies
     (rows minus distinct ids) and rows without a promotion flag.  Unknown
     keys are found on per-key row counts, so a very popular item or store is
-    one aggregated row in the anti-join, not a skewed join partition.
+    one aggregated row in the anti-join, not a skewed join partition.  Ids are dealt
+    out before the distinct ones are counted, to as many tasks as their number
+    needs, so no task holds more than its share of them, however large the files.
     """
     pairs = raw_sales.groupBy("item_nbr", "store_nbr").agg(
         F.count(F.lit(1)).alias("total_rows"),
@@ -136,7 +141,8 @@ def sales_quality_audit(raw_sales: DataFrame, items: DataFrame, stores: DataFram
     def total(count) -> Column:
         return F.coalesce(F.sum(count), F.lit(0)).cast("bigint")
 
-    distinct_ids = raw_sales.select("id").distinct().agg(F.count(F.lit(1))).scalar()
+    tasks = math.ceil(raw_sales.count() / IDS_PER_TASK) or 1
+    distinct_ids = raw_sales.select("id").repartition(tasks, "id").distinct().agg(F.count(F.lit(1))).scalar()
     return known.agg(
         *(total(c).alias(c) for c in ("total_rows", "bad_dates", "null_units", "negative_units")),
         total(F.when(F.col("item").isNull(), F.col("total_rows"))).alias("unknown_items"),
