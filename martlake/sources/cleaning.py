@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.functions.dates import parse_mixed_date
@@ -14,18 +14,34 @@ from martlake.sources.lake import PARTITION_COLUMNS, with_partition_columns
 CLEAN, QUARANTINE = "clean_sales", "quarantined_sales"
 
 
-def check_sales(raw: DataFrame, items: DataFrame, stores: DataFrame) -> DataFrame:
-    """Each sale once (rows of equal id are copies, rows without an id are not), with the parsed date as ``day`` and all ``reasons`` against it."""
+def flag_sales(raw: DataFrame, items: DataFrame, stores: DataFrame) -> DataFrame:
+    """Every row with the parsed date as ``day`` and all ``reasons`` against it."""
     known_items = items.select("item_nbr", F.lit(True).alias("_item")).distinct()
     known_stores = stores.select("store_nbr", F.lit(True).alias("_store")).distinct()
-    once = raw.where("id is not null").dropDuplicates(["id"]).union(raw.where("id is null")).withColumn("day", parse_mixed_date("date"))
-    flagged = once.join(known_items, "item_nbr", "left").join(known_stores, "store_nbr", "left")
+    flagged = raw.withColumn("day", parse_mixed_date("date")).join(known_items, "item_nbr", "left").join(known_stores, "store_nbr", "left")
     reasons = {"date": "day", "units": "unit_sales", "item": "_item", "store": "_store"}
     found = F.array_compact(F.array(*(F.when(F.col(c).isNull(), F.lit(f"{'unknown' if c[0] == '_' else 'no valid'} {why}"))
                                       for why, c in reasons.items())))
     return flagged.select(*raw.columns, "day", found.alias("reasons"))
 
 
+def each_once(rows: DataFrame, rejected: Column) -> DataFrame:
+    """One row per id, a rejected one if there is any; rows without an id are no copies and all stay.
+
+    So the rejected sales are the same whether all rows are looked at or only the rejected ones.
+    Rows move once, to ranges of ids.  Ids follow arrival, so a range holds few months.
+    """
+    others = [c for c in rows.columns if c != "id"]
+    copies = rows.where("id is not null").repartitionByRange("id").groupBy("id")
+    one = copies.agg(F.max(F.struct(rejected.alias("_rejected"), *others)).alias("_sale"))
+    return one.select("id", *(F.col("_sale")[c].alias(c) for c in others)).unionByName(rows.where("id is null"))
+
+
+def check_sales(raw: DataFrame, items: DataFrame, stores: DataFrame) -> DataFrame:
+    """Each sale once (rows of equal id are copies, rows without an id are not), with the parsed date as ``day`` and all ``reasons`` against it."""
+    return each_once(flag_sales(raw, items, stores), F.size("reasons") > 0).select(*raw.columns, "day", "reasons")
+
+
 def clean_parts(checked: DataFrame) -> dict[str, DataFrame]:
     """Checked sales as rows of the clean fact and of the quarantine."""
     usable = F.size("reasons") == 0
@@ -34,9 +50,16 @@ def clean_parts(checked: DataFrame) -> dict[str, DataFrame]:
 
 
 def clean_load(spark: SparkSession, root: str, raw: DataFrame, items: DataFrame, stores: DataFrame) -> DataFrame:
-    """Write the clean fact (by year and month) and the quarantine, replacing both in one commit; returns the clean fact."""
-    checked = materialize(check_sales(raw, items, stores), "checked-sales")
-    return clean_sales(spark, root, store.publish(spark, root, clean_parts(checked), {CLEAN: PARTITION_COLUMNS}))
+    """Write the clean fact (by year and month) and the quarantine, replacing both in one commit; returns the clean fact.
+
+    The clean fact is written from the ranges of ids in which copies meet, without moving the rows again.
+    """
+    flagged = flag_sales(raw, items, stores)
+    rejected = F.size("reasons") > 0
+    narrow = flagged.select("id", F.col("day").alias("date"), "store_nbr", "item_nbr", "unit_sales", "onpromotion", rejected.alias("rejected"))
+    clean = each_once(narrow, F.col("rejected")).where("not rejected").drop("rejected")
+    held = each_once(flagged.where(rejected), F.lit(True)).select(*raw.columns, "reasons")
+    return clean_sales(spark, root, store.publish(spark, root, {CLEAN: with_partition_columns(clean), QUARANTINE: held}, {CLEAN: PARTITION_COLUMNS}))
 
 
 def clean_sales(spark: SparkSession, root: str, versions: dict[str, store.TableVersion] | None = None) -> DataFrame:

@@ -106,6 +106,19 @@ def test_sales_without_an_id_are_not_copies_of_each_other(spark):
     assert sorted(((r.id, r.date) for r in checked), key=str) == [(4, "2014-3-7"), (None, "2014-3-7"), (None, "2014-3-8"), (None, "NA")]
 
 
+def test_clean_load_moves_rows_once_and_rejects_a_sale_for_any_copy(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "materialize", None)  # nothing is stored in between
+    rows = [(i, f"2014-{1 + i // 100}-7", 1, 10, 1.0, None) for i in range(1200)]
+    rows += [(i, "NA", 1, 10, 1.0, None) for i in (3, 700)] + rows[:50] + [(None, "2014-3-7", 1, 10, 1.0, None)] * 2
+    raw = spark.createDataFrame(rows, "id long, date string, store_nbr long, item_nbr long, unit_sales double, onpromotion string")
+    items, stores = spark.createDataFrame([(10,)], "item_nbr long"), spark.createDataFrame([(1,)], "store_nbr long")
+    root = scratch_dir(spark, "clean")
+    clean = cleaning.clean_load(spark, root, raw, items, stores)
+    assert sorted((r.id for r in clean.collect()), key=str) == sorted([*({*range(1200)} - {3, 700}), None, None], key=str)
+    assert sorted(r.id for r in store.read_table(spark, root, cleaning.QUARANTINE).collect()) == [3, 700]
+    assert len(clean.inputFiles()) <= 12 + 8 + 2  # a month each, one more where a range of ids ends, and rows without an id
+
+
 def test_city_days_add_up_to_the_basket_mart(spark, sf001):
     days = lake_jobs.store_day_sales_by_city_job(spark, sf001)
     frames = lake.lake_frames(spark, sf001, ("train", "transactions", "stores"))
