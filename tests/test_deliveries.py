@@ -119,6 +119,19 @@ def test_clean_load_moves_rows_once_and_rejects_a_sale_for_any_copy(spark, monke
     assert len(clean.inputFiles()) <= 12 + 8 + 2  # a month each, one more where a range of ids ends, and rows without an id
 
 
+def test_a_delivered_sale_is_rejected_for_any_copy_and_only_once(spark):
+    columns = "id long, date string, store_nbr long, item_nbr long, unit_sales double, onpromotion string"
+    good = (1, "2014-3-7", 1, 10, 2.0, None)
+    items, stores = spark.createDataFrame([(10,)], "item_nbr long"), spark.createDataFrame([(1,)], "store_nbr long")
+    root = scratch_dir(spark, "clean")
+    cleaning.clean_load(spark, root, spark.createDataFrame([good, good], columns), items, stores)
+    later = [good, (2, "2014-3-8", 1, 10, 1.0, None), (2, "NA", 1, 10, 1.0, None), (3, "2014-3-9", 1, 10, 1.0, None)]
+    for name in ("first", "again"):
+        cleaning.add_clean_sales(spark, root, spark.createDataFrame(later, columns).coalesce(1), items, stores, name)
+    assert sorted(r.id for r in cleaning.clean_sales(spark, root).collect()) == [1, 3]
+    assert [(r.id, r.date) for r in store.read_table(spark, root, cleaning.QUARANTINE).collect()] == [(2, "NA")]
+
+
 def test_city_days_add_up_to_the_basket_mart(spark, sf001):
     days = lake_jobs.store_day_sales_by_city_job(spark, sf001)
     frames = lake.lake_frames(spark, sf001, ("train", "transactions", "stores"))
