@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from martlake.sources import store
 from martlake.sources.lake import PARTITION_COLUMNS, with_partition_columns
 
 CLEAN, QUARANTINE = "clean_sales", "quarantined_sales"
+RANGE_ROWS = 1_000_000  # rows in a range of ids, about: a task can sort so many in memory
 
 
 def flag_sales(raw: DataFrame, items: DataFrame, stores: DataFrame) -> DataFrame:
@@ -25,21 +28,29 @@ def flag_sales(raw: DataFrame, items: DataFrame, stores: DataFrame) -> DataFrame
     return flagged.select(*raw.columns, "day", found.alias("reasons"))
 
 
-def each_once(rows: DataFrame, rejected: Column) -> DataFrame:
+def id_ranges(raw: DataFrame) -> int:
+    """How many ranges of ids to deal the rows out to."""
+    return max(1, math.ceil(raw.count() / RANGE_ROWS))
+
+
+def each_once(rows: DataFrame, rejected: Column, ranges: int | None = None) -> DataFrame:
     """One row per id, a rejected one if there is any; rows without an id are no copies and all stay.
 
     So the rejected sales are the same whether all rows are looked at or only the rejected ones.
     Rows move once, to ranges of ids.  Ids follow arrival, so a range holds few months.
+    Give the number of ``ranges`` for many rows: Spark would choose it by bytes moved, and rows
+    take so much more room while they are sorted that tasks would have to spill them.
     """
     others = [c for c in rows.columns if c != "id"]
-    copies = rows.where("id is not null").repartitionByRange("id").groupBy("id")
+    known = rows.where("id is not null")
+    copies = (known.repartitionByRange(ranges, "id") if ranges else known.repartitionByRange("id")).groupBy("id")
     one = copies.agg(F.max(F.struct(rejected.alias("_rejected"), *others)).alias("_sale"))
     return one.select("id", *(F.col("_sale")[c].alias(c) for c in others)).unionByName(rows.where("id is null"))
 
 
 def check_sales(raw: DataFrame, items: DataFrame, stores: DataFrame) -> DataFrame:
     """Each sale once (rows of equal id are copies, rows without an id are not), with the parsed date as ``day`` and all ``reasons`` against it."""
-    return each_once(flag_sales(raw, items, stores), F.size("reasons") > 0).select(*raw.columns, "day", "reasons")
+    return each_once(flag_sales(raw, items, stores), F.size("reasons") > 0, id_ranges(raw)).select(*raw.columns, "day", "reasons")
 
 
 def clean_parts(checked: DataFrame) -> dict[str, DataFrame]:
@@ -57,7 +68,7 @@ def clean_load(spark: SparkSession, root: str, raw: DataFrame, items: DataFrame,
     flagged = flag_sales(raw, items, stores)
     rejected = F.size("reasons") > 0
     narrow = flagged.select("id", F.col("day").alias("date"), "store_nbr", "item_nbr", "unit_sales", "onpromotion", rejected.alias("rejected"))
-    clean = each_once(narrow, F.col("rejected")).where("not rejected").drop("rejected")
+    clean = each_once(narrow, F.col("rejected"), id_ranges(raw)).where("not rejected").drop("rejected")
     held = each_once(flagged.where(rejected), F.lit(True)).select(*raw.columns, "reasons")
     return clean_sales(spark, root, store.publish(spark, root, {CLEAN: with_partition_columns(clean), QUARANTINE: held}, {CLEAN: PARTITION_COLUMNS}))
 

@@ -8,7 +8,7 @@ rows that other writers append meanwhile stay.
 
 from __future__ import annotations
 
-from dataclasses import replace
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -66,19 +66,35 @@ def remaining_parts(files: DataFrame, plan: DataFrame) -> dict[str, list[str]]:
     return out
 
 
+def write_merged(spark: SparkSession, root: str, version: store.TableVersion, plan: DataFrame, schema: T.StructType | None,
+                 parallel: int = 16) -> str:
+    """Write the planned files as a new segment and return its path.
+
+    Each new file is written by one task from the files that it replaces, so rows don't move between tasks.
+    The partitions are written as concurrent jobs, each into its own folder of the segment.
+    """
+    commit_id, folders = store.new_commit_id(), {}
+    for row in plan.orderBy("file", "segment", "path").collect():  # names of files, no data
+        folder = row["path"].rpartition("/")[0]
+        folders.setdefault(folder, {}).setdefault(row["file"], []).append(f"{row['segment']}/{row['path']}")
+    reader = spark.read if schema is None else spark.read.schema(T.StructType([f for f in schema.fields if f.name not in version.partition_by]))
+
+    def write(folder: str) -> None:
+        merged = [reader.parquet(*paths).coalesce(1) for paths in folders[folder].values()]
+        store.write_segment(reduce(DataFrame.unionByName, merged), root, version.table, f"{commit_id}/{folder}".rstrip("/"))
+
+    with ThreadPoolExecutor(max_workers=min(parallel, len(folders))) as pool:
+        list(pool.map(write, folders))
+    return store.segment_path(root, version.table, commit_id)
+
+
 def merge_once(spark: SparkSession, root: str, version: store.TableVersion, files: DataFrame, target_bytes: int,
                schema: T.StructType | None) -> bool:
     """Merge what is worth merging and commit it; false if nothing is."""
     plan = merge_plan(files, version.partition_by, target_bytes)
-    count = plan.agg(F.max("file")).first()[0]
-    if count is None:
+    if plan.isEmpty():
         return False
-    chosen = [f"{segment}/{path}" for segment, path in plan.select("segment", "path").collect()]
-    place = F.substring_index("_metadata.file_path", "/", -1 - len(version.partition_by))
-    rows = [df.withColumn("_path", place).join(plan.where(F.col("segment") == segment).select(F.col("path").alias("_path"), F.col("file").alias("_file")), "_path")
-            for segment, df in store.read_segments(spark, replace(version, segments=tuple(chosen)), schema).items()]
-    merged = reduce(DataFrame.unionByName, rows).repartitionById(count + 1, F.col("_file").cast("int")).drop("_path", "_file")
-    new = store.write_segment(merged, root, version.table, store.new_commit_id(), version.partition_by)
+    new = write_merged(spark, root, version, plan, schema)
     remaining, planned = remaining_parts(files, plan), store.by_segment(version.segments)
 
     def switched(seen: int) -> dict[str, tuple[list[str], tuple[str, ...]]]:

@@ -96,3 +96,16 @@ def test_the_job_counts_every_row(spark, sf0001):
     rows = lake_jobs.lake_compact_job(spark, sf0001).collect()
     both = sum(read_raw(spark, sf0001, t).count() for t in ("store_item_sales", "sales_deliveries"))
     assert sum(r.row_count for r in rows) == both and max(r.files_before for r in rows) >= 11
+
+
+def test_merged_rows_are_not_moved_between_tasks(spark, delivered, monkeypatch):
+    plans, write = [], store.write_segment
+
+    def seen(df, *args, **more):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, *args, **more)
+
+    monkeypatch.setattr(store, "write_segment", seen)
+    before, rows = sales(spark, delivered), merged(spark, delivered)
+    assert len(plans) == sum(r.files_before > 1 for r in rows.values()) and not any("Exchange" in p for p in plans)
+    assert sales(spark, delivered) == before
