@@ -119,6 +119,14 @@ def test_clean_load_moves_rows_once_and_rejects_a_sale_for_any_copy(spark, monke
     assert len(clean.inputFiles()) <= 12 + 8 + 2  # a month each, one more where a range of ids ends, and rows without an id
 
 
+def test_no_task_sorts_more_sales_than_fit_its_memory(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "RANGE_ROWS", 100)
+    raw = spark.range(1200).selectExpr("id", "'2014-3-7' date", "1L store_nbr", "10L item_nbr", "1D unit_sales", "'True' onpromotion")
+    items, stores = spark.createDataFrame([(10,)], "item_nbr long"), spark.createDataFrame([(1,)], "store_nbr long")
+    sizes = [r["count"] for r in cleaning.check_sales(raw, items, stores).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1200 and max(sizes) <= 200
+
+
 def test_a_delivered_sale_is_rejected_for_any_copy_and_only_once(spark):
     columns = "id long, date string, store_nbr long, item_nbr long, unit_sales double, onpromotion string"
     good = (1, "2014-3-7", 1, 10, 2.0, None)
