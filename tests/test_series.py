@@ -9,9 +9,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from compare import spark_rows
+from pyspark.sql import functions as F
 
 from martlake.operators import promotions, series
 from martlake.plans import marts as mart_jobs
+from martlake.session import materialize
 
 DAY = dt.date(2015, 3, 2)
 
@@ -88,3 +90,17 @@ def test_promoted_sets_equal_counting_all_of_them(spark):
     for c, r in got.items():
         assert r.lift == pytest.approx(want[c] / len(baskets) / np.prod([counts[i,] / len(baskets) for i in c]))
     assert promotions.promoted_together(frame.where("onpromotion = 'False'")).count() == 0
+
+
+def test_promoted_sets_that_outnumber_the_sales_are_not_stored(spark, monkeypatch):
+    stored = []
+
+    def counted(frame, purpose):
+        stored.append(kept := materialize(frame, purpose))
+        return kept
+
+    monkeypatch.setattr(promotions, "materialize", counted)
+    rows = [(s, days(1), i, "True") for s in range(70) for i in range(13) if s < 12 or i == s % 13]
+    found = promotions.promoted_together(spark.createDataFrame(rows, "store_nbr long, date date, item_nbr long, onpromotion string"))
+    assert found.count() == 2**13 - 13 - 1 and found.agg(F.min("store_days"), F.max("store_days")).first() == (12, 12)
+    assert max(frame.count() for frame in stored) <= len(rows)
