@@ -15,6 +15,7 @@ from martlake.sources.lake import PARTITION_COLUMNS, with_partition_columns
 
 CLEAN, QUARANTINE = "clean_sales", "quarantined_sales"
 RANGE_ROWS = 1_000_000  # rows in a range of ids, about: a task can sort so many in memory
+DEALT = 200  # partitions to which Spark deals rows straight away; for more, a task first gathers all its rows and may have to spill them
 
 
 def flag_sales(raw: DataFrame, items: DataFrame, stores: DataFrame) -> DataFrame:
@@ -33,6 +34,14 @@ def id_ranges(raw: DataFrame) -> int:
     return max(1, math.ceil(raw.count() / RANGE_ROWS))
 
 
+def in_ranges(rows: DataFrame, ranges: int) -> DataFrame:
+    """Rows dealt out to about so many ranges of ids; to very many in two steps, so that no task gathers more than a coarse range."""
+    if ranges <= 2 * DEALT:
+        return rows.repartitionByRange(min(ranges, DEALT), "id")
+    # Counting the rows in between keeps Spark from taking both steps for one.
+    return rows.repartitionByRange(DEALT, "id").observe("dealt", F.count("*")).repartitionByRange(ranges, "id")
+
+
 def each_once(rows: DataFrame, rejected: Column, ranges: int | None = None) -> DataFrame:
     """One row per id, a rejected one if there is any; rows without an id are no copies and all stay.
 
@@ -43,7 +52,7 @@ def each_once(rows: DataFrame, rejected: Column, ranges: int | None = None) -> D
     """
     others = [c for c in rows.columns if c != "id"]
     known = rows.where("id is not null")
-    copies = (known.repartitionByRange(ranges, "id") if ranges else known.repartitionByRange("id")).groupBy("id")
+    copies = (in_ranges(known, ranges) if ranges else known.repartitionByRange("id")).groupBy("id")
     one = copies.agg(F.max(F.struct(rejected.alias("_rejected"), *others)).alias("_sale"))
     return one.select("id", *(F.col("_sale")[c].alias(c) for c in others)).unionByName(rows.where("id is null"))
 

@@ -127,6 +127,17 @@ def test_no_task_sorts_more_sales_than_fit_its_memory(spark, monkeypatch):
     assert sum(sizes) == 1200 and max(sizes) <= 200
 
 
+def test_very_many_ranges_are_dealt_in_steps_that_tasks_need_not_gather_rows_for(spark, monkeypatch):
+    rows = spark.range(1200).selectExpr("id % 1000 id", "1D unit_sales")
+    assert cleaning.in_ranges(rows, 300).rdd.getNumPartitions() <= 200
+    monkeypatch.setattr(cleaning, "DEALT", 3)
+    once = cleaning.each_once(rows, F.lit(False), 12)
+    assert sorted(r.id for r in once.collect()) == [*range(1000)]
+    sizes = [r["count"] for r in once.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 3 and max(sizes) <= 200
+    assert once._jdf.queryExecution().optimizedPlan().toString().count("RepartitionByExpression") == 2
+
+
 def test_a_delivered_sale_is_rejected_for_any_copy_and_only_once(spark):
     columns = "id long, date string, store_nbr long, item_nbr long, unit_sales double, onpromotion string"
     good = (1, "2014-3-7", 1, 10, 2.0, None)
